@@ -1,0 +1,19 @@
+"""Reference SQL of the registered jobs with their default parameters filled in."""
+
+from __future__ import annotations
+
+from footfall import jobs
+from footfall.sql import available, statement
+
+DEFAULT_PARAMS = {
+    "tag": jobs.DEFAULT_TAG,
+    "project_id": jobs.DEFAULT_PROJECT,
+    "start": jobs.DEFAULT_START.isoformat(),
+    "end": jobs.DEFAULT_END.isoformat(),
+    "panel_year": jobs.DEFAULT_PANEL_YEAR,
+}
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL over views named after the input tables."""
+    return {name: statement(name, **DEFAULT_PARAMS) for name in available()}
