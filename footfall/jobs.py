@@ -391,3 +391,112 @@ def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int =
     from footfall.plans.batch import batch_reports
     src = Sources(spark, data_dir)
     return batch_reports(_inputs(spark, data_dir), src.report_request(), panel_year).results
+
+
+# --- writers ---------------------------------------------------------------
+
+def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A stable folder per job and input folder under the session's work root."""
+    import hashlib
+
+    from footfall.session import work_root
+    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
+    return f"{work_root(spark)}/footfall/{job}/{digest}"
+
+
+def audience_export(spark: SparkSession, data_dir: str, prefix: str = "footfall_audience",
+                    tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
+                    end=DEFAULT_END, households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Write the report's audiences as tables <prefix>_<audience>; return them."""
+    from footfall.plans.maintenance import audience_export as _export
+    return _export(_inputs(spark, data_dir), prefix, tag, project_id, start, end, households, panel_year)
+
+
+def conversion_zone_catalog(spark: SparkSession, data_dir: str, table: str = "footfall_conversion_zone_catalog") -> DataFrame:
+    """Every project's conversion places, written as one table."""
+    from footfall.plans.maintenance import conversion_zone_catalog as _catalog
+    src = Sources(spark, data_dir)
+    return _catalog(src.place(), src.project(), table)
+
+
+def daily_device_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The panel compacted to one row per device, app and day, written by day."""
+    from footfall.plans.maintenance import compact_daily_device
+    return compact_daily_device(Sources(spark, data_dir).daily_device(),
+                                path or _job_dir(spark, data_dir, "daily_device_compaction"))
+
+
+def visit_partition_backfill(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                             path: str | None = None) -> DataFrame:
+    """Deduplicated sightings of start..end rewritten into a day-partitioned table."""
+    from footfall.plans.maintenance import backfill_visit_partitions
+    return backfill_visit_partitions(Sources(spark, data_dir).polygon_event(), start, end,
+                                     path or _job_dir(spark, data_dir, "visit_partition_backfill"))
+
+
+def polygon_event_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Sightings merged by event id into a deduplicated table (idempotent)."""
+    from footfall.plans.maintenance import merge_sightings, read_merged_sightings
+    target = path or _job_dir(spark, data_dir, "polygon_event_merge")
+    events = Sources(spark, data_dir).polygon_event()
+    merge_sightings(events, target)
+    return read_merged_sightings(spark, target)
+
+
+def exposure_log_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Raw pixel lines ingested into a day-partitioned exposure table."""
+    from footfall.plans.maintenance import ingest_pixel_lines
+    root = path or _job_dir(spark, data_dir, "exposure_log_ingest")
+    return ingest_pixel_lines(Sources(spark, data_dir).pixel_log_line(), f"{root}/exposures", f"{root}/quarantine")
+
+
+def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                                  project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
+                                  path: str | None = None) -> DataFrame:
+    """Running converted-device table, one partition per first conversion day."""
+    from footfall.plans.maintenance import convert_days, read_converted_days
+    target = path or _job_dir(spark, data_dir, "incremental_daily_conversions")
+    convert_days(_inputs(spark, data_dir), tag, project_id, start, end, target)
+    return read_converted_days(spark, target)
+
+
+def report_results_upsert(spark: SparkSession, data_dir: str, path: str | None = None,
+                          panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Batch report rows merged into a results table keyed by request and position."""
+    from footfall.plans.batch import batch_reports
+    from footfall.plans.maintenance import upsert_report_results
+    rows = batch_reports(_inputs(spark, data_dir), Sources(spark, data_dir).report_request(), panel_year).results
+    return upsert_report_results(rows, path or _job_dir(spark, data_dir, "report_results_upsert"))
+
+
+def batch_reports_restartable(spark: SparkSession, data_dir: str, root: str | None = None,
+                              chunk_size: int = 10, stop_after: int | None = None,
+                              panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Requests processed in order with per-chunk commits; resumes where a run stopped."""
+    from footfall.plans.maintenance import committed_results, run_reports_restartable
+    from footfall.session import new_work_dir
+    root = root or new_work_dir(spark, "batch_reports_restartable")
+    inputs = _inputs(spark, data_dir)
+    requests = Sources(spark, data_dir).report_request()
+    run_reports_restartable(inputs, requests, root, chunk_size, panel_year, stop_after)
+    return committed_results(spark, root)
+
+
+def campaign_report_raw_logs(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                             project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
+                             households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """The campaign report with exposures parsed from raw pixel CSV lines."""
+    from footfall.sources.pixel_lines import parse_pixel_lines
+    src = Sources(spark, data_dir)
+    log = parse_pixel_lines(src.pixel_log_line()).select("timestamp", "id", "type", "guid")
+    inputs = ReportInputs.from_sources(src, exposure_log=log)
+    return R.campaign_report(inputs, tag, project_id, start, end, households, panel_year)
+
+
+def audience_sql_views(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                       panel_year: int = DEFAULT_PANEL_YEAR, exposed_view: str = "exposed_devices",
+                       panel_view: str = "panel_devices") -> DataFrame:
+    """M answered in SQL over session views of E and the panel."""
+    from footfall.plans.views import matched_by_sql
+    src = Sources(spark, data_dir)
+    return matched_by_sql(spark, src.exposure_log(), src.daily_device(panel_year), tag, exposed_view, panel_view)
