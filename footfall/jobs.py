@@ -500,3 +500,22 @@ def audience_sql_views(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TA
     from footfall.plans.views import matched_by_sql
     src = Sources(spark, data_dir)
     return matched_by_sql(spark, src.exposure_log(), src.daily_device(panel_year), tag, exposed_view, panel_view)
+
+
+# --- models ----------------------------------------------------------------
+
+def conversion_propensity_scores(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                                 project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
+                                 panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Exposed panel devices scored by their likelihood to visit the zones."""
+    from footfall.plans.modeling import conversion_propensity
+    scores, _ = conversion_propensity(_inputs(spark, data_dir), tag, project_id, start, end, panel_year)
+    return scores
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                       project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
+                       panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Unexposed panel devices that resemble the converted devices."""
+    from footfall.plans.modeling import lookalike_audience as _lookalike
+    return _lookalike(_inputs(spark, data_dir), tag, project_id, start, end, panel_year)
