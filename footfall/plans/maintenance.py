@@ -119,10 +119,13 @@ def _zone_sightings(inputs: ReportInputs, tag: str, project_id: int) -> DataFram
     )
 
 
+CONVERTED_DDL = "id string, first_d string"
+
+
 def _earlier_converted(spark: SparkSession, path: str, before: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("first_d") < before).select("id")
+    return spark.read.schema(CONVERTED_DDL).parquet(path).where(F.col("first_d") < before).select("id")
 
 
 def convert_day(inputs: ReportInputs, tag: str, project_id: int, day, path: str) -> None:
@@ -158,7 +161,7 @@ def convert_days(inputs: ReportInputs, tag: str, project_id: int, start, end, pa
 
 
 def read_converted_days(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("id", F.col("first_d").cast("string"))
+    return spark.read.schema(CONVERTED_DDL).parquet(path).select("id", "first_d")
 
 
 RESULTS_DDL = "request_id bigint, position int, metric string, devices bigint, computed_at timestamp"
