@@ -7,6 +7,7 @@ execution may still split when a key is skewed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,13 @@ def materialize(df: DataFrame) -> DataFrame:
     only on the executors.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Keep the rows while the checkpoint is written so the plan runs once,
+    # not once for the count and again for the write.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None = None,
