@@ -17,6 +17,7 @@ from footfall.operators import zones as Z
 from footfall.plans import breakdowns as B
 from footfall.plans import report as R
 from footfall.plans.inputs import ReportInputs
+from footfall.session import use_utc
 from footfall.sources.readers import Sources
 
 DEFAULT_TAG = "cmp271"
@@ -26,79 +27,85 @@ DEFAULT_END = dt.date(2020, 12, 31)
 DEFAULT_PANEL_YEAR = 2020
 
 
+def open_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The tables of ``data_dir``, read in a UTC session."""
+    use_utc(spark)
+    return Sources(spark, data_dir)
+
+
 def campaign_report(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                     project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
                     households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Exposed, matched and converted device counts with household reach."""
-    inputs = ReportInputs.from_sources(Sources(spark, data_dir))
+    inputs = ReportInputs.from_sources(open_sources(spark, data_dir))
     return R.campaign_report(inputs, tag, project_id, start, end, households, panel_year)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> ReportInputs:
-    return ReportInputs.from_sources(Sources(spark, data_dir))
+def inputs_of(spark: SparkSession, data_dir: str) -> ReportInputs:
+    return ReportInputs.from_sources(open_sources(spark, data_dir))
 
 
 # --- scans -----------------------------------------------------------------
 
 def scan_daily_device(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """The panel under its declared schema, one panel year only."""
-    return Sources(spark, data_dir).daily_device(panel_year)
+    return open_sources(spark, data_dir).daily_device(panel_year)
 
 
 def scan_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place catalog with its fifteen columns and the source partition."""
-    return Sources(spark, data_dir).place()
+    return open_sources(spark, data_dir).place()
 
 
 def scan_polygon_event(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Sightings of the load days start..end, day key kept as a string."""
-    return Sources(spark, data_dir).polygon_event(start, end)
+    return open_sources(spark, data_dir).polygon_event(start, end)
 
 
 def scan_household_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household links with their seven string columns, as stored."""
-    return Sources(spark, data_dir).household_edge()
+    return open_sources(spark, data_dir).household_edge()
 
 
 def scan_exposure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw pixel CSV lines parsed into typed exposure rows."""
     from footfall.sources.pixel_lines import parse_pixel_lines
-    return parse_pixel_lines(Sources(spark, data_dir).pixel_log_line())
+    return parse_pixel_lines(open_sources(spark, data_dir).pixel_log_line())
 
 
 def exposure_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed raw pixel log lines with their reasons."""
     from footfall.sources.pixel_lines import line_problems
-    return line_problems(Sources(spark, data_dir).pixel_log_line())
+    return line_problems(open_sources(spark, data_dir).pixel_log_line())
 
 
 # --- projects and zones ----------------------------------------------------
 
 def project_lookup(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
     """One project's criteria, renamed, as stored."""
-    return Z.project_lookup(Sources(spark, data_dir).project(), project_id)
+    return Z.project_lookup(open_sources(spark, data_dir).project(), project_id)
 
 
 def project_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every project's criteria as three normalised lists."""
-    return Z.project_criteria(Sources(spark, data_dir).project())
+    return Z.project_criteria(open_sources(spark, data_dir).project())
 
 
 def conversion_zones(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
     """Z: the project's conversion places and their polygons."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return Z.conversion_zones(src.place(), Z.fetch_criteria(src.project(), project_id))
 
 
 def visit_window_events(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Sightings whose load day lies in the inclusive window."""
-    return Z.visit_window_events(Sources(spark, data_dir).polygon_event(), start, end)
+    return Z.visit_window_events(open_sources(spark, data_dir).polygon_event(), start, end)
 
 
 def zone_visits(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT,
                 start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """In-window sightings paired with every zone place of their polygon."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     zones = Z.conversion_zones(src.place(), Z.fetch_criteria(src.project(), project_id))
     return Z.zone_visits(Z.visit_window_events(src.polygon_event(), start, end), zones)
 
@@ -106,7 +113,7 @@ def zone_visits(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PR
 def zone_visitors(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT,
                   start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """V: distinct (advertiser_id, os) seen in a conversion polygon in the window."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     zones = Z.conversion_zones(src.place(), Z.fetch_criteria(src.project(), project_id))
     return Z.zone_visitors(Z.visit_window_events(src.polygon_event(), start, end), zones)
 
@@ -115,23 +122,23 @@ def zone_visitors(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_
 
 def campaign_exposures(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Impressions whose guid contains the tag."""
-    return A.campaign_exposures(Sources(spark, data_dir).exposure_log(), tag)
+    return A.campaign_exposures(open_sources(spark, data_dir).exposure_log(), tag)
 
 
 def exposed_devices(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """E: distinct devices that saw the campaign (null kept as one)."""
-    return A.exposed_devices(Sources(spark, data_dir).exposure_log(), tag)
+    return A.exposed_devices(open_sources(spark, data_dir).exposure_log(), tag)
 
 
 def panel_year_devices(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """P: distinct non-null device ids of the panel year."""
-    return A.panel_year_devices(Sources(spark, data_dir).daily_device(), panel_year)
+    return A.panel_year_devices(open_sources(spark, data_dir).daily_device(), panel_year)
 
 
 def matched_devices(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                     panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """M: exposed devices active in the panel year."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return A.matched_devices(A.exposed_devices(src.exposure_log(), tag),
                              A.panel_year_devices(src.daily_device(), panel_year))
 
@@ -144,14 +151,14 @@ def _visitors(src: Sources, project_id: int, start, end) -> DataFrame:
 def converted_devices(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT,
                       start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """C: exposed devices seen at a conversion place in the window."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return A.converted_devices(A.exposed_devices(src.exposure_log(), tag), _visitors(src, project_id, start, end))
 
 
 def household_links(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT,
                     start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Household links leaving the converted devices."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     seeds = A.converted_devices(A.exposed_devices(src.exposure_log(), tag), _visitors(src, project_id, start, end))
     return A.household_links(src.household_edge(), seeds)
 
@@ -160,7 +167,7 @@ def converted_household_devices(spark: SparkSession, data_dir: str, tag: str = D
                                 project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
                                 end=DEFAULT_END) -> DataFrame:
     """H(C): converted devices and their one-hop housemates."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     seeds = A.converted_devices(A.exposed_devices(src.exposure_log(), tag), _visitors(src, project_id, start, end))
     return A.household_expand(seeds, src.household_edge())
 
@@ -168,7 +175,7 @@ def converted_household_devices(spark: SparkSession, data_dir: str, tag: str = D
 def matched_household_devices(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                               panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """H(M): panel-matched exposed devices and their one-hop housemates."""
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     seeds = A.matched_devices(A.exposed_devices(src.exposure_log(), tag),
                               A.panel_year_devices(src.daily_device(), panel_year))
     return A.household_expand(seeds, src.household_edge())
@@ -179,19 +186,19 @@ def matched_household_devices(spark: SparkSession, data_dir: str, tag: str = DEF
 def range_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report request and day of its visit window."""
     from footfall.operators.ranges import range_days as _days
-    return _days(Sources(spark, data_dir).report_request())
+    return _days(open_sources(spark, data_dir).report_request())
 
 
 def range_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request pairs on the same project whose windows share a day."""
     from footfall.operators.ranges import range_overlap_join as _overlap
-    return _overlap(Sources(spark, data_dir).report_request())
+    return _overlap(open_sources(spark, data_dir).report_request())
 
 
 def range_adjacent_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request pairs on the same project whose windows abut."""
     from footfall.operators.ranges import range_adjacent_join as _adjacent
-    return _adjacent(Sources(spark, data_dir).report_request())
+    return _adjacent(open_sources(spark, data_dir).report_request())
 
 
 # --- audits and panel ------------------------------------------------------
@@ -199,52 +206,52 @@ def range_adjacent_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_os_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices seen with more than one OS in the sightings."""
     from footfall.operators.quality import device_os_conflicts as _conflicts
-    return _conflicts(Sources(spark, data_dir).polygon_event())
+    return _conflicts(open_sources(spark, data_dir).polygon_event())
 
 
 def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device ids written in several spellings across log, panel and sightings."""
     from footfall.operators.quality import device_id_variants as _variants
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return _variants(src.exposure_log(), src.daily_device(), src.polygon_event())
 
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sighting events delivered more than once, per load day."""
     from footfall.operators.quality import duplicate_event_audit as _dups
-    return _dups(Sources(spark, data_dir).polygon_event())
+    return _dups(open_sources(spark, data_dir).polygon_event())
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sighting events by days between sighting and load day."""
     from footfall.operators.quality import late_event_audit as _late
-    return _late(Sources(spark, data_dir).polygon_event())
+    return _late(open_sources(spark, data_dir).polygon_event())
 
 
 def placeholder_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of placeholder-id rows per table and month."""
     from footfall.operators.quality import placeholder_id_audit as _audit
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return _audit(src.exposure_log(), src.daily_device(), src.polygon_event(), src.household_edge())
 
 
 def household_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households per number of devices."""
     from footfall.operators.quality import household_size_distribution as _sizes
-    return _sizes(Sources(spark, data_dir).household_edge())
+    return _sizes(open_sources(spark, data_dir).household_edge())
 
 
 def report_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored report requests that cannot give a meaningful report, with reasons."""
     from footfall.operators.quality import report_request_validation as _validate
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return _validate(src.report_request(), src.project())
 
 
 def panel_device_profile(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """One activity profile per panel device of the year."""
     from footfall.operators.panel import panel_device_profile as _profile
-    return _profile(Sources(spark, data_dir).daily_device(), panel_year)
+    return _profile(open_sources(spark, data_dir).daily_device(), panel_year)
 
 
 # --- sketches --------------------------------------------------------------
@@ -252,31 +259,31 @@ def panel_device_profile(spark: SparkSession, data_dir: str, panel_year: int = D
 def approx_exposed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per guid."""
     from footfall.operators.sketches import approx_exposed_count as _approx
-    return _approx(Sources(spark, data_dir).exposure_log())
+    return _approx(open_sources(spark, data_dir).exposure_log())
 
 
 def approx_daily_campaign_reach(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Estimated daily and cumulative reach of a campaign."""
     from footfall.operators.sketches import approx_daily_reach
-    return approx_daily_reach(A.campaign_exposures(Sources(spark, data_dir).exposure_log(), tag))
+    return approx_daily_reach(A.campaign_exposures(open_sources(spark, data_dir).exposure_log(), tag))
 
 
 def approx_visit_quantiles(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Quantiles of sightings per device in the window."""
     from footfall.operators.sketches import approx_visit_quantiles as _quantiles
-    return _quantiles(Z.visit_window_events(Sources(spark, data_dir).polygon_event(), start, end))
+    return _quantiles(Z.visit_window_events(open_sources(spark, data_dir).polygon_event(), start, end))
 
 
 def heavy_hitter_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices holding at least 1% of all sighting rows."""
     from footfall.operators.sketches import heavy_hitter_devices as _heavy
-    return _heavy(Sources(spark, data_dir).polygon_event())
+    return _heavy(open_sources(spark, data_dir).polygon_event())
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                             start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Estimated exposed, visitor and overlap sizes for every project."""
-    return B.approx_audience_overlap(_inputs(spark, data_dir), tag, start, end)
+    return B.approx_audience_overlap(inputs_of(spark, data_dir), tag, start, end)
 
 
 # --- household graph -------------------------------------------------------
@@ -284,7 +291,7 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str, tag: str = DEFAU
 def household_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped into whole households through transitive links."""
     from footfall.operators.graph import household_components as _components
-    return _components(Sources(spark, data_dir).household_edge())
+    return _components(open_sources(spark, data_dir).household_edge())
 
 
 def household_k_hop_reach(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
@@ -292,7 +299,7 @@ def household_k_hop_reach(spark: SparkSession, data_dir: str, tag: str = DEFAULT
                           k: int = 2) -> DataFrame:
     """Converted devices and everything within k directed household hops."""
     from footfall.operators.graph import k_hop_reach
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     seeds = A.converted_devices(A.exposed_devices(src.exposure_log(), tag), _visitors(src, project_id, start, end))
     return k_hop_reach(seeds, src.household_edge(), k)
 
@@ -303,94 +310,94 @@ def household_assisted_conversions(spark: SparkSession, data_dir: str, tag: str
                                    project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
                                    end=DEFAULT_END) -> DataFrame:
     """Exposed non-visitors whose housemate visited."""
-    return B.household_assisted_conversions(_inputs(spark, data_dir), tag, project_id, start, end)
+    return B.household_assisted_conversions(inputs_of(spark, data_dir), tag, project_id, start, end)
 
 
 def exposure_frequency(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Impressions and first/last impression per exposed device."""
-    return B.exposure_frequency(Sources(spark, data_dir).exposure_log(), tag)
+    return B.exposure_frequency(open_sources(spark, data_dir).exposure_log(), tag)
 
 
 def frequency_conversion_curve(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                                project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
                                end=DEFAULT_END) -> DataFrame:
     """Conversion rate per exposure-frequency bucket."""
-    return B.frequency_conversion_curve(_inputs(spark, data_dir), tag, project_id, start, end)
+    return B.frequency_conversion_curve(inputs_of(spark, data_dir), tag, project_id, start, end)
 
 
 def post_exposure_conversions(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                               project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
                               end=DEFAULT_END) -> DataFrame:
     """Converted devices whose visit followed their first impression."""
-    return B.post_exposure_conversions(_inputs(spark, data_dir), tag, project_id, start, end)
+    return B.post_exposure_conversions(inputs_of(spark, data_dir), tag, project_id, start, end)
 
 
 def time_to_first_visit(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                         project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Distribution of whole days from first impression to first later visit."""
-    return B.time_to_first_visit(B.post_exposure_conversions(_inputs(spark, data_dir), tag, project_id, start, end))
+    return B.time_to_first_visit(B.post_exposure_conversions(inputs_of(spark, data_dir), tag, project_id, start, end))
 
 
 def panel_match_rate_by_id_type(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                                 panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Panel match rate of a campaign's devices per reported id type."""
-    return B.panel_match_rate_by_id_type(_inputs(spark, data_dir), tag, panel_year)
+    return B.panel_match_rate_by_id_type(inputs_of(spark, data_dir), tag, panel_year)
 
 
 def campaign_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, devices and first/last time per guid."""
-    return B.campaign_exposure_summary(Sources(spark, data_dir).exposure_log())
+    return B.campaign_exposure_summary(open_sources(spark, data_dir).exposure_log())
 
 
 def campaign_conversion_leaderboard(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT,
                                     start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Exposed and converted devices of every campaign code."""
-    return B.campaign_conversion_leaderboard(_inputs(spark, data_dir), project_id, start, end)
+    return B.campaign_conversion_leaderboard(inputs_of(spark, data_dir), project_id, start, end)
 
 
 def project_reach_matrix(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Zone, visitor and converted counts of every project."""
-    return B.project_reach_matrix(_inputs(spark, data_dir), tag, start, end)
+    return B.project_reach_matrix(inputs_of(spark, data_dir), tag, start, end)
 
 
 def conversions_by_place(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                          project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Visitors and converted devices per conversion place."""
-    return B.conversions_by_place(_inputs(spark, data_dir), tag, project_id, start, end)
+    return B.conversions_by_place(inputs_of(spark, data_dir), tag, project_id, start, end)
 
 
 def conversions_by_chain(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Converted devices per place chain."""
-    return B.conversions_by_chain(_inputs(spark, data_dir), tag, start, end)
+    return B.conversions_by_chain(inputs_of(spark, data_dir), tag, start, end)
 
 
 def daily_converted_devices(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                             project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
                             end=DEFAULT_END) -> DataFrame:
     """Visitors, converted and newly converted devices per load day."""
-    return B.daily_converted_devices(_inputs(spark, data_dir), tag, project_id, start, end)
+    return B.daily_converted_devices(inputs_of(spark, data_dir), tag, project_id, start, end)
 
 
 def top_converting_places(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                           project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
                           k: int = 10) -> DataFrame:
     """The k conversion places with most converted devices."""
-    return B.top_converting_places(_inputs(spark, data_dir), tag, project_id, start, end, k)
+    return B.top_converting_places(inputs_of(spark, data_dir), tag, project_id, start, end, k)
 
 
 def place_co_visitation(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT,
                         start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Other polygons frequented by the project's zone visitors."""
-    return B.place_co_visitation(_inputs(spark, data_dir), project_id, start, end)
+    return B.place_co_visitation(inputs_of(spark, data_dir), project_id, start, end)
 
 
 def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Report rows of every stored report request (rejected ones left out)."""
     from footfall.plans.batch import batch_reports
-    src = Sources(spark, data_dir)
-    return batch_reports(_inputs(spark, data_dir), src.report_request(), panel_year).results
+    src = open_sources(spark, data_dir)
+    return batch_reports(inputs_of(spark, data_dir), src.report_request(), panel_year).results
 
 
 # --- writers ---------------------------------------------------------------
@@ -409,20 +416,20 @@ def audience_export(spark: SparkSession, data_dir: str, prefix: str = "footfall_
                     end=DEFAULT_END, households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Write the report's audiences as tables <prefix>_<audience>; return them."""
     from footfall.plans.maintenance import audience_export as _export
-    return _export(_inputs(spark, data_dir), prefix, tag, project_id, start, end, households, panel_year)
+    return _export(inputs_of(spark, data_dir), prefix, tag, project_id, start, end, households, panel_year)
 
 
 def conversion_zone_catalog(spark: SparkSession, data_dir: str, table: str = "footfall_conversion_zone_catalog") -> DataFrame:
     """Every project's conversion places, written as one table."""
     from footfall.plans.maintenance import conversion_zone_catalog as _catalog
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return _catalog(src.place(), src.project(), table)
 
 
 def daily_device_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The panel compacted to one row per device, app and day, written by day."""
     from footfall.plans.maintenance import compact_daily_device
-    return compact_daily_device(Sources(spark, data_dir).daily_device(),
+    return compact_daily_device(open_sources(spark, data_dir).daily_device(),
                                 path or _job_dir(spark, data_dir, "daily_device_compaction"))
 
 
@@ -430,7 +437,7 @@ def visit_partition_backfill(spark: SparkSession, data_dir: str, start=DEFAULT_S
                              path: str | None = None) -> DataFrame:
     """Deduplicated sightings of start..end rewritten into a day-partitioned table."""
     from footfall.plans.maintenance import backfill_visit_partitions
-    return backfill_visit_partitions(Sources(spark, data_dir).polygon_event(), start, end,
+    return backfill_visit_partitions(open_sources(spark, data_dir).polygon_event(), start, end,
                                      path or _job_dir(spark, data_dir, "visit_partition_backfill"))
 
 
@@ -438,7 +445,7 @@ def polygon_event_merge(spark: SparkSession, data_dir: str, path: str | None = N
     """Sightings merged by event id into a deduplicated table (idempotent)."""
     from footfall.plans.maintenance import merge_sightings, read_merged_sightings
     target = path or _job_dir(spark, data_dir, "polygon_event_merge")
-    events = Sources(spark, data_dir).polygon_event()
+    events = open_sources(spark, data_dir).polygon_event()
     merge_sightings(events, target)
     return read_merged_sightings(spark, target)
 
@@ -447,7 +454,7 @@ def exposure_log_ingest(spark: SparkSession, data_dir: str, path: str | None = N
     """Raw pixel lines ingested into a day-partitioned exposure table."""
     from footfall.plans.maintenance import ingest_pixel_lines
     root = path or _job_dir(spark, data_dir, "exposure_log_ingest")
-    return ingest_pixel_lines(Sources(spark, data_dir).pixel_log_line(), f"{root}/exposures", f"{root}/quarantine")
+    return ingest_pixel_lines(open_sources(spark, data_dir).pixel_log_line(), f"{root}/exposures", f"{root}/quarantine")
 
 
 def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
@@ -456,7 +463,7 @@ def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str =
     """Running converted-device table, one partition per first conversion day."""
     from footfall.plans.maintenance import convert_days, read_converted_days
     target = path or _job_dir(spark, data_dir, "incremental_daily_conversions")
-    convert_days(_inputs(spark, data_dir), tag, project_id, start, end, target)
+    convert_days(inputs_of(spark, data_dir), tag, project_id, start, end, target)
     return read_converted_days(spark, target)
 
 
@@ -465,7 +472,7 @@ def report_results_upsert(spark: SparkSession, data_dir: str, path: str | None =
     """Batch report rows merged into a results table keyed by request and position."""
     from footfall.plans.batch import batch_reports
     from footfall.plans.maintenance import upsert_report_results
-    rows = batch_reports(_inputs(spark, data_dir), Sources(spark, data_dir).report_request(), panel_year).results
+    rows = batch_reports(inputs_of(spark, data_dir), open_sources(spark, data_dir).report_request(), panel_year).results
     return upsert_report_results(rows, path or _job_dir(spark, data_dir, "report_results_upsert"))
 
 
@@ -476,8 +483,8 @@ def batch_reports_restartable(spark: SparkSession, data_dir: str, root: str | No
     from footfall.plans.maintenance import committed_results, run_reports_restartable
     from footfall.session import new_work_dir
     root = root or new_work_dir(spark, "batch_reports_restartable")
-    inputs = _inputs(spark, data_dir)
-    requests = Sources(spark, data_dir).report_request()
+    inputs = inputs_of(spark, data_dir)
+    requests = open_sources(spark, data_dir).report_request()
     run_reports_restartable(inputs, requests, root, chunk_size, panel_year, stop_after)
     return committed_results(spark, root)
 
@@ -487,7 +494,7 @@ def campaign_report_raw_logs(spark: SparkSession, data_dir: str, tag: str = DEFA
                              households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """The campaign report with exposures parsed from raw pixel CSV lines."""
     from footfall.sources.pixel_lines import parse_pixel_lines
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     log = parse_pixel_lines(src.pixel_log_line()).select("timestamp", "id", "type", "guid")
     inputs = ReportInputs.from_sources(src, exposure_log=log)
     return R.campaign_report(inputs, tag, project_id, start, end, households, panel_year)
@@ -498,7 +505,7 @@ def audience_sql_views(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TA
                        panel_view: str = "panel_devices") -> DataFrame:
     """M answered in SQL over session views of E and the panel."""
     from footfall.plans.views import matched_by_sql
-    src = Sources(spark, data_dir)
+    src = open_sources(spark, data_dir)
     return matched_by_sql(spark, src.exposure_log(), src.daily_device(panel_year), tag, exposed_view, panel_view)
 
 
@@ -509,7 +516,7 @@ def conversion_propensity_scores(spark: SparkSession, data_dir: str, tag: str =
                                  panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Exposed panel devices scored by their likelihood to visit the zones."""
     from footfall.plans.modeling import conversion_propensity
-    scores, _ = conversion_propensity(_inputs(spark, data_dir), tag, project_id, start, end, panel_year)
+    scores, _ = conversion_propensity(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
     return scores
 
 
@@ -518,4 +525,4 @@ def lookalike_audience(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TA
                        panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Unexposed panel devices that resemble the converted devices."""
     from footfall.plans.modeling import lookalike_audience as _lookalike
-    return _lookalike(_inputs(spark, data_dir), tag, project_id, start, end, panel_year)
+    return _lookalike(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)

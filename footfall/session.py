@@ -14,7 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (dedup sets, join sides, open windows) lives in RocksDB
+    # on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -33,6 +36,12 @@ def build_session(master: str = "local[*]", app_name: str = "footfall", **conf:
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Day keys and dates are UTC; make the session agree."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and streaming progress.
 

@@ -9,7 +9,7 @@ from tests.conftest import data_root
 
 def test_propensity_on_exposed_panel_devices(spark):
     mid = os.path.join(data_root(), "sf0.01")
-    scores, auc = conversion_propensity(jobs._inputs(spark, mid), jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT,
+    scores, auc = conversion_propensity(jobs.inputs_of(spark, mid), jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT,
                                         jobs.DEFAULT_START, jobs.DEFAULT_END)
     rows = scores.collect()
     assert {r.id for r in rows} == {r.id for r in jobs.matched_devices(spark, mid).collect()}

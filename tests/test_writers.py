@@ -43,7 +43,7 @@ def test_merge_is_idempotent_and_dayless_order_free(spark, data_dir, scratch):
 
 
 def test_convert_day_reruns_are_no_ops(spark, data_dir, scratch):
-    inputs = jobs._inputs(spark, data_dir)
+    inputs = jobs.inputs_of(spark, data_dir)
     one_by_one, at_once = fresh(scratch, "conv_days"), fresh(scratch, "conv_once")
     start, end = dt.date(2020, 1, 1), dt.date(2020, 3, 31)
     day = start
@@ -60,7 +60,7 @@ def test_convert_day_reruns_are_no_ops(spark, data_dir, scratch):
 
 def test_upsert_twice_equals_once(spark, data_dir, scratch):
     path = fresh(scratch, "upsert")
-    rows = batch_reports(jobs._inputs(spark, data_dir), Sources(spark, data_dir).report_request()).results
+    rows = batch_reports(jobs.inputs_of(spark, data_dir), Sources(spark, data_dir).report_request()).results
     first = bag(M.upsert_report_results(rows, path).drop("computed_at").collect())
     second = bag(M.upsert_report_results(rows, path).drop("computed_at").collect())
     assert first == second == bag(rows.collect())
@@ -76,7 +76,7 @@ def test_upsert_keeps_absent_keys(spark, scratch):
 
 def test_restartable_batch_resumes_without_duplicates(spark, data_dir, scratch):
     root = fresh(scratch, "restartable")
-    inputs = jobs._inputs(spark, data_dir)
+    inputs = jobs.inputs_of(spark, data_dir)
     requests = Sources(spark, data_dir).report_request()
     M.run_reports_restartable(inputs, requests, root, chunk_size=3, stop_after=1)
     partial = M.committed_results(spark, root).count()
