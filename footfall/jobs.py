@@ -526,3 +526,9 @@ def lookalike_audience(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TA
     """Unexposed panel devices that resemble the converted devices."""
     from footfall.plans.modeling import lookalike_audience as _lookalike
     return _lookalike(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
+
+
+def converted_visit_days(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                         project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Distinct visit days per converted device (repeat versus one-off visitors)."""
+    return B.converted_visit_days(inputs_of(spark, data_dir), tag, project_id, start, end)

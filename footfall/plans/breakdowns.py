@@ -327,3 +327,21 @@ def approx_audience_overlap(inputs: ReportInputs, tag: str, start, end, lg_k: in
             F.coalesce("overlap_estimate", F.lit(0.0)).alias("overlap_estimate"),
         )
     )
+
+
+def converted_visit_days(inputs: ReportInputs, tag: str, project_id: int, start, end) -> DataFrame:
+    """Per converted device: distinct load days with a zone sighting, first and last.
+
+    Separates one-off visitors from repeat visitors among the converted
+    devices; one row per non-null member of C.
+    """
+    seen = (
+        _zone_events(inputs, project_id, start, end)
+        .where(F.col("advertiser_id").isNotNull())
+        .select(F.col("advertiser_id").alias("id"), "d").distinct()
+    )
+    return (
+        seen.join(_non_null_exposed(inputs, tag), "id", "left_semi")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("visit_days"), F.min("d").alias("first_d"), F.max("d").alias("last_d"))
+    )

@@ -76,30 +76,31 @@ def build_audiences(
     panel_year: int = 2020,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> ReportAudiences:
-    """Compute and checkpoint E, M, C and optionally H(M), H(C)."""
+    """Build E, M, C and optionally H(M), H(C); sets used more than once are checkpointed."""
     criteria = Z.fetch_criteria(inputs.project, project_id)
     start, end = as_date(start), as_date(end)
 
+    # E feeds every metric, so it is written once and counted.
     exposed = materialize(A.exposed_devices(inputs.exposure_log, tag))
     exposed_b = broadcast_if_small(exposed, limit=broadcast_rows)
+    # M and C seed the household sets as well as being counted.
+    keep = materialize if households else (lambda df: df)
 
     panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
-    matched = materialize(_ids_seen(panel, "advertiser_id", exposed_b))
+    matched = keep(_ids_seen(panel, "advertiser_id", exposed_b))
 
     zones = Z.conversion_zones(inputs.place, criteria)
-    polygons = materialize(Z.zone_polygons(zones))
+    polygons = Z.zone_polygons(zones)
     polygons_b = broadcast_if_small(polygons, limit=broadcast_rows)
     window = Z.visit_window_events(inputs.polygon_event, start, end)
     in_zone = window.join(polygons_b, "polygon_id", "left_semi")
-    converted = materialize(_ids_seen(in_zone, "advertiser_id", exposed_b))
+    converted = keep(_ids_seen(in_zone, "advertiser_id", exposed_b))
 
     out = ReportAudiences(exposed=exposed, matched=matched, converted=converted)
     if households:
         edges = inputs.household_edge
-        out.matched_household = materialize(
-            A.household_expand(broadcast_if_small(matched, limit=broadcast_rows), edges))
-        out.converted_household = materialize(
-            A.household_expand(broadcast_if_small(converted, limit=broadcast_rows), edges))
+        out.matched_household = A.household_expand(broadcast_if_small(matched, limit=broadcast_rows), edges)
+        out.converted_household = A.household_expand(broadcast_if_small(converted, limit=broadcast_rows), edges)
     return out
 
 
