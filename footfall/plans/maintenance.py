@@ -81,10 +81,13 @@ def merge_sightings(events: DataFrame, path: str, days: list[dt.date] | None = N
     nothing, and merging a set of days at once equals merging them one by
     one in ascending order, because repeated deliveries are identical rows.
     """
-    source = events
+    source, scope = events, None
     if days is not None:
-        source = source.where(F.col("d").isin([day_key(d) for d in days]))
-    append_missing(path, source.dropDuplicates(["event_id"]), ["event_id"], ["d"])
+        # repeated deliveries are identical rows, so they share the load day:
+        # only the target partitions of these days can hold a match
+        scope = F.col("d").isin([day_key(d) for d in days])
+        source = source.where(scope)
+    append_missing(path, source.dropDuplicates(["event_id"]), ["event_id"], ["d"], scope)
 
 
 def read_merged_sightings(spark: SparkSession, path: str) -> DataFrame:

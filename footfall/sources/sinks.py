@@ -71,13 +71,21 @@ def upsert(target_path: str, source: DataFrame, keys: list[str], schema_ddl: str
     return spark.read.schema(schema_ddl).parquet(target_path)
 
 
-def append_missing(target_path: str, source: DataFrame, keys: list[str], partition_cols: list[str]) -> None:
-    """Append source rows whose key is not yet in the target (insert-if-absent)."""
+def append_missing(target_path: str, source: DataFrame, keys: list[str], partition_cols: list[str],
+                   target_scope=None) -> None:
+    """Append source rows whose key is not yet in the target (insert-if-absent).
+
+    ``target_scope`` is an optional filter on the target's partition columns
+    that is known to hold every possible match, so only those partitions
+    are read for the comparison.
+    """
     spark = source.sparkSession
     new = source
     if path_exists(spark, target_path):
-        existing = spark.read.parquet(target_path).select(*keys)
-        new = source.join(existing, keys, "left_anti")
+        existing = spark.read.schema(source.schema).parquet(target_path)
+        if target_scope is not None:
+            existing = existing.where(target_scope)
+        new = source.join(existing.select(*keys), keys, "left_anti")
     new = materialize(new)
     new.sortWithinPartitions(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(target_path)
 
