@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
@@ -532,3 +533,83 @@ def converted_visit_days(spark: SparkSession, data_dir: str, tag: str = DEFAULT_
                          project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Distinct visit days per converted device (repeat versus one-off visitors)."""
     return B.converted_visit_days(inputs_of(spark, data_dir), tag, project_id, start, end)
+
+
+# --- report parts ----------------------------------------------------------
+
+def _count(df: DataFrame) -> DataFrame:
+    return A.member_count(df).select(F.col("devices").cast("bigint"))
+
+
+def exposed_count(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """|E| as one row (a null id counts as a device)."""
+    return _count(A.exposed_devices(open_sources(spark, data_dir).exposure_log(), tag))
+
+
+def matched_count(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                  panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """|M| as one row."""
+    return _count(matched_devices(spark, data_dir, tag, panel_year))
+
+
+def converted_count(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT,
+                    start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """|C| as one row."""
+    return _count(converted_devices(spark, data_dir, tag, project_id, start, end))
+
+
+def matched_household_count(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                            panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """|H(M)| as one row."""
+    return _count(matched_household_devices(spark, data_dir, tag, panel_year))
+
+
+def converted_household_count(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                              project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
+                              end=DEFAULT_END) -> DataFrame:
+    """|H(C)| as one row."""
+    return _count(converted_household_devices(spark, data_dir, tag, project_id, start, end))
+
+
+def match_report(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG, households: bool = True,
+                 panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Report rows 2 and 3: panel matches and their household reach."""
+    return R.match_report(inputs_of(spark, data_dir), tag, households, panel_year)
+
+
+def conversion_report(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                      project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
+                      households: bool = True) -> DataFrame:
+    """Report rows 4 and 5: conversions and their household reach."""
+    return R.conversion_report(inputs_of(spark, data_dir), tag, project_id, start, end, households)
+
+
+def household_expand(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """H(E): every exposed device plus its one-hop housemates."""
+    src = open_sources(spark, data_dir)
+    return A.household_expand(A.exposed_devices(src.exposure_log(), tag), src.household_edge())
+
+
+# The three place criteria on their own; defaults are a place list, the
+# chain and the countries of the demonstration projects.
+DEFAULT_PLACE_IDS = (10000074, 10000156, 10000196, 10000237, 10000524, 10000601)
+DEFAULT_CHAIN_IDS = (913,)
+DEFAULT_COUNTRY_IDS = ("US", "CA")
+
+
+def zones_by_place(spark: SparkSession, data_dir: str, place_ids=DEFAULT_PLACE_IDS) -> DataFrame:
+    """Places with a listed id: (place_id, polygon_id)."""
+    places = Z.places_by_ids(open_sources(spark, data_dir).place(), place_ids)
+    return places.select(F.col("id").alias("place_id"), "polygon_id")
+
+
+def zones_by_chain(spark: SparkSession, data_dir: str, chain_ids=DEFAULT_CHAIN_IDS) -> DataFrame:
+    """Places of the listed chains: (place_id, polygon_id)."""
+    places = Z.places_by_chains(open_sources(spark, data_dir).place(), chain_ids)
+    return places.select(F.col("id").alias("place_id"), "polygon_id")
+
+
+def zones_by_country(spark: SparkSession, data_dir: str, country_ids=DEFAULT_COUNTRY_IDS) -> DataFrame:
+    """Places in the listed countries (exact codes): (place_id, polygon_id)."""
+    places = Z.places_by_countries(open_sources(spark, data_dir).place(), country_ids)
+    return places.select(F.col("id").alias("place_id"), "polygon_id")

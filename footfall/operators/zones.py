@@ -68,22 +68,38 @@ def fetch_criteria(projects: DataFrame, project_id: int) -> Criteria:
     return Criteria(row.project_id, tuple(row.place_ids), tuple(row.chain_ids), tuple(row.country_ids))
 
 
+def places_by_ids(places: DataFrame, place_ids) -> DataFrame:
+    """Places whose id is listed; a long list is applied as a semi-join."""
+    ids = list(place_ids)
+    if len(ids) <= MAX_INLINE_IDS:
+        return places.where(F.col("id").isin(ids))
+    listed = places.sparkSession.createDataFrame([(i,) for i in ids], "listed_id bigint")
+    return places.join(listed, places["id"] == listed["listed_id"], "left_semi")
+
+
+def places_by_chains(places: DataFrame, chain_ids) -> DataFrame:
+    """Places of the listed chains; a null chain never matches."""
+    return places.where(F.col("chain_id").isin(list(chain_ids)))
+
+
+def places_by_countries(places: DataFrame, country_ids) -> DataFrame:
+    """Places whose country equals a listed code exactly (no trimming or case folding)."""
+    return places.where(F.col("country").isin(list(country_ids)))
+
+
 def conversion_zones(places: DataFrame, criteria: Criteria) -> DataFrame:
     """Z: (place_id, polygon_id) of the places passing every non-empty list.
 
+    An empty list adds no filter (``isin([])`` would select nothing).
     Places sharing a polygon each keep their row.
     """
     df = places
     if criteria.place_ids:
-        if len(criteria.place_ids) <= MAX_INLINE_IDS:
-            df = df.where(F.col("id").isin(list(criteria.place_ids)))
-        else:
-            listed = df.sparkSession.createDataFrame([(i,) for i in criteria.place_ids], "listed_id bigint")
-            df = df.join(listed, df["id"] == listed["listed_id"], "left_semi")
+        df = places_by_ids(df, criteria.place_ids)
     if criteria.chain_ids:
-        df = df.where(F.col("chain_id").isin(list(criteria.chain_ids)))
+        df = places_by_chains(df, criteria.chain_ids)
     if criteria.country_ids:
-        df = df.where(F.col("country").isin(list(criteria.country_ids)))
+        df = places_by_countries(df, criteria.country_ids)
     return df.select(F.col("id").alias("place_id"), "polygon_id")
 
 

@@ -14,6 +14,18 @@ DEFAULT_PARAMS = {
 }
 
 
+# Operator names that are served by a job of another name.
+ALIASES = {
+    "campaign_filter": "campaign_exposures",
+    "panel_year_filter": "scan_daily_device",
+    "visit_window_filter": "visit_window_events",
+    "save_audience_table": "audience_export",
+    "sql_over_views": "audience_sql_views",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL over views named after the input tables."""
-    return {name: statement(name, **DEFAULT_PARAMS) for name in available()}
+    out = {name: statement(name, **DEFAULT_PARAMS) for name in available()}
+    out.update({alias: out[name] for alias, name in ALIASES.items()})
+    return out

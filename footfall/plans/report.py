@@ -42,16 +42,16 @@ class ReportAudiences:
     """The materialized device sets behind one report."""
 
     exposed: DataFrame
-    matched: DataFrame
-    converted: DataFrame
+    matched: DataFrame | None = None
+    converted: DataFrame | None = None
     matched_household: DataFrame | None = None
     converted_household: DataFrame | None = None
 
-    def named(self) -> list[tuple[int, str, DataFrame]]:
+    def named(self, include_exposed: bool = True) -> list[tuple[int, str, DataFrame]]:
         out = []
         for pos, name in enumerate(METRICS, start=1):
             df = getattr(self, name)
-            if df is not None:
+            if df is not None and (include_exposed or name != "exposed"):
                 out.append((pos, name, df))
         return out
 
@@ -69,42 +69,50 @@ def _ids_seen(rows: DataFrame, id_col: str, audience: DataFrame) -> DataFrame:
 def build_audiences(
     inputs: ReportInputs,
     tag: str,
-    project_id: int,
-    start: dt.date | str,
-    end: dt.date | str,
+    project_id: int | None,
+    start: dt.date | str | None,
+    end: dt.date | str | None,
     households: bool = False,
     panel_year: int = 2020,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    matched: bool = True,
+    converted: bool = True,
 ) -> ReportAudiences:
-    """Build E, M, C and optionally H(M), H(C); sets used more than once are checkpointed."""
-    criteria = Z.fetch_criteria(inputs.project, project_id)
-    start, end = as_date(start), as_date(end)
+    """Build E, M, C and optionally H(M), H(C); sets used more than once are checkpointed.
+
+    ``matched=False`` or ``converted=False`` leaves that branch (and its
+    household set) out, for the partial reports.
+    """
+    criteria = Z.fetch_criteria(inputs.project, project_id) if converted else None
 
     # E feeds every metric, so it is written once and counted.
     exposed = materialize(A.exposed_devices(inputs.exposure_log, tag))
     exposed_b = broadcast_if_small(exposed, limit=broadcast_rows)
     # M and C seed the household sets as well as being counted.
     keep = materialize if households else (lambda df: df)
-
-    panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
-    matched = keep(_ids_seen(panel, "advertiser_id", exposed_b))
-
-    zones = Z.conversion_zones(inputs.place, criteria)
-    polygons = Z.zone_polygons(zones)
-    polygons_b = broadcast_if_small(polygons, limit=broadcast_rows)
-    window = Z.visit_window_events(inputs.polygon_event, start, end)
-    in_zone = window.join(polygons_b, "polygon_id", "left_semi")
-    converted = keep(_ids_seen(in_zone, "advertiser_id", exposed_b))
-
-    out = ReportAudiences(exposed=exposed, matched=matched, converted=converted)
-    if households:
-        edges = inputs.household_edge
-        out.matched_household = A.household_expand(broadcast_if_small(matched, limit=broadcast_rows), edges)
-        out.converted_household = A.household_expand(broadcast_if_small(converted, limit=broadcast_rows), edges)
+    out = ReportAudiences(exposed=exposed)
+    edges = inputs.household_edge
+
+    if matched:
+        panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
+        out.matched = keep(_ids_seen(panel, "advertiser_id", exposed_b))
+        if households:
+            out.matched_household = A.household_expand(
+                broadcast_if_small(out.matched, limit=broadcast_rows), edges)
+
+    if converted:
+        zones = Z.conversion_zones(inputs.place, criteria)
+        polygons_b = broadcast_if_small(Z.zone_polygons(zones), limit=broadcast_rows)
+        window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
+        in_zone = window.join(polygons_b, "polygon_id", "left_semi")
+        out.converted = keep(_ids_seen(in_zone, "advertiser_id", exposed_b))
+        if households:
+            out.converted_household = A.household_expand(
+                broadcast_if_small(out.converted, limit=broadcast_rows), edges)
     return out
 
 
-def report_from_audiences(aud: ReportAudiences) -> DataFrame:
+def report_from_audiences(aud: ReportAudiences, include_exposed: bool = True) -> DataFrame:
     """One row per metric: (position int, metric string, devices bigint)."""
     parts = [
         A.member_count(df).select(
@@ -112,7 +120,7 @@ def report_from_audiences(aud: ReportAudiences) -> DataFrame:
             F.lit(name).alias("metric"),
             F.col("devices").cast("bigint").alias("devices"),
         )
-        for pos, name, df in aud.named()
+        for pos, name, df in aud.named(include_exposed)
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -136,3 +144,16 @@ def campaign_report(
     """
     aud = build_audiences(inputs, tag, project_id, start, end, households, panel_year, broadcast_rows)
     return report_from_audiences(aud)
+
+
+def match_report(inputs: ReportInputs, tag: str, households: bool = False, panel_year: int = 2020) -> DataFrame:
+    """The panel part of the report: matched (2) and, with households, matched_household (3)."""
+    aud = build_audiences(inputs, tag, None, None, None, households, panel_year, converted=False)
+    return report_from_audiences(aud, include_exposed=False)
+
+
+def conversion_report(inputs: ReportInputs, tag: str, project_id: int, start, end,
+                      households: bool = False) -> DataFrame:
+    """The visit part of the report: converted (4) and, with households, converted_household (5)."""
+    aud = build_audiences(inputs, tag, project_id, start, end, households, matched=False)
+    return report_from_audiences(aud, include_exposed=False)
