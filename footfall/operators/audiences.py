@@ -32,19 +32,21 @@ def panel_year_devices(panel: DataFrame, panel_year: int) -> DataFrame:
     )
 
 
-def restrict_to(audience: DataFrame, ids: DataFrame, ids_col: str) -> DataFrame:
-    """Members of ``audience`` equal to some ``ids[ids_col]``; null never matches.
+def members_seen(rows: DataFrame, id_col: str, audience: DataFrame) -> DataFrame:
+    """Distinct members of ``audience`` equal to some ``rows[id_col]``; null never matches.
 
-    Written as a semi-join so each member appears once whatever the number
-    of matching rows on the other side.
+    The (usually much larger) ``rows`` side probes the audience through a
+    semi-join, which the optimizer pushes below any distinct feeding
+    ``rows``, so big tables are filtered by the audience before they are
+    aggregated, and the audience is the side Spark may broadcast.
     """
-    right = ids.select(F.col(ids_col).alias("_match_id"))
-    return audience.join(right, audience["id"] == right["_match_id"], "left_semi")
+    probe = rows.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
+    return probe.join(audience.select("id"), "id", "left_semi").distinct()
 
 
 def matched_devices(exposed: DataFrame, panel_ids: DataFrame) -> DataFrame:
     """M: exposed devices present in the panel year (``panel_ids.advertiser_id``)."""
-    return restrict_to(exposed, panel_ids, "advertiser_id")
+    return members_seen(panel_ids, "advertiser_id", exposed)
 
 
 def converted_devices(exposed: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def converted_devices(exposed: DataFrame, visitors: DataFrame) -> DataFrame:
 
     OS is ignored and visit time is not compared with exposure time.
     """
-    return restrict_to(exposed, visitors, "advertiser_id")
+    return members_seen(visitors, "advertiser_id", exposed)
 
 
 def household_links(edges: DataFrame, seeds: DataFrame) -> DataFrame:

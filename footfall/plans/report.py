@@ -56,16 +56,6 @@ class ReportAudiences:
         return out
 
 
-def _ids_seen(rows: DataFrame, id_col: str, audience: DataFrame) -> DataFrame:
-    """Distinct members of ``audience`` equal to ``rows[id_col]``.
-
-    The large side probes the audience, which is broadcast when it was
-    measured small; the distinct then runs on matched ids only.
-    """
-    probe = rows.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
-    return probe.join(audience, "id", "left_semi").distinct()
-
-
 def build_audiences(
     inputs: ReportInputs,
     tag: str,
@@ -95,7 +85,7 @@ def build_audiences(
 
     if matched:
         panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
-        out.matched = keep(_ids_seen(panel, "advertiser_id", exposed_b))
+        out.matched = keep(A.members_seen(panel, "advertiser_id", exposed_b))
         if households:
             out.matched_household = A.household_expand(
                 broadcast_if_small(out.matched, limit=broadcast_rows), edges)
@@ -105,7 +95,7 @@ def build_audiences(
         polygons_b = broadcast_if_small(Z.zone_polygons(zones), limit=broadcast_rows)
         window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
         in_zone = window.join(polygons_b, "polygon_id", "left_semi")
-        out.converted = keep(_ids_seen(in_zone, "advertiser_id", exposed_b))
+        out.converted = keep(A.members_seen(in_zone, "advertiser_id", exposed_b))
         if households:
             out.converted_household = A.household_expand(
                 broadcast_if_small(out.converted, limit=broadcast_rows), edges)
