@@ -3,7 +3,7 @@
 import pytest
 
 from footfall import jobs
-from footfall.oracles import DEFAULT_PARAMS
+from footfall.sql import default_params
 from footfall.sql import available, statement
 from tests.conftest import duck
 from tests.rows import bag
@@ -22,7 +22,7 @@ def con(data_dir):
 def test_job_matches_reference_sql(spark, data_dir, con, name):
     job = getattr(jobs, name)
     got = bag(job(spark, data_dir).collect())
-    expected = bag(con.execute(statement(name, **DEFAULT_PARAMS)).fetchall())
+    expected = bag(con.execute(statement(name, **default_params())).fetchall())
     assert got == expected
 
 
