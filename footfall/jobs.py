@@ -74,10 +74,12 @@ def scan_exposure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_pixel_lines(open_sources(spark, data_dir).pixel_log_line())
 
 
-def exposure_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed raw pixel log lines with their reasons."""
+def exposure_line_validation(spark: SparkSession, data_dir: str,
+                             table: str = "footfall_line_quarantine") -> DataFrame:
+    """Malformed raw pixel log lines, quarantined with their reasons."""
     from footfall.sources.pixel_lines import line_problems
-    return line_problems(open_sources(spark, data_dir).pixel_log_line())
+    from footfall.sources.sinks import replace_table
+    return replace_table(line_problems(open_sources(spark, data_dir).pixel_log_line()), table)
 
 
 # --- projects and zones ----------------------------------------------------
@@ -242,11 +244,13 @@ def household_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return _sizes(open_sources(spark, data_dir).household_edge())
 
 
-def report_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored report requests that cannot give a meaningful report, with reasons."""
+def report_request_validation(spark: SparkSession, data_dir: str,
+                              table: str = "footfall_request_quarantine") -> DataFrame:
+    """Stored report requests that cannot give a meaningful report, quarantined with reasons."""
     from footfall.operators.quality import report_request_validation as _validate
+    from footfall.sources.sinks import replace_table
     src = open_sources(spark, data_dir)
-    return _validate(src.report_request(), src.project())
+    return replace_table(_validate(src.report_request(), src.project()), table)
 
 
 def panel_device_profile(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
@@ -394,11 +398,19 @@ def place_co_visitation(spark: SparkSession, data_dir: str, project_id: int = DE
     return B.place_co_visitation(inputs_of(spark, data_dir), project_id, start, end)
 
 
-def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
-    """Report rows of every stored report request (rejected ones left out)."""
+def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR,
+                           results_table: str = "footfall_report_results",
+                           rejected_table: str = "footfall_rejected_requests") -> DataFrame:
+    """Report rows of every stored report request, written as a table.
+
+    Requests naming no project or without a tag go to ``rejected_table`` with
+    their reason; the results table holds one row per request and position.
+    """
     from footfall.plans.batch import batch_reports
-    src = open_sources(spark, data_dir)
-    return batch_reports(inputs_of(spark, data_dir), src.report_request(), panel_year).results
+    from footfall.sources.sinks import replace_table
+    result = batch_reports(inputs_of(spark, data_dir), open_sources(spark, data_dir).report_request(), panel_year)
+    replace_table(result.rejected, rejected_table)
+    return replace_table(result.results, results_table)
 
 
 # --- writers ---------------------------------------------------------------
