@@ -1,4 +1,7 @@
-"""Streaming pipelines: restart from saved progress without loss or duplicates."""
+"""Streaming pipelines: restart from saved progress without loss or duplicates.
+
+The feeds are small made-up tables written for each test.
+"""
 
 import datetime as dt
 import os

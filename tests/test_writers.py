@@ -122,6 +122,7 @@ def test_jdbc_append_twice_doubles_rows(spark):
     from footfall.sources.jdbc import append_jdbc, read_jdbc_query, read_jdbc_table
     url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # made-up report rows
     rows = spark.createDataFrame([(1, 1, "exposed", 5), (1, 2, "matched", 3)],
                                  "request_id bigint, position int, metric string, devices bigint")
     append_jdbc(rows, url, "RESULTS", props)
