@@ -27,11 +27,6 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value)
 
 
-def day_key_col(col: Column) -> Column:
-    """Date column -> yyyyMMdd string."""
-    return F.date_format(col, DAY_KEY_FORMAT)
-
-
 def day_key_to_date(col: Column) -> Column:
     """yyyyMMdd string -> date (null when it is not a valid key)."""
     return F.try_to_date(col, DAY_KEY_FORMAT)
@@ -52,10 +47,6 @@ def campaign_code(guid: Column) -> Column:
     return F.when(code != "", code)
 
 
-def is_placeholder(col: Column) -> Column:
-    return col == F.lit(PLACEHOLDER_ID)
-
-
 def normal_id(col: Column) -> Column:
     """Id with surrounding white space removed and lower-cased; null when empty."""
     trimmed = F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))

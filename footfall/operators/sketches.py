@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.keys import PLACEHOLDER_ID
 
 HLL_LG_K = 14
 
@@ -74,7 +73,3 @@ def heavy_hitter_devices(events: DataFrame, min_share: float = 0.01) -> DataFram
     share = (F.col("n") / F.lit(max(total, 1))).cast("double")
     return per_device.select("advertiser_id", share.alias("share_estimate")).where(
         F.col("share_estimate") >= F.lit(min_share))
-
-
-def is_real_device(col):
-    return col.isNotNull() & (col != F.lit(PLACEHOLDER_ID))

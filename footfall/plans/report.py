@@ -30,13 +30,6 @@ METRICS = ("exposed", "matched", "matched_household", "converted", "converted_ho
 HOUSEHOLD_METRICS = ("matched_household", "converted_household")
 
 
-def metric_positions(households: bool) -> list[tuple[int, str]]:
-    return [
-        (pos, name) for pos, name in enumerate(METRICS, start=1)
-        if households or name not in HOUSEHOLD_METRICS
-    ]
-
-
 @dataclass
 class ReportAudiences:
     """The materialized device sets behind one report."""
