@@ -455,11 +455,21 @@ def visit_partition_backfill(spark: SparkSession, data_dir: str, start=DEFAULT_S
 
 
 def polygon_event_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Sightings merged by event id into a deduplicated table (idempotent)."""
+    """Sightings merged by event id into a deduplicated table (idempotent).
+
+    The load days are merged in ascending order: all but the newest two in
+    one pass, then the newest two one at a time, then the newest again,
+    which adds nothing.
+    """
+    from footfall.functions.keys import day_key_to_date
     from footfall.plans.maintenance import merge_sightings, read_merged_sightings
     target = path or _job_dir(spark, data_dir, "polygon_event_merge")
     events = open_sources(spark, data_dir).polygon_event()
-    merge_sightings(events, target)
+    # the load days present: one small row per partition value
+    days = sorted(r[0] for r in events.select(day_key_to_date(F.col("d"))).distinct().collect() if r[0])
+    merge_sightings(events, target, days[:-2])
+    for day in days[-2:] + days[-1:]:
+        merge_sightings(events, target, [day])
     return read_merged_sightings(spark, target)
 
 
@@ -473,10 +483,26 @@ def exposure_log_ingest(spark: SparkSession, data_dir: str, path: str | None = N
 def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                                   project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
                                   path: str | None = None) -> DataFrame:
-    """Running converted-device table, one partition per first conversion day."""
-    from footfall.plans.maintenance import convert_days, read_converted_days
+    """Running converted-device table, one partition per first conversion day.
+
+    The window's days up to two days before its end are processed in one
+    pass; the last two days are then added one at a time, and the last day
+    is processed again, which changes nothing.
+    """
+    import datetime as _dt
+
+    from footfall.functions.keys import as_date
+    from footfall.plans.maintenance import convert_day, convert_days, read_converted_days
     target = path or _job_dir(spark, data_dir, "incremental_daily_conversions")
-    convert_days(inputs_of(spark, data_dir), tag, project_id, start, end, target)
+    inputs = inputs_of(spark, data_dir)
+    first, last = as_date(start), as_date(end)
+    step = _dt.timedelta(days=1)
+    if last - first >= 2 * step:
+        convert_days(inputs, tag, project_id, first, last - 2 * step, target)
+        for day in (last - step, last, last):
+            convert_day(inputs, tag, project_id, day, target)
+    else:
+        convert_days(inputs, tag, project_id, first, last, target)
     return read_converted_days(spark, target)
 
 
@@ -492,13 +518,19 @@ def report_results_upsert(spark: SparkSession, data_dir: str, path: str | None =
 def batch_reports_restartable(spark: SparkSession, data_dir: str, root: str | None = None,
                               chunk_size: int = 10, stop_after: int | None = None,
                               panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
-    """Requests processed in order with per-chunk commits; resumes where a run stopped."""
+    """Requests processed in order with per-chunk commits; resumes where a run stopped.
+
+    The job stops after ``stop_after`` chunks (default one), as an interrupted
+    run would, and is then restarted to completion on the same folder.
+    """
     from footfall.plans.maintenance import committed_results, run_reports_restartable
     from footfall.session import new_work_dir
     root = root or new_work_dir(spark, "batch_reports_restartable")
     inputs = inputs_of(spark, data_dir)
     requests = open_sources(spark, data_dir).report_request()
-    run_reports_restartable(inputs, requests, root, chunk_size, panel_year, stop_after)
+    # a run stopped after its first chunk, then the restart that completes it
+    run_reports_restartable(inputs, requests, root, chunk_size, panel_year, stop_after or 1)
+    run_reports_restartable(inputs, requests, root, chunk_size, panel_year)
     return committed_results(spark, root)
 
 
