@@ -3,7 +3,9 @@
 Each function takes a streaming DataFrame (``spark.readStream``) and returns
 the streaming result; :mod:`footfall.streaming.runner` attaches a
 restartable sink.  Aggregations emit updated rows (update mode) and are
-stored as a change log; pass-through pipelines append.
+stored as a change log; pass-through pipelines append.  Distinct counts per
+time window, whose id sets could grow without bound for a hot key, are kept
+in tables instead (:mod:`footfall.streaming.merges`).
 """
 
 from __future__ import annotations
@@ -28,24 +30,6 @@ def exposed_devices_stream(exposures: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def campaign_hourly_counts_stream(exposures: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Impressions and distinct devices per guid and UTC clock hour.
-
-    Rows up to ``lateness`` behind the newest event time still update their
-    hour; older hours are finalised and dropped from state.
-    """
-    rows = exposures.where(F.col("guid").isNotNull() & F.col("timestamp").isNotNull())
-    return (
-        rows.withWatermark("timestamp", lateness)
-        .groupBy("guid", F.window("timestamp", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("impressions"),
-            (F.size(F.collect_set("id")) + F.max(F.col("id").isNull().cast("int"))).cast("bigint").alias("devices"),
-        )
-        .select("guid", F.col("w.start").alias("hour_start"), "impressions", "devices")
-    )
-
-
 def event_dedup_stream(events: DataFrame) -> DataFrame:
     """Sightings passed on once per event_id (the first delivery)."""
     return events.dropDuplicates(["event_id"])
@@ -88,19 +72,3 @@ def conversions_stream(exposures: DataFrame, events: DataFrame, tag: str, zones:
         .select(F.col("advertiser_id").alias("vid")).dropDuplicates(["vid"])
     )
     return exposed.join(visited, exposed["id"] == visited["vid"]).select("id")
-
-
-def polygon_daily_visitors_stream(events: DataFrame, lateness: str = "10 days") -> DataFrame:
-    """Distinct visitors and events per polygon and UTC day of the sighting.
-
-    Counting distinct event ids makes repeated deliveries count once.
-    """
-    return (
-        events.withWatermark("created_on", lateness)
-        .groupBy("polygon_id", F.window("created_on", "1 day").alias("w"))
-        .agg(
-            F.size(F.collect_set("advertiser_id")).cast("bigint").alias("visitors"),
-            F.size(F.collect_set("event_id")).cast("bigint").alias("sightings"),
-        )
-        .select("polygon_id", F.to_date(F.col("w.start")).alias("day"), "visitors", "sightings")
-    )

@@ -8,6 +8,7 @@ import os
 import uuid
 
 from footfall.sources import schemas as S
+from footfall.streaming import merges as M
 from footfall.streaming import pipelines as P
 from footfall.streaming.runner import latest_per_key, read_folder_stream, run_append, run_changelog
 from tests.fixtures import frame
@@ -77,14 +78,40 @@ def test_conversions_need_both_sides_in_any_order(spark, scratch):
 
 def test_hourly_counts_take_late_rows(spark, scratch):
     feed, sink, ckpt = _dirs(scratch, "hourly")
-    run = lambda: run_changelog(P.campaign_hourly_counts_stream(read_folder_stream(spark, feed, S.EXPOSURE_LOG)),
-                                sink, ckpt)
+    run = lambda: M.run_campaign_hourly_counts(read_folder_stream(spark, feed, S.EXPOSURE_LOG), sink, ckpt)
     _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T, "id": "a", "guid": "g"},
                                      {"timestamp": T + dt.timedelta(days=3), "id": "a", "guid": "g"}], feed)
     run()
     _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T + dt.timedelta(minutes=5), "id": None, "guid": "g"},
                                      {"timestamp": T + dt.timedelta(minutes=6), "id": "a", "guid": "g"}], feed)
     run()
-    got = {(r.hour_start, r.impressions, r.devices) for r in latest_per_key(spark, sink, ["guid", "hour_start"]).collect()}
+    got = {(r.hour_start, r.impressions, r.devices) for r in M.read_campaign_hourly_counts(spark, sink).collect()}
     hour = T.replace(minute=0)
     assert got == {(hour, 3, 2), (hour + dt.timedelta(days=3), 1, 1)}
+
+
+def test_hourly_counts_ignore_rows_beyond_the_allowance(spark, scratch):
+    feed, sink, ckpt = _dirs(scratch, "hourly_late")
+    run = lambda: M.run_campaign_hourly_counts(read_folder_stream(spark, feed, S.EXPOSURE_LOG), sink, ckpt)
+    _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T, "id": "a", "guid": "g"}], feed)
+    run()
+    _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T - dt.timedelta(days=8), "id": "b", "guid": "g"},
+                                     {"timestamp": T - dt.timedelta(days=6), "id": "c", "guid": "g"}], feed)
+    run()
+    hours = {r.hour_start for r in M.read_campaign_hourly_counts(spark, sink).collect()}
+    assert hours == {T.replace(minute=0), (T - dt.timedelta(days=6)).replace(minute=0)}
+
+
+def test_polygon_daily_visitors_count_events_once_across_restarts(spark, scratch):
+    feed, sink, ckpt = _dirs(scratch, "daily")
+    run = lambda: M.run_polygon_daily_visitors(read_folder_stream(spark, feed, S.POLYGON_EVENT), sink, ckpt)
+    rows = [{"event_id": i, "polygon_id": 1, "advertiser_id": a, "created_on": T, "d": "20200501"}
+            for i, a in enumerate(["x", "y", None, "x"])]
+    _deliver(spark, S.POLYGON_EVENT, rows, feed)
+    run()
+    _deliver(spark, S.POLYGON_EVENT, rows[:2] + [{"event_id": 9, "polygon_id": 2, "advertiser_id": None,
+                                                  "created_on": T, "d": "20200501"}], feed)
+    run()
+    run()
+    got = {(r.polygon_id, r.day, r.visitors, r.sightings) for r in M.read_polygon_daily_visitors(spark, sink).collect()}
+    assert got == {(1, T.date(), 2, 4)}
