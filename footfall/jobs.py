@@ -579,6 +579,13 @@ def converted_visit_days(spark: SparkSession, data_dir: str, tag: str = DEFAULT_
     return B.converted_visit_days(inputs_of(spark, data_dir), tag, project_id, start, end)
 
 
+def campaign_report_by_os(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
+                          project_id: int = DEFAULT_PROJECT, start=DEFAULT_START, end=DEFAULT_END,
+                          panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Exposed, matched and converted devices per recorded OS (ios, android, unknown)."""
+    return B.campaign_report_by_os(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
+
+
 # --- report parts ----------------------------------------------------------
 
 def _count(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.keys import PLACEHOLDER_ID, as_date, campaign_code
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
+from footfall.operators.sizing import broadcast_if_small, materialize
 from footfall.plans.inputs import ReportInputs
 
 FREQUENCY_BUCKETS = ("1", "2", "3", "4", "5", "6-10", "11+")
@@ -344,3 +345,73 @@ def converted_visit_days(inputs: ReportInputs, tag: str, project_id: int, start,
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("visit_days"), F.min("d").alias("first_d"), F.max("d").alias("last_d"))
     )
+
+
+# OS codes of the panel and the sightings (0 iOS, 1 Android) and their labels;
+# devices with neither value recorded are reported as unknown.
+OS_LABELS = ((0, "ios"), (1, "android"))
+UNKNOWN_OS = "unknown"
+
+
+def os_label(code) -> F.Column:
+    """The label of an OS code; null for any code without one."""
+    out = F.lit(None).cast("string")
+    for value, label in reversed(OS_LABELS):
+        out = F.when(code == F.lit(value), F.lit(label)).otherwise(out)
+    return out
+
+
+def campaign_report_by_os(inputs: ReportInputs, tag: str, project_id: int, start, end,
+                          panel_year: int = 2020) -> DataFrame:
+    """Exposed, matched and converted devices of one report, per device OS.
+
+    A device's OS values are those recorded for it in the panel year or in
+    any sighting of the visit window; a device seen with both counts under
+    both, and one with neither counts as unknown, so every row is a funnel
+    (converted and matched never exceed exposed).  Null ids are left out,
+    since nothing can be recorded for them.  Every label keeps its row.
+
+    E is written once and probed by the panel and the sightings through
+    semi-joins (a broadcast when E is small), so only exposed devices'
+    rows reach a shuffle.  Each large table is read once: its exposed rows
+    are reduced to distinct (id, os) or (id, os, polygon) tuples, written
+    once, which give both the OS values and the matched or converted
+    devices; the
+    placeholder id collapses there to a handful of rows.  The three flag
+    joins share the key ``id``.
+    """
+    criteria = Z.fetch_criteria(inputs.project, project_id)
+    exposed = materialize(_non_null_exposed(inputs, tag))
+    exposed_b = broadcast_if_small(exposed)
+    panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
+    window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
+
+    def exposed_rows(rows: DataFrame, *cols: str) -> DataFrame:
+        return (rows.select(F.col("advertiser_id").alias("id"), *cols)
+                .join(exposed_b, "id", "left_semi").distinct())
+
+    # each feeds two branches, so it is written once rather than rescanned
+    panel_seen = materialize(exposed_rows(panel, "os"))
+    window_seen = materialize(exposed_rows(window, "os", "polygon_id"))
+    polygons_b = broadcast_if_small(Z.zone_polygons(Z.conversion_zones(inputs.place, criteria)))
+    matched = panel_seen.select("id").distinct()
+    converted = window_seen.join(polygons_b, "polygon_id", "left_semi").select("id").distinct()
+    os_pairs = (
+        panel_seen.select("id", "os").unionByName(window_seen.select("id", "os"))
+        .where(F.col("os").isin([v for v, _ in OS_LABELS]))
+        .select("id", os_label(F.col("os")).alias("os")).distinct()
+    )
+
+    attributed = exposed.join(os_pairs, "id", "left").select(
+        "id", F.coalesce(F.col("os"), F.lit(UNKNOWN_OS)).alias("os"))
+    flagged = _flag_member(_flag_member(attributed, "id", matched, "matched"), "id", converted, "converted")
+    counts = flagged.groupBy("os").agg(
+        F.count(F.lit(1)).alias("exposed"),
+        F.sum(F.col("matched").cast("long")).alias("matched"),
+        F.sum(F.col("converted").cast("long")).alias("converted"),
+    )
+    labels = [label for _, label in OS_LABELS] + [UNKNOWN_OS]
+    every_os = inputs.project.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(x) for x in labels])).alias("os"))
+    return every_os.join(F.broadcast(counts), "os", "left").select(
+        "os", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("exposed", "matched", "converted")])
