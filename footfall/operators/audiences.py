@@ -32,16 +32,28 @@ def panel_year_devices(panel: DataFrame, panel_year: int) -> DataFrame:
     )
 
 
-def members_seen(rows: DataFrame, id_col: str, audience: DataFrame) -> DataFrame:
-    """Distinct members of ``audience`` equal to some ``rows[id_col]``; null never matches.
-
-    The (usually much larger) ``rows`` side probes the audience through a
-    semi-join, which the optimizer pushes below any distinct feeding
-    ``rows``, so big tables are filtered by the audience before they are
-    aggregated, and the audience is the side Spark may broadcast.
+def members_rows(rows: DataFrame, id_col: str, audience: DataFrame, *cols: str,
+                 small_audience: bool = True) -> DataFrame:
+    """Distinct (id, *cols) of ``rows`` whose ``id_col`` is a member of ``audience``.
+
+    A small audience (hinted for broadcast) is probed through a semi-join
+    that the optimizer pushes below the distinct, so big tables are
+    filtered before any shuffle.  A large audience is shuffled anyway; the
+    rows are then reduced to distinct tuples first, combined map-side so a
+    hot id such as the placeholder collapses before it is shuffled, and
+    only then joined.  Audiences hold each id once, so the inner join adds
+    no copies.  A null id never matches.
     """
-    probe = rows.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull())
-    return probe.join(audience.select("id"), "id", "left_semi").distinct()
+    probe = rows.select(F.col(id_col).alias("id"), *cols).where(F.col("id").isNotNull())
+    members = audience.select("id")
+    if small_audience:
+        return probe.join(members, "id", "left_semi").distinct()
+    return probe.distinct().join(members, "id")
+
+
+def members_seen(rows: DataFrame, id_col: str, audience: DataFrame, small_audience: bool = True) -> DataFrame:
+    """Distinct members of ``audience`` equal to some ``rows[id_col]``; null never matches."""
+    return members_rows(rows, id_col, audience, small_audience=small_audience)
 
 
 def matched_devices(exposed: DataFrame, panel_ids: DataFrame) -> DataFrame:

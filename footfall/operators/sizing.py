@@ -44,3 +44,9 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     if rows is None:
         rows = df.count()
     return F.broadcast(df) if rows <= limit else df
+
+
+def broadcast_when_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` hinted for broadcast when it has at most ``limit`` rows, and whether it was."""
+    small = df.count() <= limit
+    return (F.broadcast(df) if small else df), small

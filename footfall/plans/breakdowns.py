@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.keys import PLACEHOLDER_ID, as_date, campaign_code
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
-from footfall.operators.sizing import broadcast_if_small, materialize
+from footfall.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, broadcast_when_small, materialize
 from footfall.plans.inputs import ReportInputs
 
 FREQUENCY_BUCKETS = ("1", "2", "3", "4", "5", "6-10", "11+")
@@ -362,7 +362,7 @@ def os_label(code) -> F.Column:
 
 
 def campaign_report_by_os(inputs: ReportInputs, tag: str, project_id: int, start, end,
-                          panel_year: int = 2020) -> DataFrame:
+                          panel_year: int = 2020, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Exposed, matched and converted devices of one report, per device OS.
 
     A device's OS values are those recorded for it in the panel year or in
@@ -371,24 +371,21 @@ def campaign_report_by_os(inputs: ReportInputs, tag: str, project_id: int, start
     (converted and matched never exceed exposed).  Null ids are left out,
     since nothing can be recorded for them.  Every label keeps its row.
 
-    E is written once and probed by the panel and the sightings through
-    semi-joins (a broadcast when E is small), so only exposed devices'
-    rows reach a shuffle.  Each large table is read once: its exposed rows
-    are reduced to distinct (id, os) or (id, os, polygon) tuples, written
-    once, which give both the OS values and the matched or converted
-    devices; the
-    placeholder id collapses there to a handful of rows.  The three flag
-    joins share the key ``id``.
+    E is written once; the panel and the sightings meet it before their
+    rows are deduplicated (see ``members_rows``), so a hot id never reaches
+    one task whole.  Each large table is read once: its exposed rows are
+    reduced to distinct (id, os) or (id, os, polygon) tuples, written once,
+    which give both the OS values and the matched or converted devices.
+    The three flag joins share the key ``id``.
     """
     criteria = Z.fetch_criteria(inputs.project, project_id)
     exposed = materialize(_non_null_exposed(inputs, tag))
-    exposed_b = broadcast_if_small(exposed)
+    exposed_b, small = broadcast_when_small(exposed, limit=broadcast_rows)
     panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
     window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
 
     def exposed_rows(rows: DataFrame, *cols: str) -> DataFrame:
-        return (rows.select(F.col("advertiser_id").alias("id"), *cols)
-                .join(exposed_b, "id", "left_semi").distinct())
+        return A.members_rows(rows, "advertiser_id", exposed_b, *cols, small_audience=small)
 
     # each feeds two branches, so it is written once rather than rescanned
     panel_seen = materialize(exposed_rows(panel, "os"))

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from footfall.functions.keys import as_date
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
-from footfall.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
+from footfall.operators.sizing import (
+    DEFAULT_BROADCAST_ROWS, broadcast_if_small, broadcast_when_small, materialize,
+)
 from footfall.plans.inputs import ReportInputs
 
 METRICS = ("exposed", "matched", "matched_household", "converted", "converted_household")
@@ -70,7 +72,7 @@ def build_audiences(
 
     # E feeds every metric, so it is written once and counted.
     exposed = materialize(A.exposed_devices(inputs.exposure_log, tag))
-    exposed_b = broadcast_if_small(exposed, limit=broadcast_rows)
+    exposed_b, small = broadcast_when_small(exposed, limit=broadcast_rows)
     # M and C seed the household sets as well as being counted.
     keep = materialize if households else (lambda df: df)
     out = ReportAudiences(exposed=exposed)
@@ -78,7 +80,7 @@ def build_audiences(
 
     if matched:
         panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
-        out.matched = keep(A.members_seen(panel, "advertiser_id", exposed_b))
+        out.matched = keep(A.members_seen(panel, "advertiser_id", exposed_b, small))
         if households:
             out.matched_household = A.household_expand(
                 broadcast_if_small(out.matched, limit=broadcast_rows), edges)
@@ -88,7 +90,7 @@ def build_audiences(
         polygons_b = broadcast_if_small(Z.zone_polygons(zones), limit=broadcast_rows)
         window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
         in_zone = window.join(polygons_b, "polygon_id", "left_semi")
-        out.converted = keep(A.members_seen(in_zone, "advertiser_id", exposed_b))
+        out.converted = keep(A.members_seen(in_zone, "advertiser_id", exposed_b, small))
         if households:
             out.converted_household = A.household_expand(
                 broadcast_if_small(out.converted, limit=broadcast_rows), edges)
