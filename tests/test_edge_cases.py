@@ -106,6 +106,25 @@ def test_batch_equals_lone_reports(spark, inputs):
         (90, "unknown_project"), (91, "null_tag")}
 
 
+
+@pytest.mark.parametrize("project_id", sorted(EXPECTED))
+def test_large_audience_path_gives_the_same_report(inputs, project_id):
+    # a limit of 0 rows makes every audience take the shuffle-join path
+    small = R.campaign_report(inputs, "c1", project_id, *WINDOW, households=True).collect()
+    large = R.campaign_report(inputs, "c1", project_id, *WINDOW, households=True, broadcast_rows=0).collect()
+    assert sorted(small) == sorted(large)
+
+
+def test_large_audience_path_gives_the_same_batch(spark, inputs):
+    requests = frame(spark, S.REPORT_REQUEST, [
+        {"request_id": pid, "guid_tag": "c1", "project_id": pid, "date_from": WINDOW[0],
+         "date_to": WINDOW[1], "include_households": True}
+        for pid in EXPECTED
+    ])
+    small = batch_reports(inputs, requests).results.collect()
+    large = batch_reports(inputs, requests, broadcast_rows=0).results.collect()
+    assert sorted(small) == sorted(large)
+
 def test_empty_tag_matches_every_non_null_guid(inputs):
     rows = A.campaign_exposures(inputs.exposure_log, "").count()
     assert rows == inputs.exposure_log.where(F.col("guid").isNotNull()).count()

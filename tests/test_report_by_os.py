@@ -61,3 +61,9 @@ def test_every_os_keeps_its_row(inputs):
 def test_each_row_is_a_funnel(inputs):
     for exposed, matched, converted in rows(B.campaign_report_by_os(inputs, "c1", 1, *WINDOW)).values():
         assert matched <= exposed and converted <= exposed
+
+
+def test_large_audience_path_gives_the_same_rows(inputs):
+    small = rows(B.campaign_report_by_os(inputs, "c1", 1, *WINDOW))
+    large = rows(B.campaign_report_by_os(inputs, "c1", 1, *WINDOW, broadcast_rows=0))
+    assert small == large
