@@ -26,6 +26,12 @@ def _non_null_exposed(inputs: ReportInputs, tag: str) -> DataFrame:
     return A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())
 
 
+def _sized_exposed(inputs: ReportInputs, tag: str,
+                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Non-null E written once and counted: (E, hinted for broadcast when small; whether it was)."""
+    return broadcast_when_small(materialize(_non_null_exposed(inputs, tag)), limit=broadcast_rows)
+
+
 def _zone_events(inputs: ReportInputs, project_id: int, start, end) -> DataFrame:
     """In-window sightings in a conversion polygon of the project."""
     zones = Z.conversion_zones(inputs.place, Z.fetch_criteria(inputs.project, project_id))
@@ -81,7 +87,10 @@ def frequency_bucket(n) -> F.Column:
 def frequency_conversion_curve(inputs: ReportInputs, tag: str, project_id: int, start, end) -> DataFrame:
     """Devices and converted devices per exposure-frequency bucket."""
     freq = exposure_frequency(inputs.exposure_log, tag).where(F.col("id").isNotNull())
-    zone_ids = _zone_events(inputs, project_id, start, end).select(F.col("advertiser_id").alias("id"))
+    # deduplicated first: the build side of a semi-join cannot be split, so a
+    # hot id is combined map-side instead
+    zone_ids = (_zone_events(inputs, project_id, start, end)
+                .select(F.col("advertiser_id").alias("id")).where(F.col("id").isNotNull()).distinct())
     converted = freq.select("id").join(zone_ids, "id", "left_semi")
     flagged = _flag_member(freq, "id", converted, "converted")
     return (
@@ -188,9 +197,9 @@ def project_reach_matrix(inputs: ReportInputs, tag: str, start, end) -> DataFram
         .select("project_id", "advertiser_id", "os").distinct()
     )
     visitors = pairs.groupBy("project_id").agg(F.count(F.lit(1)).alias("visitors"))
-    exposed = _non_null_exposed(inputs, tag).select(F.col("id").alias("advertiser_id"))
+    exposed, small = _sized_exposed(inputs, tag)
     converted = (
-        pairs.select("project_id", "advertiser_id").join(exposed, "advertiser_id", "left_semi").distinct()
+        A.members_rows(pairs, "advertiser_id", exposed, "project_id", small_audience=small)
         .groupBy("project_id").agg(F.count(F.lit(1)).alias("converted"))
     )
     projects = inputs.project.select(F.col("id").alias("project_id")).distinct()
@@ -225,12 +234,11 @@ def conversions_by_chain(inputs: ReportInputs, tag: str, start, end) -> DataFram
     chain_places = inputs.place.where(F.col("chain_id").isNotNull())
     places = chain_places.groupBy("chain_id").agg(F.count(F.lit(1)).alias("places"))
     chain_polys = chain_places.select("chain_id", "polygon_id").distinct()
-    exposed = _non_null_exposed(inputs, tag).select(F.col("id").alias("advertiser_id"))
-    seen = (
-        Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
-        .join(exposed, "advertiser_id", "left_semi")
-        .select("polygon_id", "advertiser_id").distinct()
-    )
+    exposed, small = _sized_exposed(inputs, tag)
+    seen = A.members_rows(
+        Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end)),
+        "advertiser_id", exposed, "polygon_id", small_audience=small,
+    ).withColumnRenamed("id", "advertiser_id")
     converted = (
         seen.join(chain_polys, "polygon_id").select("chain_id", "advertiser_id").distinct()
         .groupBy("chain_id").agg(F.count(F.lit(1)).alias("converted"))
@@ -335,14 +343,11 @@ def converted_visit_days(inputs: ReportInputs, tag: str, project_id: int, start,
     Separates one-off visitors from repeat visitors among the converted
     devices; one row per non-null member of C.
     """
-    seen = (
-        _zone_events(inputs, project_id, start, end)
-        .where(F.col("advertiser_id").isNotNull())
-        .select(F.col("advertiser_id").alias("id"), "d").distinct()
-    )
+    exposed, small = _sized_exposed(inputs, tag)
+    seen = A.members_rows(_zone_events(inputs, project_id, start, end), "advertiser_id", exposed, "d",
+                          small_audience=small)
     return (
-        seen.join(_non_null_exposed(inputs, tag), "id", "left_semi")
-        .groupBy("id")
+        seen.groupBy("id")
         .agg(F.count(F.lit(1)).alias("visit_days"), F.min("d").alias("first_d"), F.max("d").alias("last_d"))
     )
 
