@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
 from footfall import jobs
+from footfall.operators import audiences as A
 from footfall.operators import zones as Z
 from footfall.sources.readers import read_daily_device, read_polygon_event
 
@@ -65,3 +67,15 @@ def test_zone_catalog_equals_single_project_zones(spark, data_dir):
         single = {(r.place_id, r.polygon_id) for r in Z.conversion_zones(
             src.place(), Z.fetch_criteria(src.project(), pid)).collect()}
         assert single == {(r.place_id, r.polygon_id) for r in catalog.where(f"project_id = {pid}").collect()}
+
+
+def test_large_audience_is_met_after_a_map_side_distinct(spark, data_dir):
+    inputs = jobs.inputs_of(spark, data_dir)
+    audience = A.exposed_devices(inputs.exposure_log, "cmp271")
+    large = plan(A.members_seen(inputs.daily_device, "advertiser_id", audience, small_audience=False))
+    assert "LeftSemi" not in large
+    # the panel ids are combined (partial distinct) right after the scan, before any shuffle
+    combined = re.compile(r"HashAggregate\(keys=\[id#\d+\].*\n[ :|+-]*Project \[advertiser_id#\d+ AS id#\d+\]")
+    assert combined.search(large)
+    small = plan(A.members_seen(inputs.daily_device, "advertiser_id", audience, small_audience=True))
+    assert "LeftSemi" in small
