@@ -16,7 +16,7 @@ from footfall.functions.keys import as_date, day_key
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
 from footfall.operators.panel import daily_device_compaction
-from footfall.operators.sizing import materialize
+from footfall.operators.sizing import broadcast_when_small, materialize
 from footfall.plans import report as R
 from footfall.plans.batch import batch_reports
 from footfall.plans.inputs import ReportInputs
@@ -112,14 +112,12 @@ def ingest_pixel_lines(lines: DataFrame, table_path: str, quarantine_path: str)
 
 
 def _zone_sightings(inputs: ReportInputs, tag: str, project_id: int) -> DataFrame:
-    """(id, d) of exposed non-null devices seen in a conversion polygon."""
+    """Distinct (id, d) of exposed non-null devices seen in a conversion polygon."""
     zones = Z.conversion_zones(inputs.place, Z.fetch_criteria(inputs.project, project_id))
-    exposed = A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())
-    return (
-        inputs.polygon_event.join(Z.zone_polygons(zones), "polygon_id", "left_semi")
-        .select(F.col("advertiser_id").alias("id"), "d")
-        .join(exposed, "id", "left_semi")
-    )
+    exposed, small = broadcast_when_small(
+        materialize(A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())))
+    in_zone = inputs.polygon_event.join(Z.zone_polygons(zones), "polygon_id", "left_semi")
+    return A.members_rows(in_zone, "advertiser_id", exposed, "d", small_audience=small)
 
 
 CONVERTED_DDL = "id string, first_d string"
