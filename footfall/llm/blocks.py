@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import new_work_dir
+
 BLOCK_BYTES = 12 << 20
 ASKED = "block long, bucket int, keys binary, counts binary"
 ANSWERED = "block long, bucket int, totals binary"
@@ -45,6 +47,13 @@ def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     return docs.withColumn("block", F.pmod(place, F.lit(n))).repartition(int(n), "block"), int(n)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back: compressed, and safe from lost executors."""
+    path = new_work_dir(df.sparkSession, "blocks")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def asked_rows(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
     """Sorted distinct keys and their counts, cut at the borders of the buckets."""
     owner = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)

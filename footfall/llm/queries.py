@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, token_files
+from footfall.llm import byte_bpe, host_rules, language_model, token_files
 from footfall.session import new_work_dir
 
 
@@ -42,3 +42,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all texts under a model that doesn't know every seventh of them."""
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    scores = language_model.scored(documents(spark, data_dir), trained=f"not coalesce({held_out}, false)")
+    return scores.withColumn("held_out", ~F.col("learned")).drop("learned")
