@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, token_files
+from footfall.llm import byte_bpe, host_rules, language_model, token_files, toxicity
 from footfall.session import new_work_dir
 
 
@@ -49,3 +49,11 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = "crc32(cast(doc_id as string)) % 7 = 2"
     scores = language_model.scored(documents(spark, data_dir), trained=f"not coalesce({held_out}, false)")
     return scores.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of all texts, learnt from four fifths of the labels; ``held_out`` marks the rest."""
+    held_out = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    scores = toxicity.scored(documents(spark, data_dir), labels, learn=f"not {held_out}")
+    return scores.select("doc_id", F.expr(held_out).alias("held_out"), "score", "predicted")
