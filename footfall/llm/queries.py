@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, token_files, toxicity
+from footfall.llm import byte_bpe, host_rules, language_model, nearest, token_files, toxicity
 from footfall.session import new_work_dir
 
 
@@ -57,3 +57,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scores = toxicity.scored(documents(spark, data_dir), labels, learn=f"not {held_out}")
     return scores.select("doc_id", F.expr(held_out).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest.neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), queries="vec_id % 100 = 0")
