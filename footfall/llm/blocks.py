@@ -35,16 +35,21 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
-    """``docs`` dealt evenly into blocks (new column ``block``), and their number.
+    """``docs`` dealt evenly into blocks (new columns ``row``, ``block``), and their number.
 
-    The deal follows a hash of the row and its place in the input, so repeated
-    ids and copies spread as evenly as other rows.  The frame may be used
-    several times in one plan: the rows are shuffled once and reused.
+    ``row`` is the row's place in the input, which must be a stored table that
+    gives its rows in the same order each time; ``block`` follows from it, so
+    repeated ids and copies spread as evenly as other rows.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n = size // BLOCK_BYTES + 1
-    place = F.xxhash64(F.monotonically_increasing_id(), F.octet_length(text))
-    return docs.withColumn("block", F.pmod(place, F.lit(n))).repartition(int(n), "block"), int(n)
+    n = int(size // BLOCK_BYTES + 1)
+    placed = docs.withColumn("row", F.monotonically_increasing_id())
+    return placed.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n).cast("long"))), n
+
+
+def by_block(dealt: DataFrame, n: int) -> DataFrame:
+    """The rows of each block together; used twice in one plan, they are shuffled once."""
+    return dealt.repartition(n, "block")
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ def scored(docs: DataFrame, trained: str, text: str = "text", doc_id: str = "doc
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("learned", F.col("trained"))
     dealt, n_blocks = blocks.in_blocks(rows)
+    dealt = dealt.drop("row")
     buckets = n_blocks * (blocks.BLOCK_BYTES // 4) // BUCKET_KEYS + 1
     asked = dealt.groupBy("block").applyInArrow(lambda block: _ask(buckets, block), blocks.ASKED)
     answers = blocks.stored(blocks.totals(asked, _add_up, TOTALS))

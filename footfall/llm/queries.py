@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, nearest, token_files, toxicity
+from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, similarity, token_files, toxicity
 from footfall.session import new_work_dir
 
 
@@ -62,3 +62,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return nearest.neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), queries="vec_id % 100 = 0")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return similarity.near_copies(documents(spark, data_dir), width=4, percent=85) \
+        .select("doc_id", "n_shingles", "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a mix in which small sources are read up to twice."""
+    return mixing.mixed(documents(spark, data_dir)).select("doc_id", "source", "pass_no")
