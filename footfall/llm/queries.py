@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, similarity, token_files, toxicity
+from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, similarity, token_files, toxicity
 from footfall.session import new_work_dir
 
 
@@ -73,3 +73,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a mix in which small sources are read up to twice."""
     return mixing.mixed(documents(spark, data_dir)).select("doc_id", "source", "pass_no")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands, nearly word for word, in an earlier one."""
+    cleaned = passages.without_repeats(documents(spark, data_dir))
+    return cleaned.select("doc_id", "removed_words", "removed_passages", F.sha2("text", 256).alias("kept_sha256"))

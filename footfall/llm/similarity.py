@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,7 @@ def _ask(width: int, buckets: int, block: pa.Table, chosen: pa.Table) -> pa.Tabl
 
 def _prefixes(width: int, percent: int, block: pa.Table, known: pa.Table) -> pa.Table:
     """Sets that may have a partner: shingles in the common order, and the prefix to meet by."""
-    answers = known.filter(pa.compute.is_valid(known["bucket"]))
+    answers = known.filter(pc.is_valid(known["bucket"]))
     rows, sets = _chosen_sets(block, known, width)
     both = np.concatenate([np.zeros(0, np.uint64), *sets])
     distinct, totals = np.unique(both[counted(both)]), blocks.answer(answers)
@@ -171,11 +172,11 @@ def _links(percent: int, group: pa.Table) -> pa.Table:
 
 def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's group of near copies: row, doc_id, n_shingles and component_id.
+    """Each document's group of near copies: row, doc_id, n_shingles, component_id and first_row.
 
     Two documents are linked when their shingle sets share at least
     ``percent`` percent of their union.  ``component_id`` is the smallest id
-    reachable over links.  Texts without words, null among them, are alone.
+    reachable over links, ``first_row`` the group's first row.  Texts without words, null among them, are alone.
     Repeated rows and ids are documents of their own.  ``row`` is the row's place in
     ``docs``, which must be a stored table.
     """
@@ -216,11 +217,12 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     joined = connected_components(both.select(F.col("src").alias("id")).distinct(), both)
     named = joined.withColumnRenamed("id", "row").join(classes, "row")
-    groups = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    groups = named.groupBy("component").agg(F.min("smallest").alias("component_id"), F.min("row").alias("first_row"))
     renamed = named.select("first", "second", "n", "component").join(groups, "component").drop("component")
-    per_class = classes.select("first", "second", "n", "smallest").join(
+    per_class = classes.select("first", "second", "n", "smallest", "row").join(
         broadcast_if_small(blocks.stored(renamed)), ["first", "second", "n"], "left")
-    per_class = per_class.select("first", "second", "n", F.coalesce("component_id", "smallest").alias("component_id"))
+    per_class = per_class.select("first", "second", "n", F.coalesce("component_id", "smallest").alias("component_id"),
+                                 F.coalesce("first_row", "row").alias("first_row"))
     out = signed.join(per_class, ["first", "second", "n"], "left")
-    return out.select("row", "doc_id", F.col("n").alias("n_shingles"),
+    return out.select("row", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_row", "row").alias("first_row"),
                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
