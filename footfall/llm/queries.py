@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, similarity, token_files, toxicity
+from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, repeated_bytes, similarity, token_files, toxicity
 from footfall.session import new_work_dir
 
 
@@ -79,3 +79,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands, nearly word for word, in an earlier one."""
     cleaned = passages.without_repeats(documents(spark, data_dir))
     return cleaned.select("doc_id", "removed_words", "removed_passages", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document belong to repeated 400-byte strings, and a digest of the others."""
+    cleaned = repeated_bytes.without_repeated_bytes(documents(spark, data_dir), keep=["doc_id"])
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
