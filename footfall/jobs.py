@@ -415,12 +415,12 @@ def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int =
 
 # --- writers ---------------------------------------------------------------
 
-def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A stable folder per job and input folder under the session's work root."""
+def _job_dir(spark: SparkSession, data_dir: str, job: str, *parameters) -> str:
+    """A stable folder per job, input folder and parameters under the session's work root."""
     import hashlib
 
     from footfall.session import work_root
-    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
+    digest = hashlib.sha1(repr((data_dir, *map(str, parameters))).encode()).hexdigest()[:10]
     return f"{work_root(spark)}/footfall/{job}/{digest}"
 
 
@@ -461,12 +461,11 @@ def polygon_event_merge(spark: SparkSession, data_dir: str, path: str | None = N
     one pass, then the newest two one at a time, then the newest again,
     which adds nothing.
     """
-    from footfall.functions.keys import day_key_to_date
     from footfall.plans.maintenance import merge_sightings, read_merged_sightings
     target = path or _job_dir(spark, data_dir, "polygon_event_merge")
     events = open_sources(spark, data_dir).polygon_event()
     # the load days present: one small row per partition value
-    days = sorted(r[0] for r in events.select(day_key_to_date(F.col("d"))).distinct().collect() if r[0])
+    days = sorted((r[0] for r in events.select("d").distinct().collect()), key=lambda d: d or "")
     merge_sightings(events, target, days[:-2])
     for day in days[-2:] + days[-1:]:
         merge_sightings(events, target, [day])
@@ -493,7 +492,7 @@ def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str =
 
     from footfall.functions.keys import as_date
     from footfall.plans.maintenance import convert_day, convert_days, read_converted_days
-    target = path or _job_dir(spark, data_dir, "incremental_daily_conversions")
+    target = path or _job_dir(spark, data_dir, "incremental_daily_conversions", tag, project_id, start, end)
     inputs = inputs_of(spark, data_dir)
     first, last = as_date(start), as_date(end)
     step = _dt.timedelta(days=1)

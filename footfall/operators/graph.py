@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from footfall.functions.keys import PLACEHOLDER_ID
 from footfall.operators.sizing import materialize
 
-# Safety stop for label propagation; a run that has not converged by then
-# raises instead of returning partial components.
-MAX_ROUNDS = 200
-
 
 def undirected_edges(edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) in both directions, without self-links or the placeholder id."""
@@ -35,15 +31,15 @@ def household_vertices(edges: DataFrame) -> DataFrame:
     return ids.where(F.col("id").isNotNull() & (F.col("id") != F.lit(PLACEHOLDER_ID))).distinct()
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Label every vertex with the smallest id of its component.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Rounds stop when no label changes.  Columns: id, component.
+    label.  Labels only get smaller, so rounds end when none changes.  Columns: id, component.
     """
     labels = materialize(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         neighbour = links.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
         proposed = neighbour.groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
         step = (
@@ -62,7 +58,6 @@ def connected_components(vertices: DataFrame, links: DataFrame, max_rounds: int
         labels = new_labels
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")
 
 
 def household_components(edges: DataFrame) -> DataFrame:

@@ -249,10 +249,12 @@ def conversions_by_chain(inputs: ReportInputs, tag: str, start, end) -> DataFram
 
 
 def daily_converted_devices(inputs: ReportInputs, tag: str, project_id: int, start, end) -> DataFrame:
-    """Per load day: zone visitors, exposed visitors and first-time exposed visitors."""
+    """Per load day: zone visitors, exposed visitors and first-time exposed visitors.
+
+    A day on which only rows without a device id were seen has no visitors, but has its row.
+    """
     seen = (
         _zone_events(inputs, project_id, start, end)
-        .where(F.col("advertiser_id").isNotNull())
         .select("d", F.col("advertiser_id").alias("id")).distinct()
     )
     flagged = _flag_member(seen, "id", _non_null_exposed(inputs, tag), "exposed")
@@ -261,7 +263,7 @@ def daily_converted_devices(inputs: ReportInputs, tag: str, project_id: int, sta
         .groupBy("d").agg(F.count(F.lit(1)).alias("new_converted"))
     )
     per_day = flagged.groupBy("d").agg(
-        F.count(F.lit(1)).alias("visitors"), F.sum(F.col("exposed").cast("long")).cast("bigint").alias("converted"))
+        F.count("id").alias("visitors"), F.count_if("exposed").alias("converted"))
     return per_day.join(first_day, "d", "left").select(
         "d", "visitors", "converted", F.coalesce("new_converted", F.lit(0)).cast("bigint").alias("new_converted"))
 

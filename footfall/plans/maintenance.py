@@ -23,7 +23,7 @@ from footfall.plans.inputs import ReportInputs
 from footfall.sources import schemas as S
 from footfall.sources.pixel_lines import parse_pixel_lines, quarantine_reasons
 from footfall.sources.sinks import (
-    append_missing, path_exists, rename_path, replace_partitions, replace_table, upsert, with_run_time,
+    append_missing, path_exists, rename_path, empty_partitions, replace_partitions, replace_rows, replace_table, upsert, with_run_time,
 )
 
 POLYGON_EVENT_COLUMNS = [f.name for f in S.POLYGON_EVENT.fields]
@@ -70,14 +70,20 @@ def backfill_visit_partitions(events: DataFrame, start, end, path: str) -> DataF
     """
     lo, hi = day_key(as_date(start)), day_key(as_date(end))
     rows = Z.visit_window_events(events, start, end).dropDuplicates(["event_id"])
+    spark = events.sparkSession
+    if path_exists(spark, path):
+        # Days the source no longer has: at most one small value per day of the range.
+        held = _read_sightings(spark, path).where(F.col("d").between(lo, hi)).select("d").distinct()
+        stale = [row[0] for row in held.join(rows.select("d").distinct(), "d", "left_anti").collect()]
+        empty_partitions(spark, path, rows.schema, "d", stale)
     replace_partitions(rows, path, ["d"])
-    return _read_sightings(events.sparkSession, path).where(F.col("d").between(lo, hi))
+    return _read_sightings(spark, path).where(F.col("d").between(lo, hi))
 
 
-def merge_sightings(events: DataFrame, path: str, days: list[dt.date] | None = None) -> None:
+def merge_sightings(events: DataFrame, path: str, days: list[dt.date | str | None] | None = None) -> None:
     """Insert sightings whose event_id the target lacks (one row per event_id).
 
-    ``days`` restricts the source to some load days.  Merging a day again adds
+    ``days`` restricts the source to some load days (dates, or keys as stored).  Merging a day again adds
     nothing, and merging a set of days at once equals merging them one by
     one in ascending order, because repeated deliveries are identical rows.
     """
@@ -85,7 +91,9 @@ def merge_sightings(events: DataFrame, path: str, days: list[dt.date] | None = N
     if days is not None:
         # repeated deliveries are identical rows, so they share the load day:
         # only the target partitions of these days can hold a match
-        scope = F.col("d").isin([day_key(d) for d in days])
+        scope = F.col("d").isin([day_key(d) if isinstance(d, dt.date) else d for d in days if d is not None])
+        if None in days:
+            scope = scope | F.col("d").isNull()
         source = source.where(scope)
     append_missing(path, source.dropDuplicates(["event_id"]), ["event_id"], ["d"], scope)
 
@@ -99,14 +107,14 @@ def ingest_pixel_lines(lines: DataFrame, table_path: str, quarantine_path: str)
 
     Rows without a timestamp land in the null-day partition.  Short rows and
     unparseable times also go to the quarantine table with their reasons.
-    Rerunning the same lines replaces the same partitions.
+    Ingesting a file again replaces its rows; rows of other files stay.
     """
     spark = lines.sparkSession
     parsed = parse_pixel_lines(lines).withColumn("day", F.to_date("timestamp"))
-    replace_partitions(parsed, table_path, ["day"])
+    replace_rows(parsed, table_path, "day", "file_name")
     log_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
     quarantined = quarantine_reasons(lines).withColumn("log_day", log_day)
-    replace_partitions(quarantined, quarantine_path, ["log_day"])
+    replace_rows(quarantined, quarantine_path, "log_day", "file_name")
     return spark.read.parquet(table_path).select(
         "file_name", F.col("line_no").cast("int"), "timestamp", "id", "type", "guid", F.col("day").cast("date"))
 
@@ -141,7 +149,11 @@ def convert_day(inputs: ReportInputs, tag: str, project_id: int, day, path: str)
     earlier = _earlier_converted(inputs.exposure_log.sparkSession, path, key)
     if earlier is not None:
         new = new.join(earlier, "id", "left_anti")
-    replace_partitions(materialize(new.withColumn("first_d", F.lit(key))), path, ["first_d"])
+    new = materialize(new.withColumn("first_d", F.lit(key)))
+    if earlier is not None and new.isEmpty():
+        empty_partitions(new.sparkSession, path, new.schema, "first_d", [key])
+    else:
+        replace_partitions(new, path, ["first_d"])
 
 
 def convert_days(inputs: ReportInputs, tag: str, project_id: int, start, end, path: str) -> None:

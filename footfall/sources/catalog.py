@@ -28,7 +28,12 @@ def _ddl_columns(schema: T.StructType) -> str:
 
 
 def register_external_table(spark: SparkSession, table: ExternalTable) -> None:
-    """Replace the catalog entry ``table.name`` with one over ``table.location``."""
+    """Replace the catalog entry ``table.name`` with one over ``table.location``.
+
+    An entry that owns its files is refused: dropping it would delete them.
+    """
+    if spark.catalog.tableExists(table.name) and spark.catalog.getTable(table.name).tableType == "MANAGED":
+        raise ValueError(f"{table.name} is a managed table; its files would be lost")
     spark.sql(f"DROP TABLE IF EXISTS `{table.name}`")
     partitioned = f"PARTITIONED BY ({', '.join(table.partition_cols)})" if table.partition_cols else ""
     location = table.location.replace("'", "\\'")

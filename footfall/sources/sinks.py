@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from footfall.operators.sizing import materialize
 from footfall.session import work_root
@@ -36,20 +37,47 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def replace_rows(df: DataFrame, path: str, partition_col: str, source_col: str) -> None:
+    """Replace the rows that came from the sources in ``df``; rows of other sources stay.
+
+    Only partitions that ``df`` touches are rewritten.  A source is the value
+    of ``source_col``, such as the name of an ingested file.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path)
+        touched = df.select(F.col(partition_col).alias("_touched")).distinct()
+        sources = df.select(F.col(source_col).alias("_source")).distinct()
+        others = (
+            stored.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
+            .join(sources, F.col(source_col).eqNullSafe(F.col("_source")), "left_anti")
+        )
+        df = materialize(others.unionByName(df))
+    replace_partitions(df, path, [partition_col])
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list[str]) -> None:
+    """Replace single partitions by ones without rows."""
+    fields = T.StructType([field for field in schema if field.name != column])
+    for value in values:
+        spark.createDataFrame([], fields).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local)."""
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Atomic rename on file systems that support it (HDFS, local); raises when it fails."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
     fs = s.getFileSystem(conf)
     fs.mkdirs(d.getParent())
-    return fs.rename(s, d)
+    if not fs.rename(s, d):
+        raise OSError(f"could not rename {src} to {dst}")
 
 
 def upsert(target_path: str, source: DataFrame, keys: list[str], schema_ddl: str) -> DataFrame:

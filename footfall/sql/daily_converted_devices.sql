@@ -12,9 +12,9 @@ w AS (
   WHERE d BETWEEN strftime(DATE '{start}', '%Y%m%d') AND strftime(DATE '{end}', '%Y%m%d')),
 e AS (SELECT DISTINCT id FROM exposure_log WHERE contains(guid, '{tag}') AND id IS NOT NULL),
 seen AS (SELECT DISTINCT d, advertiser_id FROM w
-         WHERE advertiser_id IS NOT NULL AND polygon_id IN (SELECT polygon_id FROM z)),
+         WHERE polygon_id IN (SELECT polygon_id FROM z)),
 firsts AS (SELECT advertiser_id, min(d) AS d FROM seen WHERE advertiser_id IN (SELECT id FROM e) GROUP BY advertiser_id)
-SELECT s.d, count(*) AS visitors,
+SELECT s.d, count(s.advertiser_id) AS visitors,
        count(*) FILTER (WHERE s.advertiser_id IN (SELECT id FROM e)) AS converted,
        (SELECT count(*) FROM firsts f WHERE f.d = s.d) AS new_converted
 FROM seen s GROUP BY s.d
