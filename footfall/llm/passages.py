@@ -148,15 +148,15 @@ def _chain(block: pa.Table, firsts: pa.Table) -> pa.Table:
     return pa.table({name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)})
 
 
-def _quote(block: pa.Table, chains: pa.Table) -> pa.Table:
-    """Chains with the words of the first place, a margin on both sides included."""
-    if not chains.num_rows:
-        return chains.append_column("quoted", pa.array([], pa.binary()))
+def _quote(block: pa.Table, places: pa.Table) -> pa.Table:
+    """The words at some places of the block, a margin on both sides included."""
+    if not places.num_rows:
+        return places.append_column("quoted", pa.array([], pa.binary()))
     words, counts = keys.word_keys(_texts(block))
     firsts = np.cumsum(counts) - counts
     quoted = [words[firsts[d] + max(0, a - MARGIN):firsts[d] + min(counts[d], b + MARGIN)].tobytes()
-              for d, a, b in zip(*(chains[c].to_pylist() for c in ("of_doc", "of_start", "of_stop")))]
-    return chains.append_column("quoted", pa.array(quoted, pa.binary()))
+              for d, a, b in zip(*(places[c].to_pylist() for c in ("of_doc", "of_start", "of_stop")))]
+    return places.append_column("quoted", pa.array(quoted, pa.binary()))
 
 
 def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> tuple[int, int]:
@@ -250,8 +250,11 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda block: _ask(buckets, block), "block long, bucket int, keys binary, docs binary, words binary")
     firsts = blocks.stored(asked.groupBy("bucket").applyInArrow(_first_places, FIRSTS))
     chains = texts.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_chain, CHAINS)
-    quoted = texts.groupBy("block").cogroup(chains.groupBy("of_block")).applyInArrow(
-        _quote, f"{CHAINS}, quoted binary")
+    # A passage that many documents repeat is quoted once and then joined to all its chains.
+    at = ["of_block", "of_doc", "of_start", "of_stop"]
+    places = texts.groupBy("block").cogroup(chains.select(*at).distinct().groupBy("of_block")).applyInArrow(
+        _quote, "of_block long, of_doc long, of_start long, of_stop long, quoted binary")
+    quoted = chains.join(places, at)
     kinds = dict(rows.dtypes)
     schema = ", ".join([*[f"kept_{i} {kinds[f'kept_{i}']}" for i in range(len(columns))],
                         "text string, removed_words long, removed_passages long"])
