@@ -91,8 +91,7 @@ def frequency_conversion_curve(inputs: ReportInputs, tag: str, project_id: int,
     # hot id is combined map-side instead
     zone_ids = (_zone_events(inputs, project_id, start, end)
                 .select(F.col("advertiser_id").alias("id")).where(F.col("id").isNotNull()).distinct())
-    converted = freq.select("id").join(zone_ids, "id", "left_semi")
-    flagged = _flag_member(freq, "id", converted, "converted")
+    flagged = _flag_member(freq, "id", zone_ids, "converted")
     return (
         flagged.groupBy(frequency_bucket(F.col("impressions")).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("devices"),
@@ -101,21 +100,34 @@ def frequency_conversion_curve(inputs: ReportInputs, tag: str, project_id: int,
     )
 
 
-def post_exposure_conversions(inputs: ReportInputs, tag: str, project_id: int, start, end) -> DataFrame:
-    """Converted devices whose qualifying visit came at or after the first impression."""
-    first = (
+# Shares that one device's sightings are dealt into when its first exposure can't be broadcast.
+VISIT_SHARES = 16
+
+
+def post_exposure_conversions(inputs: ReportInputs, tag: str, project_id: int, start, end,
+                              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Converted devices whose qualifying visit came at or after the first impression.
+
+    The earliest visit is found in two steps, within each task and then per
+    device, so the many sightings of a hot id never meet in one task.
+    """
+    first, small = broadcast_when_small(materialize(
         A.campaign_exposures(inputs.exposure_log, tag)
         .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("id").agg(F.min("timestamp").alias("first_exposure"))
-    )
+    ), limit=broadcast_rows)
     visits = (
         _zone_events(inputs, project_id, start, end)
         .where(F.col("created_on").isNotNull())
-        .select(F.col("advertiser_id").alias("id"), "created_on").distinct()
+        .select(F.col("advertiser_id").alias("id"), "created_on")
     )
-    after = visits.join(first, "id").where(F.col("created_on") >= F.col("first_exposure"))
-    return after.groupBy("id").agg(F.first("first_exposure").alias("first_exposure"),
-                                   F.min("created_on").alias("first_visit"))
+    keys = ["id"]
+    if not small:
+        keys = ["id", "share"]
+        visits = visits.withColumn("share", F.pmod(F.xxhash64("created_on"), F.lit(VISIT_SHARES)))
+        first = first.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(VISIT_SHARES - 1)).cast("array<bigint>")))
+    after = visits.join(first, keys).where(F.col("created_on") >= F.col("first_exposure"))
+    return after.groupBy("id", "first_exposure").agg(F.min("created_on").alias("first_visit"))
 
 
 def time_to_first_visit(post: DataFrame) -> DataFrame:
@@ -190,20 +202,21 @@ def project_reach_matrix(inputs: ReportInputs, tag: str, start, end) -> DataFram
     catalog = Z.zone_catalog(inputs.place, inputs.project)
     zones = catalog.groupBy("project_id").agg(F.count(F.lit(1)).alias("zones"))
     project_polys = catalog.select("project_id", "polygon_id").distinct()
-    pairs = (
+    seen = (
         Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
         .select("polygon_id", "advertiser_id", "os").distinct()
-        .join(project_polys, "polygon_id")
-        .select("project_id", "advertiser_id", "os").distinct()
     )
-    visitors = pairs.groupBy("project_id").agg(F.count(F.lit(1)).alias("visitors"))
-    exposed, small = _sized_exposed(inputs, tag)
-    converted = (
-        A.members_rows(pairs, "advertiser_id", exposed, "project_id", small_audience=small)
-        .groupBy("project_id").agg(F.count(F.lit(1)).alias("converted"))
+    # exposed devices are marked before the fan-out, so both counts come from one pass
+    pairs = (
+        _flag_member(seen, "advertiser_id", _non_null_exposed(inputs, tag), "exposed")
+        .join(project_polys, "polygon_id")
+        .select("project_id", "advertiser_id", "os", "exposed").distinct()
     )
+    reach = pairs.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_distinct(F.when(F.col("exposed"), F.col("advertiser_id"))).alias("converted"))
     projects = inputs.project.select(F.col("id").alias("project_id")).distinct()
-    out = projects.join(zones, "project_id", "left").join(visitors, "project_id", "left").join(converted, "project_id", "left")
+    out = projects.join(zones, "project_id", "left").join(reach, "project_id", "left")
     return out.select(
         "project_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("zones", "visitors", "converted")])
@@ -291,16 +304,17 @@ def place_co_visitation(inputs: ReportInputs, project_id: int, start, end) -> Da
         .where(F.col("advertiser_id").isNotNull() & (F.col("advertiser_id") != F.lit(PLACEHOLDER_ID)))
         .select("polygon_id", "advertiser_id").distinct()
     )
-    zone_devices = seen.join(polys, "polygon_id", "left_semi").select("advertiser_id").distinct()
-    others = seen.join(polys, "polygon_id", "left_anti")
-    totals = others.groupBy("polygon_id").agg(F.count(F.lit(1)).alias("visitors"))
-    shared = (
-        others.join(zone_devices, "advertiser_id", "left_semi")
-        .groupBy("polygon_id").agg(F.count(F.lit(1)).alias("shared_visitors"))
+    # a device's distinct polygons are few once the placeholder id is left out
+    of_device = Window.partitionBy("advertiser_id")
+    return (
+        _flag_member(seen, "polygon_id", polys.select(F.col("polygon_id").alias("id")), "in_zone")
+        .withColumn("shared", F.max("in_zone").over(of_device))
+        .where(~F.col("in_zone"))
+        .groupBy("polygon_id")
+        .agg(F.count_if("shared").alias("shared_visitors"), F.count(F.lit(1)).alias("visitors"))
+        .where("shared_visitors > 0")
+        .withColumn("share", (F.col("shared_visitors") / F.col("visitors")).cast("double"))
     )
-    return shared.join(totals, "polygon_id").select(
-        "polygon_id", "shared_visitors", "visitors",
-        (F.col("shared_visitors") / F.col("visitors")).cast("double").alias("share"))
 
 
 def approx_audience_overlap(inputs: ReportInputs, tag: str, start, end, lg_k: int = 14) -> DataFrame:

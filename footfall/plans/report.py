@@ -54,21 +54,15 @@ class ReportAudiences:
 def build_audiences(
     inputs: ReportInputs,
     tag: str,
-    project_id: int | None,
-    start: dt.date | str | None,
-    end: dt.date | str | None,
+    project_id: int,
+    start: dt.date | str,
+    end: dt.date | str,
     households: bool = False,
     panel_year: int = 2020,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    matched: bool = True,
-    converted: bool = True,
 ) -> ReportAudiences:
-    """Build E, M, C and optionally H(M), H(C); sets used more than once are checkpointed.
-
-    ``matched=False`` or ``converted=False`` leaves that branch (and its
-    household set) out, for the partial reports.
-    """
-    criteria = Z.fetch_criteria(inputs.project, project_id) if converted else None
+    """Build E, M, C and optionally H(M), H(C) for export; sets used more than once are checkpointed."""
+    criteria = Z.fetch_criteria(inputs.project, project_id)
 
     # E feeds every metric, so it is written once and counted.
     exposed = materialize(A.exposed_devices(inputs.exposure_log, tag))
@@ -78,39 +72,85 @@ def build_audiences(
     out = ReportAudiences(exposed=exposed)
     edges = inputs.household_edge
 
-    if matched:
-        panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
-        out.matched = keep(A.members_seen(panel, "advertiser_id", exposed_b, small))
-        if households:
-            out.matched_household = A.household_expand(
-                broadcast_if_small(out.matched, limit=broadcast_rows), edges)
-
-    if converted:
-        zones = Z.conversion_zones(inputs.place, criteria)
-        polygons_b = broadcast_if_small(Z.zone_polygons(zones), limit=broadcast_rows)
-        window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
-        in_zone = window.join(polygons_b, "polygon_id", "left_semi")
-        out.converted = keep(A.members_seen(in_zone, "advertiser_id", exposed_b, small))
-        if households:
-            out.converted_household = A.household_expand(
-                broadcast_if_small(out.converted, limit=broadcast_rows), edges)
+    panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
+    out.matched = keep(A.members_seen(panel, "advertiser_id", exposed_b, small))
+    if households:
+        out.matched_household = A.household_expand(
+            broadcast_if_small(out.matched, limit=broadcast_rows), edges)
+
+    zones = Z.conversion_zones(inputs.place, criteria)
+    polygons_b = broadcast_if_small(Z.zone_polygons(zones), limit=broadcast_rows)
+    window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
+    in_zone = window.join(polygons_b, "polygon_id", "left_semi")
+    out.converted = keep(A.members_seen(in_zone, "advertiser_id", exposed_b, small))
+    if households:
+        out.converted_household = A.household_expand(
+            broadcast_if_small(out.converted, limit=broadcast_rows), edges)
     return out
 
 
-def report_from_audiences(aud: ReportAudiences, include_exposed: bool = True) -> DataFrame:
+# What a device id was seen in; one bit each.
+EXPOSED, IN_PANEL, IN_ZONE = 1, 2, 4
+MATCHED, CONVERTED = EXPOSED | IN_PANEL, EXPOSED | IN_ZONE
+
+
+def _marked(rows: DataFrame, id_col: str, mark: int) -> DataFrame:
+    return rows.select(F.col(id_col).alias("id"), F.lit(mark).alias("marks"))
+
+
+def _per_id(rows: DataFrame) -> DataFrame:
+    """One row per id with all its marks; combined map-side, so a hot id is a few rows per task."""
+    return rows.groupBy("id").agg(F.bit_or("marks").alias("marks"))
+
+
+def _has(mark: int):
+    return F.col("marks").bitwiseAND(F.lit(mark)) == F.lit(mark)
+
+
+def _device_counts(devices: DataFrame, metrics: dict[str, int]) -> DataFrame:
     """One row per metric: (position int, metric string, devices bigint)."""
-    parts = [
-        A.member_count(df).select(
-            F.lit(pos).cast("int").alias("position"),
-            F.lit(name).alias("metric"),
-            F.col("devices").cast("bigint").alias("devices"),
-        )
-        for pos, name, df in aud.named(include_exposed)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    counts = devices.agg(*[F.count_if(_has(mark)).alias(name) for name, mark in metrics.items()])
+    rows = [F.struct(F.lit(METRICS.index(name) + 1).alias("position"), F.lit(name).alias("metric"),
+                     F.col(name).alias("devices")) for name in metrics]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _report(inputs: ReportInputs, tag: str, households: bool, panel_year: int | None, visits: tuple | None,
+            count_exposed: bool = False, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark every id by the tables it is seen in, group once by id and count by marks.
+
+    One lazy plan: each large table is read once, nothing is written, and no
+    table is broadcast but the zone polygons, if they are few when counted.
+    Households add one join and one more grouping.
+    """
+    rows = _marked(A.campaign_exposures(inputs.exposure_log, tag), "id", EXPOSED)
+    metrics = {"exposed": EXPOSED} if count_exposed else {}
+    if panel_year is not None:
+        metrics["matched"] = MATCHED
+        panel = inputs.daily_device.where(F.col("year") == F.lit(panel_year).cast("smallint"))
+        rows = rows.union(_marked(panel.where(F.col("advertiser_id").isNotNull()), "advertiser_id", IN_PANEL))
+    if visits is not None:
+        metrics["converted"] = CONVERTED
+        project_id, start, end = visits
+        polygons = Z.zone_polygons(Z.conversion_zones(inputs.place, Z.fetch_criteria(inputs.project, project_id)))
+        window = Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
+        polygons = broadcast_if_small(polygons, limit=broadcast_rows)
+        seen = window.where(F.col("advertiser_id").isNotNull()).join(polygons, "polygon_id", "left_semi")
+        rows = rows.union(_marked(seen, "advertiser_id", IN_ZONE))
+    devices = _per_id(rows).where(_has(EXPOSED))
+    report = _device_counts(devices, metrics)
+    if not households:
+        return report
+    seeds = devices.where(_has(MATCHED) | _has(CONVERTED))
+    # null-safe, so that both uses of the grouped ids keep one plan and share its shuffle
+    edges = inputs.household_edge.where(F.col("maid").isNotNull())
+    mates = edges.join(seeds, edges["maid"].eqNullSafe(seeds["id"])).select(F.col("other_maid").alias("id"), "marks")
+    # a mate inherits whole combinations: matched by one seed and converted by another are both kept
+    reached = seeds.select("id", "marks").union(mates).select(
+        "id", (F.when(_has(MATCHED), 1).otherwise(0) + F.when(_has(CONVERTED), 2).otherwise(0)).alias("marks"))
+    wanted = {"matched_household": 1, "converted_household": 2}
+    counted = {name: mark for name, mark in wanted.items() if name.removesuffix("_household") in metrics}
+    return report.union(_device_counts(_per_id(reached), counted)).orderBy("position")
 
 
 def campaign_report(
@@ -127,18 +167,15 @@ def campaign_report(
 
     Raises ``LookupError`` for an unknown project.  Zero counts keep their row.
     """
-    aud = build_audiences(inputs, tag, project_id, start, end, households, panel_year, broadcast_rows)
-    return report_from_audiences(aud)
+    return _report(inputs, tag, households, panel_year, (project_id, start, end), True, broadcast_rows)
 
 
 def match_report(inputs: ReportInputs, tag: str, households: bool = False, panel_year: int = 2020) -> DataFrame:
     """The panel part of the report: matched (2) and, with households, matched_household (3)."""
-    aud = build_audiences(inputs, tag, None, None, None, households, panel_year, converted=False)
-    return report_from_audiences(aud, include_exposed=False)
+    return _report(inputs, tag, households, panel_year, None)
 
 
 def conversion_report(inputs: ReportInputs, tag: str, project_id: int, start, end,
                       households: bool = False) -> DataFrame:
     """The visit part of the report: converted (4) and, with households, converted_household (5)."""
-    aud = build_audiences(inputs, tag, project_id, start, end, households, matched=False)
-    return report_from_audiences(aud, include_exposed=False)
+    return _report(inputs, tag, households, None, (project_id, start, end))

@@ -48,11 +48,14 @@ def work_root(spark: SparkSession) -> str:
     Uses the checkpoint folder the cluster names in ``spark.checkpoint.dir``.
     When it is unset (local runs) the session's warehouse folder is used, and
     it is also registered as the checkpoint folder so ``checkpoint()`` works.
+    On a cluster an unset folder is an error, as machines share no local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_footfall_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

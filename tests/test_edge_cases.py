@@ -115,6 +115,14 @@ def test_large_audience_path_gives_the_same_report(inputs, project_id):
     assert sorted(small) == sorted(large)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_exported_audiences_have_the_reported_sizes(inputs, broadcast_rows):
+    for project_id in EXPECTED:
+        report = {r.metric: r.devices for r in R.campaign_report(inputs, "c1", project_id, *WINDOW, households=True).collect()}
+        sets = R.build_audiences(inputs, "c1", project_id, *WINDOW, households=True, broadcast_rows=broadcast_rows)
+        assert report == {name: df.count() for _, name, df in sets.named()}
+
+
 def test_large_audience_path_gives_the_same_batch(spark, inputs):
     requests = frame(spark, S.REPORT_REQUEST, [
         {"request_id": pid, "guid_tag": "c1", "project_id": pid, "date_from": WINDOW[0],

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -79,3 +80,33 @@ def test_large_audience_is_met_after_a_map_side_distinct(spark, data_dir):
     assert combined.search(large)
     small = plan(A.members_seen(inputs.daily_device, "advertiser_id", audience, small_audience=True))
     assert "LeftSemi" in small
+
+
+def files_below(folder):
+    return sorted(os.path.join(d, name) for d, _, names in os.walk(folder) for name in names)
+
+
+def scans(df):
+    """How often each table is read by the plan that really ran."""
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet", final))
+
+
+@pytest.mark.parametrize("households", [False, True])
+def test_report_reads_large_tables_once_and_writes_nothing(spark, data_dir, scratch, households):
+    before = files_below(scratch)
+    read = scans(jobs.campaign_report(spark, data_dir, households=households))
+    assert [read[t] for t in ("exposure_log", "daily_device", "polygon_event")] == [1, 1, 1]
+    assert [f for f in files_below(scratch) if f not in before] == []
+
+
+@pytest.mark.parametrize("name, tables", [
+    ("project_reach_matrix", ["polygon_event", "exposure_log"]),
+    ("place_co_visitation", ["polygon_event"]),
+    ("frequency_conversion_curve", ["polygon_event", "exposure_log"]),
+])
+def test_breakdowns_read_large_tables_once(spark, data_dir, name, tables):
+    read = scans(getattr(jobs, name)(spark, data_dir))
+    assert [read[t] for t in tables] == [1] * len(tables)

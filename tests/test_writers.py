@@ -10,6 +10,7 @@ from footfall import jobs
 from footfall.plans import maintenance as M
 from footfall.plans.batch import batch_reports
 from footfall.sources.readers import Sources
+from footfall.sources.sinks import replace_partitions
 from tests.rows import bag
 
 
@@ -129,3 +130,12 @@ def test_jdbc_append_twice_doubles_rows(spark):
     assert read_jdbc_table(spark, url, "RESULTS", props).count() == 4
     q = read_jdbc_query(spark, url, 'SELECT "request_id", "devices" FROM RESULTS WHERE "devices" > 4', props)
     assert [tuple(r) for r in q.collect()] == [(1, 5), (1, 5)]
+
+
+def test_a_small_partition_is_one_file(spark, scratch):
+    path = f"{scratch}/one-file-a-day"
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "cast(id % 20 as string) as d")
+    replace_partitions(rows, path, ["d"])
+    assert sorted(map(tuple, spark.read.schema("id long, d string").parquet(path).collect())) == \
+        sorted(map(tuple, rows.collect()))
+    assert len(spark.read.parquet(path).inputFiles()) == 20
