@@ -11,25 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.operators.sizing import materialize
-from footfall.session import work_root
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace the catalog table ``name`` with ``df`` and read it back.
 
-    The table lives at ``path`` (default: ``tables/<name>`` under the work
-    root), so files left by an earlier session are replaced, not refused.
+    The table lives at ``path`` (default: ``tables/<name>`` in the warehouse),
+    so files left by an earlier session are replaced, not refused.
     """
-    spark = df.sparkSession
-    location = path or f"{work_root(spark)}/tables/{name}"
+    warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    location = path or f"{warehouse}/tables/{name}"
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+def gathered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of one table partition in one task, so a small partition is one file; large ones stay split."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols]).sortWithinPartitions(*partition_cols)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they are."""
     (
-        df.sortWithinPartitions(*partition_cols)
+        gathered(df, partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -114,8 +118,8 @@ def append_missing(target_path: str, source: DataFrame, keys: list[str], partiti
         if target_scope is not None:
             existing = existing.where(target_scope)
         new = source.join(existing.select(*keys), keys, "left_anti")
-    new = materialize(new)
-    new.sortWithinPartitions(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(target_path)
+    # an append leaves the files it is compared with, so the rows are written as they come
+    gathered(new, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(target_path)
 
 
 def with_run_time(df: DataFrame, col: str = "computed_at") -> DataFrame:
