@@ -491,17 +491,17 @@ def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str =
     import datetime as _dt
 
     from footfall.functions.keys import as_date
-    from footfall.plans.maintenance import convert_day, convert_days, read_converted_days
+    from footfall.plans.maintenance import conversion_sightings, convert_day, convert_days, read_converted_days
     target = path or _job_dir(spark, data_dir, "incremental_daily_conversions", tag, project_id, start, end)
-    inputs = inputs_of(spark, data_dir)
+    sightings = conversion_sightings(inputs_of(spark, data_dir), tag, project_id)
     first, last = as_date(start), as_date(end)
     step = _dt.timedelta(days=1)
     if last - first >= 2 * step:
-        convert_days(inputs, tag, project_id, first, last - 2 * step, target)
+        convert_days(sightings, first, last - 2 * step, target)
         for day in (last - step, last, last):
-            convert_day(inputs, tag, project_id, day, target)
+            convert_day(sightings, day, target)
     else:
-        convert_days(inputs, tag, project_id, first, last, target)
+        convert_days(sightings, first, last, target)
     return read_converted_days(spark, target)
 
 
@@ -544,6 +544,19 @@ def campaign_report_raw_logs(spark: SparkSession, data_dir: str, tag: str = DEFA
     return R.campaign_report(inputs, tag, project_id, start, end, households, panel_year)
 
 
+def campaign_report_from_files_and_database(
+        spark: SparkSession, data_dir: str, log_files: str, database_url: str, project_table: str = "project",
+        properties: dict | None = None, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
+        end=DEFAULT_END, households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """The campaign report with exposures from CSV log files and the project from a database."""
+    from footfall.sources.jdbc import read_jdbc_projects
+    from footfall.sources.readers import read_exposure_log_csv
+    inputs = ReportInputs.from_sources(
+        open_sources(spark, data_dir), exposure_log=read_exposure_log_csv(spark, log_files),
+        project=read_jdbc_projects(spark, database_url, project_table, properties))
+    return R.campaign_report(inputs, tag, project_id, start, end, households, panel_year)
+
+
 def audience_sql_views(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                        panel_year: int = DEFAULT_PANEL_YEAR, exposed_view: str = "exposed_devices",
                        panel_view: str = "panel_devices") -> DataFrame:
@@ -560,8 +573,7 @@ def conversion_propensity_scores(spark: SparkSession, data_dir: str, tag: str =
                                  panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
     """Exposed panel devices scored by their likelihood to visit the zones."""
     from footfall.plans.modeling import conversion_propensity
-    scores, _ = conversion_propensity(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
-    return scores
+    return conversion_propensity(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
 
 
 def lookalike_audience(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,

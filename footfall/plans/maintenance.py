@@ -119,8 +119,11 @@ def ingest_pixel_lines(lines: DataFrame, table_path: str, quarantine_path: str)
         "file_name", F.col("line_no").cast("int"), "timestamp", "id", "type", "guid", F.col("day").cast("date"))
 
 
-def _zone_sightings(inputs: ReportInputs, tag: str, project_id: int) -> DataFrame:
-    """Distinct (id, d) of exposed non-null devices seen in a conversion polygon."""
+def conversion_sightings(inputs: ReportInputs, tag: str, project_id: int) -> DataFrame:
+    """Distinct (id, d) of exposed non-null devices seen in a conversion polygon.
+
+    The exposed devices are written once here, for all days taken from the result.
+    """
     zones = Z.conversion_zones(inputs.place, Z.fetch_criteria(inputs.project, project_id))
     exposed, small = broadcast_when_small(
         materialize(A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())))
@@ -137,16 +140,16 @@ def _earlier_converted(spark: SparkSession, path: str, before: str) -> DataFrame
     return spark.read.schema(CONVERTED_DDL).parquet(path).where(F.col("first_d") < before).select("id")
 
 
-def convert_day(inputs: ReportInputs, tag: str, project_id: int, day, path: str) -> None:
+def convert_day(sightings: DataFrame, day, path: str) -> None:
     """Add the devices first converted on load day ``day`` to the running table.
 
-    The table is partitioned by first_d; the day's partition is rewritten
+    ``sightings`` are the campaign's ``conversion_sightings``.  The table is partitioned by first_d; the day's partition is rewritten
     from the devices seen that day and absent from earlier partitions, so
     processing a day again changes nothing.
     """
     key = day_key(as_date(day))
-    new = _zone_sightings(inputs, tag, project_id).where(F.col("d") == key).select("id").distinct()
-    earlier = _earlier_converted(inputs.exposure_log.sparkSession, path, key)
+    new = sightings.where(F.col("d") == key).select("id").distinct()
+    earlier = _earlier_converted(sightings.sparkSession, path, key)
     if earlier is not None:
         new = new.join(earlier, "id", "left_anti")
     new = materialize(new.withColumn("first_d", F.lit(key)))
@@ -156,18 +159,15 @@ def convert_day(inputs: ReportInputs, tag: str, project_id: int, day, path: str)
         replace_partitions(new, path, ["first_d"])
 
 
-def convert_days(inputs: ReportInputs, tag: str, project_id: int, start, end, path: str) -> None:
+def convert_days(sightings: DataFrame, start, end, path: str) -> None:
     """Process load days start..end in one pass, equal to convert_day for each in order.
 
     Each device lands in the partition of its first in-window day unless an
     earlier partition already holds it.
     """
     lo, hi = day_key(as_date(start)), day_key(as_date(end))
-    firsts = (
-        _zone_sightings(inputs, tag, project_id).where(F.col("d").between(lo, hi))
-        .groupBy("id").agg(F.min("d").alias("first_d"))
-    )
-    earlier = _earlier_converted(inputs.exposure_log.sparkSession, path, lo)
+    firsts = sightings.where(F.col("d").between(lo, hi)).groupBy("id").agg(F.min("d").alias("first_d"))
+    earlier = _earlier_converted(sightings.sparkSession, path, lo)
     if earlier is not None:
         firsts = firsts.join(earlier, "id", "left_anti")
     replace_partitions(materialize(firsts), path, ["first_d"])
@@ -191,47 +191,45 @@ def ordered_requests(requests: DataFrame, chunk_size: int) -> DataFrame:
     The request table is a small dimension, so one ordered window over it is cheap.
     """
     order = Window.orderBy("requested_at", "request_id")
-    return requests.withColumn("_chunk", F.floor((F.row_number().over(order) - 1) / chunk_size).cast("int"))
+    return requests.withColumn("chunk", F.floor((F.row_number().over(order) - 1) / chunk_size).cast("int"))
 
 
 def run_reports_restartable(inputs: ReportInputs, requests: DataFrame, root: str, chunk_size: int = 10,
                             panel_year: int = 2020, stop_after: int | None = None) -> None:
     """Work through requests in order, committing each chunk with its completion records.
 
-    A chunk's metric rows and one completion row per request are written to
-    a staging folder and renamed into ``root/committed`` in one step, so a
-    stop leaves either all of a chunk or none of it.  Restarting skips
+    All open requests are answered in one pass over the large tables.  A
+    chunk's metric rows and one completion row per request stand in a staging
+    folder of their own, which is renamed into ``root/committed`` in one step,
+    so a stop leaves either all of a chunk or none of it.  Restarting skips
     requests with a completion record.  ``stop_after`` ends the run after
     that many chunks, as an interrupted run would.
     """
     spark = requests.sparkSession
-    numbered = materialize(ordered_requests(requests, chunk_size))
-    chunks = numbered.agg(F.max("_chunk")).first()[0]
-    done_chunks = 0
-    for chunk in range(0, (chunks if chunks is not None else -1) + 1):
-        todo = numbered.where(F.col("_chunk") == chunk).drop("_chunk")
-        committed = committed_records(spark, root)
-        if committed is not None:
-            todo = todo.join(committed.select("request_id"), "request_id", "left_anti")
-        todo = materialize(todo)
-        if todo.limit(1).count() == 0:
-            continue
-        result = batch_reports(inputs, todo, panel_year)
-        metric_rows = result.results.select(
-            F.lit("metric").alias("kind"), "request_id", "position", "metric", "devices",
-            F.lit(None).cast("string").alias("reason"))
-        done_rows = (
-            todo.select("request_id").join(result.rejected, "request_id", "left")
-            .select(F.lit("done").alias("kind"), "request_id", F.lit(None).cast("int").alias("position"),
-                    F.lit(None).cast("string").alias("metric"), F.lit(None).cast("bigint").alias("devices"),
-                    "reason")
-        )
-        staging = f"{root}/_staging/{uuid.uuid4().hex}"
-        metric_rows.unionByName(done_rows).write.parquet(staging)
-        rename_path(spark, staging, f"{root}/committed/chunk-{chunk:08d}-{uuid.uuid4().hex[:8]}")
-        done_chunks += 1
-        if stop_after is not None and done_chunks >= stop_after:
-            return
+    todo = ordered_requests(requests, chunk_size)
+    committed = committed_records(spark, root)
+    if committed is not None:
+        todo = todo.join(committed.select("request_id"), "request_id", "left_anti")
+    todo = materialize(todo)
+    # one small number per chunk left
+    chunks = sorted(row[0] for row in todo.select("chunk").distinct().collect())
+    if not chunks:
+        return
+    result = batch_reports(inputs, todo.drop("chunk"), panel_year)
+    metric_rows = result.results.select(
+        F.lit("metric").alias("kind"), "request_id", "position", "metric", "devices",
+        F.lit(None).cast("string").alias("reason"))
+    done_rows = (
+        todo.select("request_id").join(result.rejected, "request_id", "left")
+        .select(F.lit("done").alias("kind"), "request_id", F.lit(None).cast("int").alias("position"),
+                F.lit(None).cast("string").alias("metric"), F.lit(None).cast("bigint").alias("devices"),
+                "reason")
+    )
+    staging = f"{root}/_staging/{uuid.uuid4().hex}"
+    rows = metric_rows.unionByName(done_rows).join(todo.select("request_id", "chunk"), "request_id")
+    replace_partitions(rows, staging, ["chunk"])
+    for chunk in chunks[:stop_after]:
+        rename_path(spark, f"{staging}/chunk={chunk}", f"{root}/committed/chunk-{chunk:08d}-{uuid.uuid4().hex[:8]}")
 
 
 COMMITTED_DDL = "kind string, request_id bigint, position int, metric string, devices bigint, reason string"

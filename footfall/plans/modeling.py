@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
 from footfall.operators.panel import panel_device_profile
+from footfall.operators.sizing import materialize
 from footfall.plans.inputs import ReportInputs
 
 FEATURES = ["active_days", "apps", "events", "n_countries", "android"]
@@ -68,27 +69,34 @@ def zone_visitor_ids(inputs: ReportInputs, project_id: int, start, end) -> DataF
     )
 
 
+def labelled_devices(inputs: ReportInputs, project_id: int, start, end, panel_year: int = 2020) -> DataFrame:
+    """Features of all panel devices and whether they visited the zones, written once for every pass over them."""
+    features = device_features(inputs.daily_device, panel_year)
+    return materialize(_with_label(features, zone_visitor_ids(inputs, project_id, start, end)))
+
+
+def held_out_auc(labelled: DataFrame, seed: int = 7) -> float:
+    """Area under ROC on a fifth of the devices, of a model fitted to the others (0.5 is chance)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
+    scored = _pipeline().fit(train).transform(test)
+    return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
+
+
 def conversion_propensity(inputs: ReportInputs, tag: str, project_id: int, start, end,
-                          panel_year: int = 2020, seed: int = 7) -> tuple[DataFrame, float]:
+                          panel_year: int = 2020) -> DataFrame:
     """Score exposed panel devices by their likelihood of visiting the zones.
 
     The model learns, over all panel devices, which activity profiles visit
-    the project's conversion places in the window; it is evaluated on a
-    held-out fifth of the devices (area under ROC) and then scores every
-    exposed device found in the panel.  Returns (scores, held-out AUC);
-    scores has id, score, visited.
+    the project's conversion places in the window, and then scores every
+    exposed device found in the panel: (id, score, visited).
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    features = device_features(inputs.daily_device, panel_year)
-    labelled = _with_label(features, zone_visitor_ids(inputs, project_id, start, end))
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = _pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(
-        model.transform(test))
+    labelled = labelled_devices(inputs, project_id, start, end, panel_year)
+    model = _pipeline().fit(labelled)
     exposed = A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())
     scored = _score(model, labelled.join(exposed, "id", "left_semi"))
-    return scored.select("id", F.col("score").cast("double"), (F.col("label") > 0).alias("visited")), auc
+    return scored.select("id", F.col("score").cast("double"), (F.col("label") > 0).alias("visited"))
 
 
 def lookalike_audience(inputs: ReportInputs, tag: str, project_id: int, start, end,
@@ -99,11 +107,11 @@ def lookalike_audience(inputs: ReportInputs, tag: str, project_id: int, start, e
     unexposed panel devices scoring at least the ``quantile`` score of the
     converted devices form the audience (id, score).
     """
-    features = device_features(inputs.daily_device, panel_year)
-    exposed = A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())
+    features = materialize(device_features(inputs.daily_device, panel_year))
+    exposed = materialize(A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull()))
     visitors = zone_visitor_ids(inputs, project_id, start, end)
     converted = exposed.join(visitors, "id", "left_semi")
-    exposed_panel = _with_label(features.join(exposed, "id", "left_semi"), converted)
+    exposed_panel = materialize(_with_label(features.join(exposed, "id", "left_semi"), converted))
     model = _pipeline().fit(exposed_panel)
     converted_scores = _score(model, exposed_panel.where(F.col("label") > 0))
     cut = converted_scores.approxQuantile("score", [quantile], 0.001)

@@ -1,20 +1,37 @@
-"""Propensity and lookalike models: valid scores and a held-out evaluation."""
+"""Propensity and lookalike models: valid scores, and a planted signal that must be found."""
 
 import os
 
 from footfall import jobs
-from footfall.plans.modeling import conversion_propensity
+from footfall.plans.inputs import ReportInputs
+from footfall.plans.modeling import conversion_propensity, held_out_auc, labelled_devices
+from footfall.sources import schemas as S
 from tests.conftest import data_root
+from tests.fixtures import TS, WINDOW, frame
 
 
 def test_propensity_on_exposed_panel_devices(spark):
     mid = os.path.join(data_root(), "sf0.01")
-    scores, auc = conversion_propensity(jobs.inputs_of(spark, mid), jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT,
-                                        jobs.DEFAULT_START, jobs.DEFAULT_END)
-    rows = scores.collect()
+    rows = jobs.conversion_propensity_scores(spark, mid).collect()
     assert {r.id for r in rows} == {r.id for r in jobs.matched_devices(spark, mid).collect()}
     assert all(0.0 <= r.score <= 1.0 for r in rows)
-    assert 0.0 <= auc <= 1.0
+
+
+def test_busy_devices_that_visit_more_often_score_higher(spark):
+    # Made-up devices: every third is busy; nine in ten of the busy ones visit, one in ten of the others.
+    busy = {f"device{i}": i % 3 == 0 for i in range(600)}
+    visits = [name for i, (name, b) in enumerate(busy.items()) if b != (i // 3 % 10 == 0)]
+    inputs = ReportInputs(
+        frame(spark, S.EXPOSURE_LOG, [{"timestamp": TS, "id": name, "guid": "c1"} for name in busy]),
+        frame(spark, S.DAILY_DEVICE, [{"advertiser_id": name, "event_count": 500 if b else 2, "year": 2020, "month": 1, "day": 1}
+                                      for name, b in busy.items()]),
+        frame(spark, S.PLACE, [{"id": 1, "polygon_id": 10, "chain_id": 7, "source": "vendor"}]),
+        frame(spark, S.POLYGON_EVENT, [{"advertiser_id": name, "polygon_id": 10, "d": "20200105", "event_id": n, "created_on": TS}
+                                       for n, name in enumerate(visits)]),
+        frame(spark, S.HOUSEHOLD_EDGE, []), frame(spark, S.PROJECT, [{"id": 1, "chain_id": 7}]))
+    assert held_out_auc(labelled_devices(inputs, 1, *WINDOW)) > 0.8
+    scores = {r.id: r.score for r in conversion_propensity(inputs, "c1", 1, *WINDOW).collect()}
+    assert min(scores[name] for name, b in busy.items() if b) > 0.5 > max(scores[name] for name, b in busy.items() if not b)
 
 
 def test_lookalikes_are_unexposed_panel_devices(spark):

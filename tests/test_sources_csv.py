@@ -3,23 +3,30 @@
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from footfall import jobs
-from footfall.plans import report as R
-from footfall.plans.inputs import ReportInputs
+from footfall.operators.zones import project_criteria
+from footfall.sources.jdbc import append_jdbc
 from footfall.sources.readers import read_exposure_log_csv
 
 
-def test_report_from_csv_equals_parquet(spark, data_dir, scratch):
+def test_report_from_csv_and_database_equals_parquet(spark, data_dir, scratch):
     folder = os.path.join(scratch, f"pixel-csv-{uuid.uuid4().hex[:8]}")
     src = jobs.open_sources(spark, data_dir)
     (src.exposure_log().write.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
-    csv_log = read_exposure_log_csv(spark, f"{folder}/*.csv")
-    inputs = jobs.inputs_of(spark, data_dir)
-    from_csv = ReportInputs(csv_log, inputs.daily_device, inputs.place, inputs.polygon_event,
-                            inputs.household_edge, inputs.project)
-    args = (jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT, jobs.DEFAULT_START, jobs.DEFAULT_END, True)
-    assert sorted(R.campaign_report(from_csv, *args).collect()) == sorted(R.campaign_report(inputs, *args).collect())
+    url = f"jdbc:derby:memory:p_{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    append_jdbc(src.project().select("id", "chain_id", F.array_join("place_ids", ",").alias("place_ids"),
+                                     F.array_join("country_id", ",").alias("country_id")), url, "PROJECT", driver)
+    # one project per kind of criteria: places, chain, countries, none
+    kinds = project_criteria(src.project()).groupBy(
+        F.size("place_ids") > 0, F.size("chain_ids") > 0, F.size("country_ids") > 0).agg(F.min("project_id").alias("id"))
+    for row in kinds.collect():
+        found = jobs.campaign_report_from_files_and_database(
+            spark, data_dir, f"{folder}/*.csv", url, "PROJECT", driver, project_id=row.id)
+        assert sorted(found.collect()) == sorted(jobs.campaign_report(spark, data_dir, project_id=row.id, households=True).collect())
 
 
 def test_csv_binds_by_position(spark, scratch):

@@ -11,6 +11,7 @@ from footfall.plans import maintenance as M
 from footfall.plans.batch import batch_reports
 from footfall.sources.readers import Sources
 from footfall.sources.sinks import replace_partitions
+from tests.fixtures import WINDOW, edge_case_inputs
 from tests.rows import bag
 
 
@@ -42,20 +43,21 @@ def test_merge_is_idempotent_and_dayless_order_free(spark, data_dir, scratch):
     assert len(a) == len({r[3] for r in a})
 
 
-def test_convert_day_reruns_are_no_ops(spark, data_dir, scratch):
-    inputs = jobs.inputs_of(spark, data_dir)
+def test_days_converted_one_by_one_equal_one_pass(spark, scratch):
+    sightings = M.conversion_sightings(edge_case_inputs(spark), "c1", 1)
     one_by_one, at_once = fresh(scratch, "conv_days"), fresh(scratch, "conv_once")
-    start, end = dt.date(2020, 1, 1), dt.date(2020, 3, 31)
-    day = start
-    while day <= end:
-        M.convert_day(inputs, jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT, day, one_by_one)
-        day += dt.timedelta(days=7)
-    M.convert_day(inputs, jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT, start, one_by_one)
-    M.convert_days(inputs, jobs.DEFAULT_TAG, jobs.DEFAULT_PROJECT, start, end, at_once)
-    stepped = {r.id: r.first_d for r in M.read_converted_days(spark, one_by_one).collect()}
-    full = {r.id: r.first_d for r in M.read_converted_days(spark, at_once).collect()}
-    assert set(stepped) <= set(full)
-    assert all(full[i] <= stepped[i] for i in stepped)
+    # the days with sightings, one without, and the first one again
+    for day in (1, 2, 10, 15, 31, 1):
+        M.convert_day(sightings, dt.date(2020, 1, day), one_by_one)
+    M.convert_days(sightings, *WINDOW, at_once)
+    for path in (one_by_one, at_once):
+        assert sorted(map(tuple, M.read_converted_days(spark, path).collect())) == [("a", "20200101"), ("c", "20200131")]
+
+
+def test_campaigns_run_in_turn_keep_to_their_own_devices(spark, data_dir):
+    for tag in (jobs.DEFAULT_TAG, "cmp", jobs.DEFAULT_TAG):
+        held = {r.id for r in jobs.incremental_daily_conversions(spark, data_dir, tag=tag).collect()}
+        assert held == {r.id for r in jobs.converted_devices(spark, data_dir, tag=tag).collect()} - {None}
 
 
 def test_upsert_twice_equals_once(spark, data_dir, scratch):
