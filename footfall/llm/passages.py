@@ -4,9 +4,10 @@ Each text is thinned out to seeds, runs of a few words chosen by their hash,
 so that equal passages choose equal seeds.  All places of a seed are matched
 with its first place in the corpus only, never with each other.  A document's
 matches with another are chained: a Fenwick tree finds for each match the best
-chain to continue, in which both texts move forward and gaps cost.  The two
-ends of a chain are aligned word by word, which tells how alike the passages
-are and where they end.
+chain to continue, in which both texts move forward and gaps cost.  A chain is
+aligned word by word from its first match, and anew from the next match
+wherever the texts part.  Each aligned piece is judged on its own: how alike
+the passages are, and where they end.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ MARGIN, STEP = 24, 24
 BUCKET_KEYS = 1 << 21
 
 FIRSTS = "block long, bucket int, blocks binary, docs binary, words binary"
-CHAINS = "block long, doc long, start long, stop long, of_block long, of_doc long, of_start long, of_stop long"
+CHAINS = "block long, doc long, start long, stop long, of_block long, of_doc long, of_start long, of_stop long, at binary, of_at binary"
 
 
 def seeds(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,11 +76,12 @@ def _first_places(asked: pa.Table) -> pa.Table:
     return pa.table([asked["block"], asked["bucket"], *packed], names=["block", "bucket", "blocks", "docs", "words"])
 
 
-def chained(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Chains of matches between two texts: (start, stop, other start, other stop) in words.
+def chained(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Chains of matches between two texts: stops in both, and where the matches of the chain begin in both.
 
     ``own`` and ``other`` are the word numbers of the matches, sorted by the
-    first.  Neighbours on one diagonal are one match of their joint length.
+    first.  Neighbours on one diagonal are one match of their joint length, of
+    which the first and the last are named.
     """
     new = np.ones(len(own), bool)
     new[1:] = (own[1:] - other[1:] != own[:-1] - other[:-1]) | (own[1:] - own[:-1] > 2 * WINDOW)
@@ -88,7 +90,8 @@ def chained(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int
     starts, stops = own[first].tolist(), (own[last] + SEED_WORDS).tolist()
     others, other_stops = other[first].tolist(), (other[last] + SEED_WORDS).tolist()
     if len(starts) == 1:
-        return [(starts[0], stops[0], others[0], other_stops[0])]
+        ends = np.unique([first[0], last[0]])
+        return [(stops[0], other_stops[0], own[ends], other[ends])]
     # A Fenwick tree over the other text's word numbers holds the best chain that ends at or before each.
     ranks = {x: i + 1 for i, x in enumerate(sorted({*others, *other_stops}))}
     tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(ranks) + 1)
@@ -110,15 +113,17 @@ def chained(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int
         score[i], before[i] = stops[i] - starts[i] + max(gain, 0.0), best[1] if gain > 0 else -1
     chains, used = [], set()
     for i in sorted(range(len(starts)), key=lambda i: -score[i]):
-        stop, other_stop, at = stops[i], other_stops[i], i
+        at, held = i, []
         if i in used:
             continue
         while True:
             used.add(at)
+            held += [first[at], last[at]]
             if before[at] < 0 or before[at] in used:
                 break
             at = before[at]
-        chains.append((starts[at], stop, others[at], other_stop))
+        ends = np.unique(held)
+        chains.append((stops[i], other_stops[i], own[ends], other[ends]))
     return chains
 
 
@@ -141,11 +146,14 @@ def _chain(block: pa.Table, firsts: pa.Table) -> pa.Table:
     rows = []
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(match)]):
         some = match[a:b]
-        for start, stop, of_start, of_stop in chained(word[some], of_word[some]):
+        for stop, of_stop, at, of_at in chained(word[some], of_word[some]):
+            start, of_start = int(at[0]), int(of_at[0])
             if stop - start + 2 * MARGIN >= MIN_WORDS:
-                rows.append((number, int(doc[some[0]]), start, stop, int(of_block[some[0]]), int(of_doc[some[0]]), of_start, of_stop))
-    names = [x.split()[0] for x in CHAINS.split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)})
+                rows.append((number, int(doc[some[0]]), start, stop, int(of_block[some[0]]), int(of_doc[some[0]]), of_start, of_stop,
+                             blocks.pack(at - start), blocks.pack(of_at - of_start)))
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    return pa.table({name: pa.array([row[i] for row in rows], kinds[kind])
+                     for i, (name, kind) in enumerate(x.split() for x in CHAINS.split(", "))})
 
 
 def _quote(block: pa.Table, places: pa.Table) -> pa.Table:
@@ -159,20 +167,20 @@ def _quote(block: pa.Table, places: pa.Table) -> pa.Table:
     return places.append_column("quoted", pa.array(quoted, pa.binary()))
 
 
-def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> tuple[int, int]:
-    """Align two word runs forward from a matching pair of places: where the likeness ends, and words matched.
+def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> list[tuple[int, int]]:
+    """Align two word runs forward from a matching pair of places: the stretches [start, stop) of ``own`` that are equal.
 
     Equal runs are followed; at a difference, the nearest place on both sides
     where three words agree again is looked for.
     """
-    end, matched = i, 0
+    runs = []
     while i < len(own) and j < len(other):
         n = min(len(own) - i, len(other) - j)
         differs = own[i:i + n] != other[j:j + n]
         run = int(differs.argmax()) if differs.any() else n
-        i, j, matched = i + run, j + run, matched + run
         if run:
-            end = i
+            runs.append((i, i + run))
+        i, j = i + run, j + run
         a, b = own[i:i + STEP + 2], other[j:j + STEP + 2]
         if len(a) < 3 or len(b) < 3:
             break
@@ -183,7 +191,43 @@ def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> tuple[int, in
             break
         nearest = (x + y).argmin()
         i, j = i + int(x[nearest]), j + int(y[nearest])
-    return end, matched
+    return runs
+
+
+def alike(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest stretches from one equal run to another that are long enough and alike enough, left to right."""
+    if not runs or runs[-1][1] - runs[0][0] < MIN_WORDS:
+        return []
+    starts, stops = np.array(runs).T
+    matched = np.cumsum(stops - starts)
+    # A stretch from run a to run b is alike enough where after[b] >= before[a].
+    before, after = matched - (stops - starts) - LIKENESS * starts, matched - LIKENESS * stops
+    least = np.minimum.accumulate(before)
+    first = np.searchsorted(-least, -after - 1e-6)
+    b = int((stops - starts[np.minimum(first, np.arange(len(runs)))]).argmax())
+    a = min(int(first[b]), b)
+    if stops[b] - starts[a] < MIN_WORDS:
+        return []
+    left, right = alike(runs[:a]), alike(runs[b + 1:])
+    # A run at the end that is shorter than the gap before it belongs to the passage by chance.
+    while a < b and stops[b - 1] - starts[a] >= MIN_WORDS and stops[b] - starts[b] < starts[b] - stops[b - 1]:
+        b -= 1
+    while a < b and stops[b] - starts[a + 1] >= MIN_WORDS and stops[a] - starts[a] < starts[a + 1] - stops[a]:
+        a += 1
+    return [*left, (int(starts[a]), int(stops[b])), *right]
+
+
+def pieces(own: np.ndarray, other: np.ndarray, at: np.ndarray, other_at: np.ndarray) -> list[tuple[int, int]]:
+    """Passages of ``own`` that stand in ``other``, aligned from the matches at the given places."""
+    found, end = [], 0
+    for i, j in zip(at.tolist(), other_at.tolist()):
+        if i < end:
+            continue
+        back = aligned(own[end:i][::-1], other[:j][::-1], 0, 0)
+        runs = [(i - b, i - a) for a, b in reversed(back)] + aligned(own, other, i, j)
+        found += alike(runs)
+        end = runs[-1][1]
+    return found
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -207,13 +251,12 @@ def _remove(columns: list[str], block: pa.Table, chains: pa.Table) -> pa.Table:
     words, counts = keys.word_keys([texts[d] for d in docs])
     held = dict(zip(docs, np.split(words, np.cumsum(counts)[:-1])))
     for c in found:
-        own, other = held[c["doc"]], np.frombuffer(c["quoted"], np.uint64)
-        low, other_at = c["start"], c["of_start"] - max(0, c["of_start"] - MARGIN)
-        stop, matched = aligned(own[:c["stop"] + MARGIN], other, low, other_at)
-        back, more = aligned(own[max(0, low - MARGIN):low][::-1], other[:other_at][::-1], 0, 0)
-        start = low - back
-        if stop - start >= MIN_WORDS and matched + more >= LIKENESS * (stop - start):
-            spans.setdefault(c["doc"], []).append((start, stop))
+        low, of_low = max(0, c["start"] - MARGIN), max(0, c["of_start"] - MARGIN)
+        own, other = held[c["doc"]][low:c["stop"] + MARGIN], np.frombuffer(c["quoted"], np.uint64)
+        at, of_at = blocks.unpack(c["at"]) + c["start"] - low, blocks.unpack(c["of_at"]) + c["of_start"] - of_low
+        some = [(low + start, low + stop) for start, stop in pieces(own, other, at, of_at)]
+        if some:
+            spans.setdefault(c["doc"], []).extend(some)
     removed, n = [0] * len(texts), [0] * len(texts)
     for doc, some in spans.items():
         joined: list[tuple[int, int]] = []

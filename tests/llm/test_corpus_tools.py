@@ -105,6 +105,21 @@ def test_a_passage_stays_where_it_appears_first(docs):
     assert left[0].text is None and left[1].text == "" and left[10].text == "x" * 3000
 
 
+def removed_words(spark, scratch, texts):
+    """Words removed from each of some texts, given as lists of words."""
+    path = os.path.join(scratch, f"passages-{uuid.uuid4().hex}")
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    frame.coalesce(1).write.parquet(path)
+    found = passages.without_repeats(spark.read.parquet(path)).collect()
+    return [r.removed_words for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_passages_behind_a_gap_are_removed_too(spark, scratch):
+    one, two, short, long = words(60), words(60), words(40), words(80)
+    texts = [one + words(40) + two, one + words(40) + two, short + words(40) + long, short + words(40) + long]
+    assert removed_words(spark, scratch, texts) == [0, 120, 0, 80]
+
+
 def test_scores_follow_counts_and_backoff(spark):
     texts = ["a b a b c", "b A", "", "a b", "a c", "c a never", "never again"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
