@@ -1,8 +1,9 @@
 """Passages that repeat across documents, word for word or nearly so.
 
-Each text is thinned out to seeds, runs of a few words chosen by their hash,
-so that equal passages choose equal seeds.  All places of a seed are matched
-with its first place in the corpus only, never with each other.  A document's
+Each text is thinned out to seeds, runs of a few words chosen by their own
+hash alone, so that equal runs are chosen whatever stands beside them.  All
+places of a seed are matched with its first place in the corpus only, never
+with each other.  A document's
 matches with another are chained: a Fenwick tree finds for each match the best
 chain to continue, in which both texts move forward and gaps cost.  A chain is
 aligned word by word from its first match, and anew from the next match
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm import blocks, keys
 
-SEED_WORDS, WINDOW = 5, 8
+# One in so many runs of this many words is a seed; seeds on one diagonal at most JOINED words apart are one match.
+SEED_WORDS, ONE_IN, JOINED = 4, 3, 16
 MIN_WORDS, LIKENESS = 50, 0.8
 GAP_COST = 0.2
 # Words around a chain that its ends may reach into, and the longest edit that an alignment steps over.
-MARGIN, STEP = 24, 24
+MARGIN, STEP = 64, 24
 BUCKET_KEYS = 1 << 21
 
 FIRSTS = "block long, bucket int, blocks binary, docs binary, words binary"
@@ -35,12 +37,7 @@ def seeds(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     long = np.where(counts >= SEED_WORDS, counts, 0)
     kept = np.repeat(counts >= SEED_WORDS, counts)
     shingles, n = keys.shingle_keys(words[kept], long, SEED_WORDS)
-    least = shingles.copy()
-    for k in range(1, WINDOW):
-        least[:-k or None] = np.minimum(least[:len(least) - k], shingles[k:]) if len(least) > k else least
-    chosen = shingles == least
-    for k in range(1, WINDOW):
-        chosen[k:] |= shingles[k:] == least[:len(least) - k]
+    chosen = shingles % np.uint64(ONE_IN) == 0
     doc = np.repeat(np.arange(len(counts)), n)
     word = np.arange(len(shingles)) - np.repeat(np.cumsum(n) - n, n)
     return shingles[chosen], doc[chosen], word[chosen]
@@ -84,7 +81,7 @@ def chained(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, np.ndarr
     which the first and the last are named.
     """
     new = np.ones(len(own), bool)
-    new[1:] = (own[1:] - other[1:] != own[:-1] - other[:-1]) | (own[1:] - own[:-1] > 2 * WINDOW)
+    new[1:] = (own[1:] - other[1:] != own[:-1] - other[:-1]) | (own[1:] - own[:-1] > JOINED)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(own)) - 1
     starts, stops = own[first].tolist(), (own[last] + SEED_WORDS).tolist()
@@ -148,30 +145,41 @@ def _chain(block: pa.Table, firsts: pa.Table) -> pa.Table:
         some = match[a:b]
         for stop, of_stop, at, of_at in chained(word[some], of_word[some]):
             start, of_start = int(at[0]), int(of_at[0])
-            if stop - start + 2 * MARGIN >= MIN_WORDS:
-                rows.append((number, int(doc[some[0]]), start, stop, int(of_block[some[0]]), int(of_doc[some[0]]), of_start, of_stop,
-                             blocks.pack(at - start), blocks.pack(of_at - of_start)))
+            rows.append((number, int(doc[some[0]]), start, stop, int(of_block[some[0]]), int(of_doc[some[0]]), of_start, of_stop,
+                         blocks.pack(at - start), blocks.pack(of_at - of_start)))
     kinds = {"long": pa.int64(), "binary": pa.binary()}
     return pa.table({name: pa.array([row[i] for row in rows], kinds[kind])
                      for i, (name, kind) in enumerate(x.split() for x in CHAINS.split(", "))})
 
 
 def _quote(block: pa.Table, places: pa.Table) -> pa.Table:
-    """The words at some places of the block, a margin on both sides included."""
+    """The words at some places of the block as 32-bit keys, a margin on both sides included."""
     if not places.num_rows:
         return places.append_column("quoted", pa.array([], pa.binary()))
     words, counts = keys.word_keys(_texts(block))
-    firsts = np.cumsum(counts) - counts
+    words, firsts = words.astype(np.uint32), np.cumsum(counts) - counts
     quoted = [words[firsts[d] + max(0, a - MARGIN):firsts[d] + min(counts[d], b + MARGIN)].tobytes()
               for d, a, b in zip(*(places[c].to_pylist() for c in ("of_doc", "of_start", "of_stop")))]
     return places.append_column("quoted", pa.array(quoted, pa.binary()))
 
 
+def between(same: np.ndarray) -> list[int]:
+    """Rows of ``same`` whose words agree, counted from the front up to one word and from the back behind it."""
+    n = min(same.shape)
+    if not n or not same.any():
+        return []
+    front, back = same.diagonal(), same[::-1, ::-1].diagonal()[::-1]
+    agreed = np.append(0, np.cumsum(front)) + np.append(np.cumsum(back[::-1])[::-1], 0)
+    turn = int(agreed.argmax())
+    return [*np.flatnonzero(front[:turn]).tolist(), *(np.flatnonzero(back[turn:]) + turn + same.shape[0] - n).tolist()]
+
+
 def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> list[tuple[int, int]]:
     """Align two word runs forward from a matching pair of places: the stretches [start, stop) of ``own`` that are equal.
 
     Equal runs are followed; at a difference, the nearest place on both sides
-    where three words agree again is looked for.
+    where three words agree again is looked for.  Single words that agree up to
+    there count as well.
     """
     runs = []
     while i < len(own) and j < len(other):
@@ -190,7 +198,9 @@ def aligned(own: np.ndarray, other: np.ndarray, i: int, j: int) -> list[tuple[in
         if not len(x):
             break
         nearest = (x + y).argmin()
-        i, j = i + int(x[nearest]), j + int(y[nearest])
+        x, y = int(x[nearest]), int(y[nearest])
+        runs += [(i + k, i + k + 1) for k in between(same[:x, :y])]
+        i, j = i + x, j + y
     return runs
 
 
@@ -249,10 +259,10 @@ def _remove(columns: list[str], block: pa.Table, chains: pa.Table) -> pa.Table:
     found = chains.to_pylist()
     docs = sorted({c["doc"] for c in found})
     words, counts = keys.word_keys([texts[d] for d in docs])
-    held = dict(zip(docs, np.split(words, np.cumsum(counts)[:-1])))
+    held = dict(zip(docs, np.split(words.astype(np.uint32), np.cumsum(counts)[:-1])))
     for c in found:
         low, of_low = max(0, c["start"] - MARGIN), max(0, c["of_start"] - MARGIN)
-        own, other = held[c["doc"]][low:c["stop"] + MARGIN], np.frombuffer(c["quoted"], np.uint64)
+        own, other = held[c["doc"]][low:c["stop"] + MARGIN], np.frombuffer(c["quoted"], np.uint32)
         at, of_at = blocks.unpack(c["at"]) + c["start"] - low, blocks.unpack(c["of_at"]) + c["of_start"] - of_low
         some = [(low + start, low + stop) for start, stop in pieces(own, other, at, of_at)]
         if some:

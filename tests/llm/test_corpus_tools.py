@@ -120,6 +120,16 @@ def test_passages_behind_a_gap_are_removed_too(spark, scratch):
     assert removed_words(spark, scratch, texts) == [0, 120, 0, 80]
 
 
+def test_passages_with_every_fifth_or_sixth_word_changed_are_removed(spark, scratch):
+    texts, changed = [], []
+    for step in (5, 6) * 10:
+        passage = words(70)
+        texts.append(words(60) + passage + words(60))
+        changed.append(words(60) + [w if i % step else "changed" for i, w in enumerate(passage)] + words(60))
+    removed = removed_words(spark, scratch, texts + changed)
+    assert not any(removed[:20]) and all(60 <= n <= 70 for n in removed[20:])
+
+
 def test_scores_follow_counts_and_backoff(spark):
     texts = ["a b a b c", "b A", "", "a b", "a c", "c a never", "never again"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
