@@ -3,7 +3,9 @@
 Each text is thinned out to seeds, runs of a few words chosen by their own
 hash alone, so that equal runs are chosen whatever stands beside them.  All
 places of a seed are matched with its first place in the corpus only, never
-with each other.  A document's
+with each other.  Where all seeds of 50 words in a row are repeated, the first
+place of the whole row is looked up as well, since its seeds may each stand
+first in another document.  A document's
 matches with another are chained: a Fenwick tree finds for each match the best
 chain to continue, in which both texts move forward and gaps cost.  A chain is
 aligned word by word from its first match, and anew from the next match
@@ -28,6 +30,7 @@ GAP_COST = 0.2
 MARGIN, STEP = 64, 24
 BUCKET_KEYS = 1 << 21
 
+ASKED = "block long, bucket int, keys binary, docs binary, words binary"
 FIRSTS = "block long, bucket int, blocks binary, docs binary, words binary"
 CHAINS = "block long, doc long, start long, stop long, of_block long, of_doc long, of_start long, of_stop long, at binary, of_at binary"
 
@@ -48,28 +51,83 @@ def _texts(block: pa.Table) -> list[bytes]:
     return keys.as_bytes(block.sort_by("row")["text"])
 
 
-def _ask(buckets: int, block: pa.Table) -> pa.Table:
-    """The first place of each seed within the block."""
-    key, doc, word = seeds(*keys.word_keys(_texts(block)))
+def _asked(number: int, key: np.ndarray, doc: np.ndarray, word: np.ndarray, buckets: int) -> pa.Table:
+    """The first place of each key within the block."""
     distinct, first = np.unique(key, return_index=True)
-    asked = blocks.asked_rows(block["block"][0].as_py(), distinct, doc[first], buckets)
+    asked = blocks.asked_rows(number, distinct, doc[first], buckets)
     words = blocks.asked_rows(0, distinct, word[first], buckets)
     return asked.rename_columns(["block", "bucket", "keys", "docs"]).append_column("words", words["counts"])
 
 
+def _ask(buckets: int, block: pa.Table) -> pa.Table:
+    return _asked(block["block"][0].as_py(), *seeds(*keys.word_keys(_texts(block))), buckets)
+
+
+def _places(number: int, key: np.ndarray, doc: np.ndarray, word: np.ndarray, firsts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The first place (block, text, word) of each key of a block, and whether the key has other places."""
+    _, first, place, often = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    firsts = firsts.sort_by("bucket")
+    of_block, of_doc, of_word = (
+        np.concatenate([np.zeros(0, np.int64), *[blocks.unpack(x) for x in firsts[c].to_pylist()]])
+        for c in ("blocks", "docs", "words"))
+    own = of_block < 2
+    found = np.stack([np.where(own, number, of_block - 2), np.where(own, doc[first], of_doc), np.where(own, word[first], of_word)])
+    return found[:, place], ((of_block > 0) | (often > 1))[place]
+
+
+def repeated_rows(words: np.ndarray, counts: np.ndarray, doc: np.ndarray, word: np.ndarray, own: np.ndarray,
+                  repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All rows of ``MIN_WORDS`` words whose seeds are all repeated: their keys, text numbers and word numbers.
+
+    ``own`` tells which seeds have their first place right there.  A row with only such seeds, the
+    ones next to it included, is left out: whoever repeats it is led here by every seed.
+    """
+    firsts = np.cumsum(counts) - counts
+    n = np.maximum(counts - MIN_WORDS + 1, 0)
+    of = np.repeat(np.arange(len(counts)), n)
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    start = firsts[of] + at
+    place = firsts[doc] + word
+    low, high = np.searchsorted(place, start), np.searchsorted(place, start + MIN_WORDS - SEED_WORDS + 1)
+    single, led = np.append(0, np.cumsum(~repeated)), np.append(0, np.cumsum(~(repeated & own)))
+    wanted = (single[high] == single[low]) & (led[np.minimum(high + 1, len(place))] > led[np.maximum(low - 1, 0)])
+    start = start[wanted]
+    sums = keys.running_hash(words)
+    return keys.stretch_keys(sums, start, start + MIN_WORDS), of[wanted], at[wanted]
+
+
+def _matches(block: pa.Table, firsts: pa.Table) -> tuple[int, tuple, np.ndarray, tuple]:
+    """The block's number, its seeds, their first places, and its repeated rows of words."""
+    number = block["block"][0].as_py() if block.num_rows else 0
+    words, counts = keys.word_keys(_texts(block))
+    key, doc, word = seeds(words, counts)
+    found, repeated = _places(number, key, doc, word, firsts)
+    own = (found == np.stack([np.full(len(doc), number), doc, word])).all(0)
+    return number, (doc, word), found, repeated_rows(words, counts, doc, word, own, repeated)
+
+
+def _ask_rows(buckets: int, block: pa.Table, firsts: pa.Table) -> pa.Table:
+    number, _, _, rows = _matches(block, firsts)
+    return _asked(number, *rows, buckets)
+
+
 def _first_places(asked: pa.Table) -> pa.Table:
-    """For each seed asked for, its first place in the corpus; blocks count from 1, and 0 says it's the asker's own."""
+    """For each key asked for, its first place in the corpus.
+
+    Blocks count from 2; 0 says that only the asker has the key, and 1 that the first place is the asker's own.
+    """
     asked = asked.sort_by("block")
     held = [np.frombuffer(x, np.uint64) for x in asked["keys"].to_pylist()]
     sizes = [len(x) for x in held]
-    _, first, place = np.unique(np.concatenate(held), return_index=True, return_inverse=True)
+    _, first, place, often = np.unique(np.concatenate(held), return_index=True, return_inverse=True, return_counts=True)
     source = np.repeat(asked["block"].to_numpy(), sizes)
     docs, words = (np.concatenate([blocks.unpack(x) for x in asked[c].to_pylist()]) for c in ("docs", "words"))
     at = first[place]
     other = source[at] != source
     cuts = np.cumsum(sizes)[:-1]
-    packed = [pa.array([blocks.pack(x) for x in np.split(np.where(other, values, 0), cuts)], pa.binary())
-              for values in (source[at] + 1, docs[at], words[at])]
+    numbers = np.where(other, source[at] + 2, often[place] > 1)
+    packed = [pa.array([blocks.pack(x) for x in np.split(values, cuts)], pa.binary())
+              for values in (numbers, np.where(other, docs[at], 0), np.where(other, words[at], 0))]
     return pa.table([asked["block"], asked["bucket"], *packed], names=["block", "bucket", "blocks", "docs", "words"])
 
 
@@ -125,19 +183,14 @@ def chained(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, np.ndarr
 
 
 def _chain(block: pa.Table, firsts: pa.Table) -> pa.Table:
-    """Chains of the block's documents with the first places of their seeds."""
-    number = block["block"][0].as_py() if block.num_rows else 0
-    key, doc, word = seeds(*keys.word_keys(_texts(block)))
-    distinct, first, place = np.unique(key, return_index=True, return_inverse=True)
-    firsts = firsts.sort_by("bucket")
-    of_block, of_doc, of_word = (
-        np.concatenate([np.zeros(0, np.int64), *[blocks.unpack(x) for x in firsts[c].to_pylist()]])
-        for c in ("blocks", "docs", "words"))
-    own = of_block == 0
-    of_block = np.where(own, number, of_block - 1)[place]
-    of_doc, of_word = np.where(own, doc[first], of_doc)[place], np.where(own, word[first], of_word)[place]
+    """Chains of the block's documents with the first places of their seeds and repeated rows of words."""
+    long = firsts["long"].to_numpy()
+    number, (doc, word), found, (key, row_doc, row_word) = _matches(block, firsts.filter(pa.array(~long)))
+    more, _ = _places(number, key, row_doc, row_word, firsts.filter(pa.array(long)))
+    doc, word = np.append(doc, row_doc), np.append(word, row_word)
+    of_block, of_doc, of_word = np.concatenate([found, more], 1)
     match = np.flatnonzero((of_block != number) | (of_doc != doc))
-    match = match[np.lexsort((word[match], of_doc[match], of_block[match], doc[match]))]
+    match = match[np.lexsort((of_word[match], word[match], of_doc[match], of_block[match], doc[match]))]
     pair = np.stack([doc[match], of_block[match], of_doc[match]])
     cuts = np.flatnonzero(np.concatenate([[True], (np.diff(pair) != 0).any(0)])) if len(match) else match
     rows = []
@@ -299,10 +352,14 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     dealt, n_blocks = blocks.in_blocks(rows)
     texts = blocks.by_block(dealt, n_blocks)
     buckets = n_blocks * (blocks.BLOCK_BYTES // 25) // BUCKET_KEYS + 1
-    asked = blocks.by_block(dealt.select("block", "row", "text"), n_blocks).groupBy("block").applyInArrow(
-        lambda block: _ask(buckets, block), "block long, bucket int, keys binary, docs binary, words binary")
+    plain = blocks.by_block(dealt.select("block", "row", "text"), n_blocks)
+    asked = plain.groupBy("block").applyInArrow(lambda block: _ask(buckets, block), ASKED)
     firsts = blocks.stored(asked.groupBy("bucket").applyInArrow(_first_places, FIRSTS))
-    chains = texts.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_chain, CHAINS)
+    rows_asked = plain.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(
+        lambda block, found: _ask_rows(buckets, block, found), ASKED)
+    row_firsts = blocks.stored(rows_asked.groupBy("bucket").applyInArrow(_first_places, FIRSTS))
+    firsts = firsts.withColumn("long", F.lit(False)).unionByName(row_firsts.withColumn("long", F.lit(True)))
+    chains = blocks.stored(plain.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_chain, CHAINS))
     # A passage that many documents repeat is quoted once and then joined to all its chains.
     at = ["of_block", "of_doc", "of_start", "of_stop"]
     places = texts.groupBy("block").cogroup(chains.select(*at).distinct().groupBy("of_block")).applyInArrow(

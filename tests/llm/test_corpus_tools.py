@@ -120,6 +120,14 @@ def test_passages_behind_a_gap_are_removed_too(spark, scratch):
     assert removed_words(spark, scratch, texts) == [0, 120, 0, 80]
 
 
+def test_a_passage_made_of_known_parts_is_removed(spark, scratch):
+    passage = words(75)
+    # The parts overlap, so no short run of the passage stands first in the text that holds all of it.
+    texts = [words(40) + passage[at:at + 30] + words(40) for at in (0, 25, 50)]
+    texts += [words(30) + passage + words(30), words(50) + passage + words(10)]
+    assert removed_words(spark, scratch, texts) == [0, 0, 0, 0, 75]
+
+
 def test_passages_with_every_fifth_or_sixth_word_changed_are_removed(spark, scratch):
     texts, changed = [], []
     for step in (5, 6) * 10:
