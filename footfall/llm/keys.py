@@ -65,15 +65,16 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts[first:]
 
 
-def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_keys(texts: list[bytes], apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words, text by text, and the number of words of each text.
 
-    Words are runs of bytes other than ASCII white space; A-Z count as a-z.
+    Words are runs of bytes that aren't marked in ``apart`` (ASCII white space,
+    and always the space); A-Z count as a-z.
     """
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for _, some in chunks(texts):
         data = np.frombuffer(b" ".join(some).lower() + b" ", np.uint8)
-        inside = ~SPACE[data]
+        inside = ~apart[data]
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2], edges[1::2]
         keys.append(stretch_keys(running_hash(data), starts, ends))

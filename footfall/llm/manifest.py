@@ -163,9 +163,9 @@ def verified(docs: DataFrame, columns: list[str] | None = None, received: list[s
     to_groups = stored(to_groups.select(F.col("rank").alias("tree"), "digest", F.col("own_depth").alias("depth"), "path"))
 
     found = proofs(groups, to_groups, placed)
-    root = whole.tops.select(F.col("digest").alias("root"))  # one row
+    top = whole.tops.first()
     found = found.join(broadcast_if_small(groups.tops.select("tree", F.col("digest").alias("subroot"))), "tree") \
-        .join(F.broadcast(root))
+        .withColumn("root", F.lit(top["digest"] if top else None).cast("string"))
     others = F.flatten(F.transform(F.reverse("path"), lambda step: step["others"]))
     found = found.withColumn("folded_root", folded(F.coalesce("arrived", "leaf"), F.col("path")))
     return found.select(F.col("position").alias("doc_id"), "leaf", "subroot", "root", joined_digest(others).alias("proof_sha256"),

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, repeated_bytes, similarity, token_files, toxicity
+from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, ranking, repeated_bytes, similarity, token_files, toxicity
 from footfall.session import new_work_dir
 
 
@@ -85,3 +85,8 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document belong to repeated 400-byte strings, and a digest of the others."""
     cleaned = repeated_bytes.without_repeated_bytes(documents(spark, data_dir), keep=["doc_id"])
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    return ranking.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
