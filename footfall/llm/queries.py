@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, ranking, repeated_bytes, similarity, token_files, toxicity
+from footfall.llm import byte_bpe, host_rules, language_model, mixing, nearest, passages, ranking, repeated_bytes, similarity, token_files, toxicity, vector_copies
 from footfall.session import new_work_dir
 
 
@@ -90,3 +90,8 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item's words best."""
     return ranking.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal vectors within each label."""
+    return vector_copies.near_copies(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
