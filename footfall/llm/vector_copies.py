@@ -30,7 +30,7 @@ from footfall.operators.sizing import broadcast_if_small
 SAMPLE = 20_000
 # Pivots in a description, and vectors that a list should hold; the number of pivots follows from it.
 DESCRIBED, LIST_ROWS = 12, 500
-FEWEST, MOST = 64, 4096
+FEWEST, MOST = 256, 4096
 # Vectors that the shared number is judged on.
 JUDGED = 2000
 # Longer lists are cut into parts of this size; every two parts meet in one task.
