@@ -14,12 +14,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.sizing import broadcast_if_small
 from footfall.session import new_work_dir
 
 BLOCK_BYTES = 12 << 20
+# Bits of a row's number that count within one file.
+FILE_BITS = 33
 ASKED = "block long, bucket int, keys binary, counts binary"
 ANSWERED = "block long, bucket int, totals binary"
 
@@ -34,16 +38,34 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
-def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
-    """``docs`` dealt evenly into blocks (new columns ``row``, ``block``), and their number.
+def numbered(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The columns and ``row``, a number that each row keeps however often and by whatever machines it is read.
 
-    ``row`` is the row's place in the input, which must be a stored table that
-    gives its rows in the same order each time; ``block`` follows from it, so
-    repeated ids and copies spread as evenly as other rows.
+    It follows from the row's file and its place there, not from how the files
+    are dealt to tasks, which changes with the number of executors.  A table
+    that isn't read straight from files is stored first.
     """
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    try:
+        docs.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs)
+    # One row per file.
+    files = docs.select(F.col("_metadata.file_path").alias("file")).distinct()
+    files = stored(files.withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long") - 1))
+    placed = docs.select(*columns, F.col("_metadata.file_path").alias("of_file"), F.col("_metadata.row_index").alias("at"))
+    placed = placed.join(broadcast_if_small(files), F.col("of_file") == F.col("file"))
+    return placed.withColumn("row", F.shiftleft("number", FILE_BITS) + F.col("at")).drop("of_file", "at", "file", "number")
+
+
+def in_blocks(docs: DataFrame, *columns: str | Column) -> tuple[DataFrame, int]:
+    """The columns, ``text`` among them, dealt evenly into blocks (new columns ``row``, ``block``), and their number.
+
+    ``block`` follows from the row's number, so repeated ids and copies spread
+    as evenly as other rows.
+    """
+    placed = numbered(docs, *columns)
+    size = placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(size // BLOCK_BYTES + 1)
-    placed = docs.withColumn("row", F.monotonically_increasing_id())
     return placed.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n).cast("long"))), n
 
 

@@ -68,6 +68,14 @@ def encode(text: str, bpe: tiktoken.Encoding, start: int = 0, end: int | None =
     return left + right
 
 
+def decode(ids: list[int], bpe: tiktoken.Encoding, leaf: int = LEAF_CHARS) -> bytes:
+    """The bytes of some token ids: those of the first half, then those of the second."""
+    if len(ids) <= leaf:
+        return bpe.decode_bytes(ids)
+    middle = len(ids) // 2
+    return decode(ids[:middle], bpe, leaf) + decode(ids[middle:], bpe, leaf)
+
+
 def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the column ``ids``: token ids as little-endian unsigned 32-bit integers.
 
@@ -87,6 +95,6 @@ def with_decoded(docs: DataFrame, ranks: bytes, ids: str = "ids", out: str = "de
     @F.pandas_udf("binary")
     def decoded(rows: pd.Series) -> pd.Series:
         bpe = encoding(ranks)
-        return rows.map(lambda row: bpe.decode_bytes(np.frombuffer(row or b"", "<u4").tolist()))
+        return rows.map(lambda row: decode(np.frombuffer(row or b"", "<u4").tolist(), bpe))
 
     return docs.withColumn(out, decoded(F.col(ids)))

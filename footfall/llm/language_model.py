@@ -109,17 +109,16 @@ def scored(docs: DataFrame, trained: str, text: str = "text", doc_id: str = "doc
     n_known (tokens seen in training), train_tokens, base_score (smoothed
     single words) and score (the automaton).  Repeated rows each count.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.expr(trained), F.lit(False)).alias("trained"),
-                       F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("learned", F.col("trained"))
-    dealt, n_blocks = blocks.in_blocks(rows)
+    learned = F.coalesce(F.expr(trained), F.lit(False))
+    dealt, n_blocks = blocks.in_blocks(docs, F.col(doc_id).alias("doc_id"), learned.alias("trained"),
+                                       F.coalesce(F.col(text), F.lit("")).alias("text"), learned.alias("learned"))
     dealt = dealt.drop("row")
     buckets = n_blocks * (blocks.BLOCK_BYTES // 4) // BUCKET_KEYS + 1
     asked = dealt.groupBy("block").applyInArrow(lambda block: _ask(buckets, block), blocks.ASKED)
     answers = blocks.stored(blocks.totals(asked, _add_up, TOTALS))
     size = answers.groupBy("bucket").agg(F.first("n_words").alias("n"), F.first("n_distinct").alias("v")) \
         .agg(F.sum("n"), F.sum("v")).first()
-    texts = rows.where("trained").count()
+    texts = docs.where(learned).count()
     sizes = (int(size[0] or 0), int(size[1] or 0), texts)
     kind = dict(docs.select(doc_id).dtypes)[doc_id]
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -1,11 +1,12 @@
 """Mixing sources by temperature.
 
-A source's weight is its share of the tokens raised to an exponent between 0
-(all sources alike) and 1 (as they come).  The exponent is found by bisection
-so that the mix has a wanted entropy, or so that no source is repeated more
-often than allowed.  The weights are then realised in blocks: each source is
-dealt into blocks, which are taken in a new order for every pass until the
-source's budget of tokens is spent.
+A source's weight is its share of the tokens raised to an exponent: 0 makes all
+sources alike, 1 leaves them as they come, more favours the large ones.  The
+exponent is found by bisection so that the mix has a wanted entropy, or so that
+no source is repeated more often than allowed.  The weights are then realised in
+blocks: each source is dealt into blocks, which are taken in a new order for
+every pass until the source's budget of tokens is spent.  Each block also gets
+its place in the mix, so that the blocks of all sources alternate in proportion.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from footfall.operators.sizing import broadcast_if_small, materialize
 
 BLOCKS = 256
+STEEPEST = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -41,6 +43,11 @@ def fitted_exponent(shares: DataFrame, max_repeats: float, entropy: float | None
     low, high = 0.0, 1.0
     if not too_flat(low):
         return low
+    # A mix less even than the sources are needs an exponent above 1.
+    while too_flat(high):
+        low, high = high, 2 * high
+        if high > STEEPEST:
+            raise ValueError("no mix of these sources has so low an entropy")
     for _ in range(steps):
         middle = (low + high) / 2
         low, high = (middle, high) if too_flat(middle) else (low, middle)
@@ -48,15 +55,20 @@ def fitted_exponent(shares: DataFrame, max_repeats: float, entropy: float | None
 
 
 def mixed(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None, budget: int | None = None,
-          source: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` with each row as often as its source's weight asks, and its ``pass_no`` (from 0).
+          source: str = "source", text: str = "text", placed: bool = True) -> DataFrame:
+    """``docs`` with each row as often as its source's weight asks, its ``pass_no`` (from 0) and ``place`` (0 to 1).
+
+    Read in the order of ``place``, any stretch of the mix holds the sources in
+    about the wanted shares.
 
     Without a ``budget`` of tokens (words) the mix is as large as it must be for every
     document to appear; with one, heavy sources may be read in part.  A source
     gets its budget to within one of its blocks.  Rows without a source are one
-    source; null and empty texts weigh one token.  A column ``pass_no`` is replaced.
+    source; null and empty texts weigh one token.  Columns ``pass_no`` and
+    ``place`` are replaced; without ``placed``, neither is added.
     """
-    columns = [c for c in docs.columns if c.lower() != "pass_no"]
+    new = ["pass_no", "place"] if placed else []
+    columns = [c for c in docs.columns if c.lower() not in new]
     rows = docs.select(
         F.struct(*columns).alias("doc"), F.col(source).alias("source"),
         F.pmod(F.xxhash64(text, *[c for c in columns if c not in (source, text)]), F.lit(BLOCKS)).alias("part"))
@@ -67,7 +79,7 @@ def mixed(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = Non
     ).groupBy("source", "part").agg(F.sum("n").alias("n")))
     total = sized.agg(F.sum("n")).first()[0]
     if not total:
-        return docs.select(*columns, F.lit(0).alias("pass_no"))
+        return docs.select(*columns, *[F.lit(0).cast(kind).alias(c) for c, kind in zip(new, ("int", "double"))])
     shares = materialize(sized.groupBy("source").agg((F.sum("n") / total).alias("share")))
     exponent = fitted_exponent(shares, max_repeats, entropy)
     tilt = F.pow("share", F.lit(exponent - 1))
@@ -81,7 +93,7 @@ def mixed(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = Non
     plan = sized.join(broadcast_if_small(passes), F.col("source").eqNullSafe(F.col("of"))) \
         .withColumn("before", F.sum("n").over(turn) - F.col("n") + F.col("pass_no") * F.col("held")) \
         .where(F.col("before") < F.col("wanted") - 0.5) \
-        .select("of", F.col("part").alias("part_of"), "pass_no")
+        .select("of", F.col("part").alias("part_of"), "pass_no", ((F.col("before") + F.col("n") / 2) / F.col("wanted")).alias("place"))
     plan = broadcast_if_small(materialize(plan))
     chosen = rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("part_of")))
-    return chosen.select("doc.*", "pass_no")
+    return chosen.select("doc.*", *new)

@@ -337,19 +337,18 @@ def _remove(columns: list[str], block: pa.Table, chains: pa.Table) -> pa.Table:
                     names=[*[f"kept_{i}" for i in range(len(columns))], "text", "removed_words", "removed_passages"])
 
 
-def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", counts: bool = True) -> DataFrame:
     """``docs`` with each passage of 50 words or more left only where it appears first.
 
     Passages count as repeated when four fifths of their words align.  New
-    columns: removed_words and removed_passages (columns of these names are
-    replaced).  Null, empty and short texts stay as they are, as do passages
+    columns, unless ``counts`` is false: removed_words and removed_passages
+    (columns of these names are replaced).  Null, empty and short texts stay as they are, as do passages
     that repeat within one document only; a repeated row loses its whole text
-    to the first one.  ``docs`` must be a stored table.
+    to the first one.
     """
-    new = {text.lower(), "removed_words", "removed_passages"}
-    columns = [c for c in docs.columns if c.lower() not in new]
-    rows = docs.select(*[F.col(c).alias(f"kept_{i}") for i, c in enumerate(columns)], F.col(text).alias("text"))
-    dealt, n_blocks = blocks.in_blocks(rows)
+    new = ["removed_words", "removed_passages"] if counts else []
+    columns = [c for c in docs.columns if c.lower() not in [text.lower(), *new]]
+    dealt, n_blocks = blocks.in_blocks(docs, *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(columns)], F.col(text).alias("text"))
     texts = blocks.by_block(dealt, n_blocks)
     buckets = n_blocks * (blocks.BLOCK_BYTES // 25) // BUCKET_KEYS + 1
     plain = blocks.by_block(dealt.select("block", "row", "text"), n_blocks)
@@ -365,11 +364,11 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     places = texts.groupBy("block").cogroup(chains.select(*at).distinct().groupBy("of_block")).applyInArrow(
         _quote, "of_block long, of_doc long, of_start long, of_stop long, quoted binary")
     quoted = chains.join(places, at)
-    kinds = dict(rows.dtypes)
+    kinds = dict(dealt.dtypes)
     schema = ", ".join([*[f"kept_{i} {kinds[f'kept_{i}']}" for i in range(len(columns))],
                         "text string, removed_words long, removed_passages long"])
     out = texts.groupBy("block").cogroup(quoted.groupBy("block")).applyInArrow(
         lambda block, found: _remove(columns, block, found), schema)
     named = out.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(columns)],
-                       F.col("text").alias(text), "removed_words", "removed_passages")
-    return named.select(*[c for c in docs.columns if c.lower() not in new - {text.lower()}], "removed_words", "removed_passages")
+                       F.col("text").alias(text), *new)
+    return named.select(*[c for c in docs.columns if c.lower() not in new], *new)

@@ -72,7 +72,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a mix in which small sources are read up to twice."""
-    return mixing.mixed(documents(spark, data_dir)).select("doc_id", "source", "pass_no")
+    return mixing.mixed(documents(spark, data_dir)).select("doc_id", "source", "pass_no", "place")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

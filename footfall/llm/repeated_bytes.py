@@ -154,10 +154,9 @@ def without_repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text")
     strings don't cross texts.  All copies go, the first too.  Returns the
     columns in ``keep``, n_bytes, left (the remaining bytes, which may cut
     through a character), n_removed and n_spans (removed runs).  Null counts
-    as empty.  ``docs`` must be a stored table.
+    as empty.
     """
-    rows = docs.select(*[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)], F.col(text).alias("text"))
-    dealt, n_blocks = blocks.in_blocks(rows)
+    dealt, n_blocks = blocks.in_blocks(docs, *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)], F.col(text).alias("text"))
     texts = blocks.by_block(dealt, n_blocks)
     buckets = n_blocks * (blocks.BLOCK_BYTES // 16) // BUCKET_KEYS + 1
     answered = texts.groupBy("block").applyInArrow(lambda block: _ask(buckets, 1, block), blocks.ASKED)
@@ -170,7 +169,7 @@ def without_repeated_bytes(docs: DataFrame, keep: list[str], text: str = "text")
         asked = texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
             asking(stage), blocks.ASKED)
         found = found.unionByName(blocks.stored(blocks.totals(asked)).withColumn("stage", F.lit(stage)))
-    kinds = dict(rows.dtypes)
+    kinds = dict(dealt.dtypes)
     schema = ", ".join([*[f"kept_{i} {kinds[f'kept_{i}']}" for i in range(len(keep))],
                         "n_bytes long, left binary, n_removed long, n_spans long"])
     out = texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(

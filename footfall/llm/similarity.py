@@ -177,11 +177,10 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     Two documents are linked when their shingle sets share at least
     ``percent`` percent of their union.  ``component_id`` is the smallest id
     reachable over links, ``first_row`` the group's first row.  Texts without words, null among them, are alone.
-    Repeated rows and ids are documents of their own.  ``row`` is the row's place in
-    ``docs``, which must be a stored table.
+    Repeated rows and ids are documents of their own.  ``row`` is the number
+    that ``blocks.numbered`` gives the row.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    dealt, n_blocks = blocks.in_blocks(rows)
+    dealt, n_blocks = blocks.in_blocks(docs, F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = blocks.stored(dealt.mapInArrow(
         _signatures(width), "row long, block long, doc_id long, n long, first long, second long"))
     classes = signed.where("n > 0").groupBy("first", "second", "n").agg(

@@ -25,16 +25,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from footfall.llm.keys import as_bytes
+
 SEQUENCE = 2048
 BATCH = 256
 MANIFEST = "part int, file string, n_tokens long"
 
-# Encoded words a worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+# Texts encoded at once, and encoded words a worker remembers before it starts anew.
+TEXTS, REMEMBERED = 2048, 2_000_000
 
 # A space before a visible character begins a new word for the tokenizer
 # whatever precedes it, so the stretches between can be encoded one by one.
-WORD_START = re.compile(r" (?=\S)")
+# Marked are bytes that surely begin a visible character: white space beyond
+# ASCII begins with C2, E1, E2 or E3.
+VISIBLE = np.zeros(256, bool)
+VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
 class WordEncoder:
@@ -44,20 +49,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed integers of ``kind``."""
-        parts = []
-        for text in texts:
-            first, *rest = WORD_START.split(text)
-            parts.append([first, *[" " + word for word in rest]])
+        self.known: dict[bytes, bytes] = {}
+
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of some distinct stretches."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({word for words in parts for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = [word for word in words if word not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        return [self.known[word] for word in words]
+
+    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some texts, each closed by ``end_id``, and how many belong to each text."""
+        data = np.frombuffer(b"".join(texts) + b" ", np.uint8)
+        bytes_of = np.array([len(text) for text in texts])
+        ends = np.cumsum(bytes_of)
+        begins = (data[:-1] == 0x20) & VISIBLE[data[1:]]
+        begins[(ends - bytes_of)[bytes_of > 0]] = True
+        starts = np.flatnonzero(begins)
+        offsets = np.append(starts, len(data) - 1).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        found = self.ids_of(words.dictionary.to_pylist())
+        sizes = np.array([len(ids) for ids in found], np.int64) // self.kind.itemsize
+        flat, word = np.frombuffer(b"".join(found), self.kind), words.indices.to_numpy()
+        # Each word's ids are copied from where they stand in ``flat``, behind one end id for each text before.
+        length, owner = sizes[word], np.searchsorted(ends, starts, side="right")
+        step = np.arange(length.sum())
+        out = np.full(len(step) + len(texts), end_id, self.kind)
+        shift = (np.cumsum(sizes) - sizes)[word] - (np.cumsum(length) - length)
+        out[step + np.repeat(owner, length)] = flat[step + np.repeat(shift, length)]
+        return out, np.bincount(owner, length, len(texts)).astype(np.int64) + 1
 
 
 @functools.lru_cache(maxsize=2)
@@ -97,21 +119,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = place(folder)
         words = encoder(tokenizer)
-        schema, end = sequence_schema(words.kind, length), np.array([end_id], words.kind).tobytes()
+        schema = sequence_schema(words.kind, length)
         name = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.arrow"
         index = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
         whole, total, waiting = length * BATCH, 0, np.zeros(0, words.kind)
         with store.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, schema) as tokens, \
                 store.open_output_stream(f"{path}/{name}.docs") as out2, pa.ipc.new_file(out2, index) as listed:
             for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    some = batch.slice(at, 512)
-                    rows = [ids + end for ids in words.encode([t or "" for t in some.column(1).to_pylist()])]
-                    sizes = np.array([len(row) // words.kind.itemsize for row in rows], np.int64)
+                for at in range(0, batch.num_rows, TEXTS):
+                    some = batch.slice(at, TEXTS)
+                    ids, sizes = words.encode(as_bytes(some.column(1)), end_id)
                     listed.write_batch(pa.record_batch(
                         [some.column(0), pa.array(total + np.cumsum(sizes) - sizes), pa.array(sizes)], schema=index))
                     total += int(sizes.sum())
-                    waiting = np.concatenate([waiting, np.frombuffer(b"".join(rows), words.kind)])
+                    waiting = np.concatenate([waiting, ids])
                     while len(waiting) >= whole:
                         tokens.write_batch(sequence_batch(waiting[:whole], schema, length))
                         waiting = waiting[whole:]
