@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import re
 
 import numpy as np
@@ -76,18 +77,25 @@ def decode(ids: list[int], bpe: tiktoken.Encoding, leaf: int = LEAF_CHARS) -> by
     return decode(ids[:middle], bpe, leaf) + decode(ids[middle:], bpe, leaf)
 
 
-def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", decoded_sha256: str | None = None) -> DataFrame:
     """``docs`` with the column ``ids``: token ids as little-endian unsigned 32-bit integers.
 
     ``ranks`` is the content of a rank file (about 1 MB); it travels with the
-    tasks.  A null text has no tokens.  A column of that name is replaced.
+    tasks.  A null text has no tokens.  ``decoded_sha256`` names a further column for
+    the digest of the bytes that the ids decode to, which shows whether they
+    hold the whole text.  Columns of these names are replaced.
     """
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        bpe = encoding(ranks)
-        return texts.map(lambda t: np.array(encode(t or "", bpe), "<u4").tobytes())
-
-    return docs.withColumn(ids, encoded(F.col(text)))
+    @F.pandas_udf("ids binary, digest string")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        bpe, rows = encoding(ranks), []
+        for text in texts:
+            found = encode(text or "", bpe)
+            rows.append((np.array(found, "<u4").tobytes(),
+                         hashlib.sha256(decode(found, bpe)).hexdigest() if decoded_sha256 else None))
+        return pd.DataFrame(rows, columns=["ids", "digest"])
+
+    result = encoded(F.col(text))
+    return docs.withColumns({ids: result["ids"]} | ({decoded_sha256: result["digest"]} if decoded_sha256 else {}))
 
 
 def with_decoded(docs: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:

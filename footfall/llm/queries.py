@@ -37,10 +37,10 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    encoded = byte_bpe.with_token_ids(documents(spark, data_dir).select("doc_id", "text"), ranks)
-    return byte_bpe.with_decoded(encoded, ranks).select(
+    encoded = byte_bpe.with_token_ids(documents(spark, data_dir).select("doc_id", "text"), ranks, decoded_sha256="decoded_sha256")
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256",
     )
 
 

@@ -12,6 +12,7 @@ run twice leaves a file that nothing points to.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import uuid
 import zlib
@@ -31,8 +32,8 @@ SEQUENCE = 2048
 BATCH = 256
 MANIFEST = "part int, file string, n_tokens long"
 
-# Texts encoded at once, and encoded words a worker remembers before it starts anew.
-TEXTS, REMEMBERED = 2048, 2_000_000
+# Texts whose words are numbered together, and distinct words encoded at once.
+TEXTS, WORDS = 2048, 1 << 14
 
 # A space before a visible character begins a new word for the tokenizer
 # whatever precedes it, so the stretches between can be encoded one by one.
@@ -43,22 +44,21 @@ VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
 class WordEncoder:
-    """Encodes texts stretch by stretch and remembers the ids of each stretch."""
+    """Encodes texts stretch by stretch, each distinct stretch once."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
 
-    def ids_of(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of some distinct stretches."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [self.known[word] for word in words]
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after another, and how many each has."""
+        flat, sizes = [np.zeros(0, self.kind)], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), WORDS):
+            found = [word.ids for word in self.tokenizer.encode_batch_fast(words[at:at + WORDS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            flat.append(np.fromiter(itertools.chain.from_iterable(found), self.kind, int(sizes[-1].sum())))
+        return np.concatenate(flat), np.concatenate(sizes)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, each closed by ``end_id``, and how many belong to each text."""
@@ -70,9 +70,8 @@ class WordEncoder:
         starts = np.flatnonzero(begins)
         offsets = np.append(starts, len(data) - 1).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        found = self.ids_of(words.dictionary.to_pylist())
-        sizes = np.array([len(ids) for ids in found], np.int64) // self.kind.itemsize
-        flat, word = np.frombuffer(b"".join(found), self.kind), words.indices.to_numpy()
+        flat, sizes = self.ids_of(words.dictionary.cast(pa.string()).to_pylist())
+        word = words.indices.to_numpy()
         # Each word's ids are copied from where they stand in ``flat``, behind one end id for each text before.
         length, owner = sizes[word], np.searchsorted(ends, starts, side="right")
         step = np.arange(length.sum())
