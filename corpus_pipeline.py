@@ -47,10 +47,8 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     The new columns ids, n_tokens and decoded_sha256 replace any of the same name.
     """
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.with_token_ids(docs, ranks).drop("text")
-    columns = [F.col(c) for c in encoded.columns if c.lower() not in ("n_tokens", "decoded_sha256")]
-    return byte_bpe.with_decoded(encoded.select(F.struct(*columns).alias("doc"), "ids"), ranks).select(
-        "doc.*", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = byte_bpe.with_token_ids(docs, ranks, decoded_sha256="decoded_sha256")
+    return encoded.drop("text").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [
