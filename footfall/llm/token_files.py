@@ -12,10 +12,10 @@ run twice leaves a file that nothing points to.
 from __future__ import annotations
 
 import functools
-import itertools
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +32,8 @@ SEQUENCE = 2048
 BATCH = 256
 MANIFEST = "part int, file string, n_tokens long"
 
-# Texts whose words are numbered together, and distinct words encoded at once.
-TEXTS, WORDS = 2048, 1 << 14
+# Texts whose words are numbered together, distinct words encoded at once, and those remembered before a new start.
+TEXTS, WORDS, REMEMBERED = 2048, 1 << 14, 500_000
 
 # A space before a visible character begins a new word for the tokenizer
 # whatever precedes it, so the stretches between can be encoded one by one.
@@ -44,21 +44,26 @@ VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
 
 class WordEncoder:
-    """Encodes texts stretch by stretch, each distinct stretch once."""
+    """Encodes texts stretch by stretch, each distinct stretch once, and remembers those that recur."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words, one after another, and how many each has."""
-        flat, sizes = [np.zeros(0, self.kind)], [np.zeros(0, np.int64)]
-        for at in range(0, len(words), WORDS):
-            found = [word.ids for word in self.tokenizer.encode_batch_fast(words[at:at + WORDS], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            flat.append(np.fromiter(itertools.chain.from_iterable(found), self.kind, int(sizes[-1].sum())))
-        return np.concatenate(flat), np.concatenate(sizes)
+        self.known: dict[str, bytes] = {}
+
+    def ids_of(self, words: list[str], often: np.ndarray) -> list[bytes]:
+        """The packed ids of distinct words; those that occur ``often`` are remembered."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        out = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(out) if ids is None]
+        for at in range(0, len(new), WORDS):
+            some = new[at:at + WORDS]
+            for i, found in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)):
+                out[i] = array(self.kind.char, found.ids).tobytes()
+        self.known.update((words[i], out[i]) for i in new if often[i])
+        return out
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts, each closed by ``end_id``, and how many belong to each text."""
@@ -70,8 +75,9 @@ class WordEncoder:
         starts = np.flatnonzero(begins)
         offsets = np.append(starts, len(data) - 1).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        flat, sizes = self.ids_of(words.dictionary.cast(pa.string()).to_pylist())
         word = words.indices.to_numpy()
+        found = self.ids_of(words.dictionary.cast(pa.string()).to_pylist(), np.bincount(word) > 1)
+        flat, sizes = np.frombuffer(b"".join(found), self.kind), np.array(list(map(len, found)), np.int64) // self.kind.itemsize
         # Each word's ids are copied from where they stand in ``flat``, behind one end id for each text before.
         length, owner = sizes[word], np.searchsorted(ends, starts, side="right")
         step = np.arange(length.sum())
