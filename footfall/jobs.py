@@ -360,6 +360,11 @@ def campaign_conversion_leaderboard(spark: SparkSession, data_dir: str, project_
     return B.campaign_conversion_leaderboard(inputs_of(spark, data_dir), project_id, start, end)
 
 
+def campaign_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that every two campaigns share."""
+    return B.campaign_overlap_matrix(open_sources(spark, data_dir).exposure_log())
+
+
 def project_reach_matrix(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG,
                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Zone, visitor and converted counts of every project."""
@@ -413,6 +418,28 @@ def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int =
     return replace_table(result.results, results_table)
 
 
+# --- visits ----------------------------------------------------------------
+
+def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sightings joined into visits with a length of stay."""
+    from footfall.plans.visits import visit_sessions as _sessions
+    return _sessions(open_sources(spark, data_dir).polygon_event(), gap_minutes)
+
+
+def visit_attribution(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
+                      end=DEFAULT_END, lookback_days: int = 30) -> DataFrame:
+    """Credit of every campaign for the visits to a project's places."""
+    from footfall.plans.visits import visit_attribution as _attribution
+    return _attribution(inputs_of(spark, data_dir), project_id, start, end, lookback_days)
+
+
+def visit_lift_report(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT,
+                      start=DEFAULT_START, end=DEFAULT_END, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Visits of exposed panel devices against equally active unexposed ones."""
+    from footfall.plans.visits import visit_lift_report as _lift
+    return _lift(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
+
+
 # --- writers ---------------------------------------------------------------
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str, *parameters) -> str:
@@ -514,6 +541,22 @@ def report_results_upsert(spark: SparkSession, data_dir: str, path: str | None =
     return upsert_report_results(rows, path or _job_dir(spark, data_dir, "report_results_upsert"))
 
 
+def report_results_history(spark: SparkSession, data_dir: str, root: str | None = None,
+                           panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
+    """Batch report rows kept as the next version of a results table, which can be read as of any past run."""
+    from footfall.plans.maintenance import add_report_version
+    return add_report_version(inputs_of(spark, data_dir), open_sources(spark, data_dir).report_request(),
+                              root or _job_dir(spark, data_dir, "report_results_history"), panel_year)
+
+
+def device_erasure(spark: SparkSession, data_dir: str, devices: DataFrame, root: str | None = None) -> DataFrame:
+    """All device tables written anew without the listed devices; returns what was removed."""
+    from footfall.plans.erasure import DEVICE_IDS, erase_devices
+    src = open_sources(spark, data_dir)
+    tables = {name: getattr(src, name)() for name in DEVICE_IDS}
+    return erase_devices(tables, devices, root or _job_dir(spark, data_dir, "device_erasure"))[1]
+
+
 def batch_reports_restartable(spark: SparkSession, data_dir: str, root: str | None = None,
                               chunk_size: int = 10, stop_after: int | None = None,
                               panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
@@ -548,7 +591,10 @@ def campaign_report_from_files_and_database(
         spark: SparkSession, data_dir: str, log_files: str, database_url: str, project_table: str = "project",
         properties: dict | None = None, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
         end=DEFAULT_END, households: bool = True, panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
-    """The campaign report with exposures from CSV log files and the project from a database."""
+    """The campaign report with exposures from CSV log files and the project from a database.
+
+    The other tables are files or partitioned folders in ``data_dir``.
+    """
     from footfall.sources.jdbc import read_jdbc_projects
     from footfall.sources.readers import read_exposure_log_csv
     inputs = ReportInputs.from_sources(

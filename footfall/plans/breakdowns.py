@@ -197,6 +197,27 @@ def campaign_conversion_leaderboard(inputs: ReportInputs, project_id: int, start
     )
 
 
+def campaign_overlap_matrix(log: DataFrame) -> DataFrame:
+    """Devices of every two campaigns that share at least one, and how many they share.
+
+    Device ids are shuffled once, to gather each device's campaigns.  Devices
+    with the same campaigns then count as one row, so pairs are formed for the
+    distinct sets of campaigns only; a campaign's own count is its pair with itself.
+    """
+    coded = log.select(campaign_code(F.col("guid")).alias("campaign"), "id").where("campaign is not null and id is not null")
+    sets = coded.groupBy("id").agg(F.array_sort(F.collect_set("campaign")).alias("campaigns")) \
+        .groupBy("campaigns").agg(F.count(F.lit(1)).alias("devices"))
+    firsts = sets.select("campaigns", "devices", F.posexplode("campaigns").alias("place", "campaign_a"))
+    pairs = firsts.select("campaign_a", "devices", F.explode(F.expr("slice(campaigns, place + 1, size(campaigns))")).alias("campaign_b"))
+    shared = materialize(pairs.groupBy("campaign_a", "campaign_b").agg(F.sum("devices").alias("shared")))
+    # One row per campaign.
+    sizes = shared.where("campaign_a = campaign_b").select("campaign_a", F.col("shared").alias("devices"))
+    return shared.where("campaign_a <> campaign_b") \
+        .join(sizes.withColumnRenamed("devices", "devices_a"), "campaign_a") \
+        .join(sizes.select(F.col("campaign_a").alias("campaign_b"), F.col("devices").alias("devices_b")), "campaign_b") \
+        .select("campaign_a", "campaign_b", "devices_a", "devices_b", "shared")
+
+
 def project_reach_matrix(inputs: ReportInputs, tag: str, start, end) -> DataFrame:
     """Zones, visitor pairs and converted devices of every project at once."""
     catalog = Z.zone_catalog(inputs.place, inputs.project)

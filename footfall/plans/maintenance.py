@@ -25,6 +25,7 @@ from footfall.sources.pixel_lines import parse_pixel_lines, quarantine_reasons
 from footfall.sources.sinks import (
     append_missing, path_exists, rename_path, empty_partitions, replace_partitions, replace_rows, replace_table, upsert, with_run_time,
 )
+from footfall.sources.versions import add_version, find_version, read_version
 
 POLYGON_EVENT_COLUMNS = [f.name for f in S.POLYGON_EVENT.fields]
 
@@ -185,6 +186,24 @@ def upsert_report_results(rows: DataFrame, table_path: str) -> DataFrame:
     return upsert(table_path, with_run_time(rows), ["request_id", "position"], RESULTS_DDL)
 
 
+RESULT_ROWS = "request_id bigint, position int, metric string, devices bigint"
+
+
+def add_report_version(inputs: ReportInputs, requests: DataFrame, root: str, panel_year: int = 2020) -> DataFrame:
+    """Answer all requests and keep the rows as the next version under ``root``; return them with its number."""
+    spark = requests.sparkSession
+    result = batch_reports(inputs, requests, panel_year)
+    version = add_version(spark, root, {"results": result.results, "rejected": result.rejected})
+    return report_version(spark, root, number=version.number)
+
+
+def report_version(spark: SparkSession, root: str, number: int | None = None, at: dt.datetime | None = None) -> DataFrame:
+    """What the reports said in a version: by number, by a time (the newest completed by then), or the newest."""
+    version = find_version(spark, root, number, at)
+    rows = read_version(spark, root, version, "results", RESULT_ROWS)
+    return rows.select(F.lit(version.number).cast("bigint").alias("version"), "*")
+
+
 def ordered_requests(requests: DataFrame, chunk_size: int) -> DataFrame:
     """Requests numbered in (requested_at, request_id) order and cut into chunks.
 

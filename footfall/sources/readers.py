@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.keys import as_date, day_key
 from footfall.sources import schemas as S
+from footfall.sources.pixel_lines import FIELDS_DDL, parse_timestamp
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,17 +34,20 @@ def read_exposure_log(spark: SparkSession, path: str) -> DataFrame:
 def read_exposure_log_csv(spark: SparkSession, path_glob: str) -> DataFrame:
     """Pixel log CSV files with a header line, columns bound by position.
 
-    The header names are ignored; a bad timestamp or empty field becomes null,
-    extra fields are dropped and short rows are padded with nulls.
+    Folders are read to any depth.  The header names are ignored; a bad
+    timestamp or empty field becomes null, extra fields are dropped and short
+    rows are padded with nulls.  Times and quotes follow the rules for log lines.
     """
-    return (
-        spark.read.schema(S.EXPOSURE_LOG)
+    rows = (
+        spark.read.schema(FIELDS_DDL)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("escape", '"')
+        .option("recursiveFileLookup", True)
         .csv(path_glob)
     )
+    return rows.select(parse_timestamp(F.col("ts")).alias("timestamp"), "id", "type", "guid")
 
 
 def read_pixel_log_lines(spark: SparkSession, path: str) -> DataFrame:

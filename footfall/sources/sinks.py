@@ -67,10 +67,15 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, colum
         spark.createDataFrame([], fields).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, as Spark itself reaches it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
