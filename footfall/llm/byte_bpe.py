@@ -15,6 +15,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +86,18 @@ def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", ids: str =
     the digest of the bytes that the ids decode to, which shows whether they
     hold the whole text.  Columns of these names are replaced.
     """
-    @F.pandas_udf("ids binary, digest string")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        bpe, rows = encoding(ranks), []
-        for text in texts:
-            found = encode(text or "", bpe)
-            rows.append((np.array(found, "<u4").tobytes(),
-                         hashlib.sha256(decode(found, bpe)).hexdigest() if decoded_sha256 else None))
-        return pd.DataFrame(rows, columns=["ids", "digest"])
+    kind = pa.struct([("ids", pa.binary()), ("digest", pa.string())])
+
+    @F.arrow_udf("ids binary, digest string")
+    def encoded(texts: pa.Array) -> pa.Array:
+        bpe, parts = encoding(ranks), [pa.array([], kind)]
+        # A few texts at a time: only packed results are held for the whole batch.
+        for at in range(0, len(texts), 256):
+            some = [encode(text or "", bpe) for text in texts.slice(at, 256).to_pylist()]
+            parts.append(pa.array([{
+                "ids": np.array(ids, "<u4").tobytes(),
+                "digest": hashlib.sha256(decode(ids, bpe)).hexdigest() if decoded_sha256 else None} for ids in some], kind))
+        return pa.concat_arrays(parts)
 
     result = encoded(F.col(text))
     return docs.withColumns({ids: result["ids"]} | ({decoded_sha256: result["digest"]} if decoded_sha256 else {}))
