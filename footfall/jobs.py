@@ -532,13 +532,16 @@ def incremental_daily_conversions(spark: SparkSession, data_dir: str, tag: str =
     return read_converted_days(spark, target)
 
 
-def report_results_upsert(spark: SparkSession, data_dir: str, path: str | None = None,
+def report_results_upsert(spark: SparkSession, data_dir: str, table: str = "footfall_current_results",
                           panel_year: int = DEFAULT_PANEL_YEAR) -> DataFrame:
-    """Batch report rows merged into a results table keyed by request and position."""
+    """Batch report rows merged into the named results table, keyed by request and position.
+
+    The table lives in the warehouse, where it survives the session.
+    """
     from footfall.plans.batch import batch_reports
     from footfall.plans.maintenance import upsert_report_results
     rows = batch_reports(inputs_of(spark, data_dir), open_sources(spark, data_dir).report_request(), panel_year).results
-    return upsert_report_results(rows, path or _job_dir(spark, data_dir, "report_results_upsert"))
+    return upsert_report_results(rows, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tables/{table}")
 
 
 def report_results_history(spark: SparkSession, data_dir: str, root: str | None = None,

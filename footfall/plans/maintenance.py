@@ -23,9 +23,9 @@ from footfall.plans.inputs import ReportInputs
 from footfall.sources import schemas as S
 from footfall.sources.pixel_lines import parse_pixel_lines, quarantine_reasons
 from footfall.sources.sinks import (
-    append_missing, path_exists, rename_path, empty_partitions, replace_partitions, replace_rows, replace_table, upsert, with_run_time,
+    append_missing, path_exists, rename_path, empty_partitions, replace_partitions, replace_rows, replace_table, with_run_time,
 )
-from footfall.sources.versions import add_version, find_version, read_version
+from footfall.sources.versions import add_version, find_version, read_version, upsert
 
 POLYGON_EVENT_COLUMNS = [f.name for f in S.POLYGON_EVENT.fields]
 
@@ -52,10 +52,14 @@ def conversion_zone_catalog(place: DataFrame, project: DataFrame, table: str) ->
     return replace_table(Z.zone_catalog(place, project), table)
 
 
-def compact_daily_device(panel: DataFrame, path: str) -> DataFrame:
-    """Compacted panel written partitioned by year, month, day; read back."""
-    replace_partitions(daily_device_compaction(panel), path, ["year", "month", "day"])
-    return panel.sparkSession.read.parquet(path).select(
+def compact_daily_device(panel: DataFrame, root: str) -> DataFrame:
+    """The compacted panel, partitioned by year, month and day, as the next version under ``root``; read back.
+
+    A version holds exactly the days that the panel has now.
+    """
+    compacted = daily_device_compaction(panel)
+    version = add_version(panel.sparkSession, root, {"daily_device": compacted}, S.TABLE_PARTITIONS)
+    return read_version(panel.sparkSession, root, version, "daily_device", compacted.schema).select(
         "advertiser_id", "app_id", "os", "event_count", "countries",
         F.col("year").cast("smallint"), F.col("month").cast("tinyint"), F.col("day").cast("tinyint"))
 
@@ -112,10 +116,10 @@ def ingest_pixel_lines(lines: DataFrame, table_path: str, quarantine_path: str)
     """
     spark = lines.sparkSession
     parsed = parse_pixel_lines(lines).withColumn("day", F.to_date("timestamp"))
-    replace_rows(parsed, table_path, "day", "file_name")
-    log_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
+    replace_rows(parsed, table_path, "day", "file_name", lines)
+    log_day = F.try_to_date(F.regexp_extract("file_name", r"(\d{4}/\d{2}/\d{2})", 1), "yyyy/MM/dd")
     quarantined = quarantine_reasons(lines).withColumn("log_day", log_day)
-    replace_rows(quarantined, quarantine_path, "log_day", "file_name")
+    replace_rows(quarantined, quarantine_path, "log_day", "file_name", lines)
     return spark.read.parquet(table_path).select(
         "file_name", F.col("line_no").cast("int"), "timestamp", "id", "type", "guid", F.col("day").cast("date"))
 
@@ -135,43 +139,35 @@ def conversion_sightings(inputs: ReportInputs, tag: str, project_id: int) -> Dat
 CONVERTED_DDL = "id string, first_d string"
 
 
-def _earlier_converted(spark: SparkSession, path: str, before: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(CONVERTED_DDL).parquet(path).where(F.col("first_d") < before).select("id")
-
-
-def convert_day(sightings: DataFrame, day, path: str) -> None:
-    """Add the devices first converted on load day ``day`` to the running table.
-
-    ``sightings`` are the campaign's ``conversion_sightings``.  The table is partitioned by first_d; the day's partition is rewritten
-    from the devices seen that day and absent from earlier partitions, so
-    processing a day again changes nothing.
-    """
-    key = day_key(as_date(day))
-    new = sightings.where(F.col("d") == key).select("id").distinct()
-    earlier = _earlier_converted(sightings.sparkSession, path, key)
-    if earlier is not None:
-        new = new.join(earlier, "id", "left_anti")
-    new = materialize(new.withColumn("first_d", F.lit(key)))
-    if earlier is not None and new.isEmpty():
-        empty_partitions(new.sparkSession, path, new.schema, "first_d", [key])
-    else:
-        replace_partitions(new, path, ["first_d"])
-
-
 def convert_days(sightings: DataFrame, start, end, path: str) -> None:
-    """Process load days start..end in one pass, equal to convert_day for each in order.
+    """Add the devices first converted on the load days start..end to the running table.
 
-    Each device lands in the partition of its first in-window day unless an
-    earlier partition already holds it.
+    ``sightings`` are the campaign's ``conversion_sightings``.  The table is
+    partitioned by first_d and holds each device once, on its first day:
+    devices of earlier partitions are left out, those that a late sighting moves to
+    an earlier day leave the later one, and days without devices are emptied.
+    So processing days again, one by one or at once, gives the same table.
     """
+    spark = sightings.sparkSession
     lo, hi = day_key(as_date(start)), day_key(as_date(end))
     firsts = sightings.where(F.col("d").between(lo, hi)).groupBy("id").agg(F.min("d").alias("first_d"))
-    earlier = _earlier_converted(sightings.sparkSession, path, lo)
-    if earlier is not None:
-        firsts = firsts.join(earlier, "id", "left_anti")
-    replace_partitions(materialize(firsts), path, ["first_d"])
+    if path_exists(spark, path):
+        held = spark.read.schema(CONVERTED_DDL).parquet(path).select("id", "first_d")
+        firsts = materialize(firsts.join(held.where(F.col("first_d") < lo), "id", "left_anti"))
+        later = held.where(F.col("first_d") > hi)
+        # Days, one row each.
+        moved = materialize(later.join(firsts.select("id"), "id", "left_semi").select("first_d").distinct())
+        stay = later.join(F.broadcast(moved), "first_d", "left_semi").join(firsts.select("id"), "id", "left_anti")
+        firsts = materialize(firsts.unionByName(stay.select("id", "first_d")))
+        touched = held.where(F.col("first_d").between(lo, hi)).select("first_d").unionByName(moved).distinct()
+        emptied = touched.join(firsts.select("first_d").distinct(), "first_d", "left_anti")
+        empty_partitions(spark, path, firsts.schema, "first_d", [row[0] for row in emptied.collect()])
+    replace_partitions(firsts, path, ["first_d"])
+
+
+def convert_day(sightings: DataFrame, day, path: str) -> None:
+    """Add the devices first converted on one load day; see ``convert_days``."""
+    convert_days(sightings, day, day, path)
 
 
 def read_converted_days(spark: SparkSession, path: str) -> DataFrame:
@@ -181,9 +177,9 @@ def read_converted_days(spark: SparkSession, path: str) -> DataFrame:
 RESULTS_DDL = "request_id bigint, position int, metric string, devices bigint, computed_at timestamp"
 
 
-def upsert_report_results(rows: DataFrame, table_path: str) -> DataFrame:
-    """Merge report rows into the results table keyed by (request_id, position)."""
-    return upsert(table_path, with_run_time(rows), ["request_id", "position"], RESULTS_DDL)
+def upsert_report_results(rows: DataFrame, root: str) -> DataFrame:
+    """Merge report rows into the results table under ``root``, keyed by (request_id, position)."""
+    return upsert(root, "results", with_run_time(rows), ["request_id", "position"], RESULTS_DDL)
 
 
 RESULT_ROWS = "request_id bigint, position int, metric string, devices bigint"

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.operators.sizing import materialize
+from footfall.operators.sizing import broadcast_if_small, materialize
+
+# Folder name of the partition whose column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -41,30 +44,37 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
-def replace_rows(df: DataFrame, path: str, partition_col: str, source_col: str) -> None:
-    """Replace the rows that came from the sources in ``df``; rows of other sources stay.
+def replace_rows(df: DataFrame, path: str, partition_col: str, source_col: str, sources: DataFrame) -> None:
+    """Replace all rows that came from ``sources``; rows of other sources stay.
 
-    Only partitions that ``df`` touches are rewritten.  A source is the value
-    of ``source_col``, such as the name of an ingested file.
+    A source is a value of ``source_col``, such as the name of an ingested file.
+    Rewritten are the partitions that ``df`` touches and those that hold rows of
+    these sources so far, also when none are left for them.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
         stored = spark.read.schema(df.schema).parquet(path)
-        touched = df.select(F.col(partition_col).alias("_touched")).distinct()
-        sources = df.select(F.col(source_col).alias("_source")).distinct()
-        others = (
-            stored.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
-            .join(sources, F.col(source_col).eqNullSafe(F.col("_source")), "left_anti")
-        )
+        named = broadcast_if_small(materialize(sources.select(F.col(source_col).alias("_source")).distinct()))
+        same = F.col(source_col).eqNullSafe(F.col("_source"))
+        df = materialize(df)
+        held = stored.join(named, same, "left_semi").select(F.col(partition_col).alias("_touched"))
+        # At most one row per partition.
+        touched = materialize(held.unionByName(df.select(F.col(partition_col).alias("_touched"))).distinct())
+        others = stored.join(F.broadcast(touched), F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi") \
+            .join(named, same, "left_anti")
         df = materialize(others.unionByName(df))
+        left = df.select(F.col(partition_col).alias("_left")).distinct()
+        emptied = touched.join(left, F.col("_touched").eqNullSafe(F.col("_left")), "left_anti")
+        empty_partitions(spark, path, df.schema, partition_col, [row[0] for row in emptied.collect()])
     replace_partitions(df, path, [partition_col])
 
 
-def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list[str]) -> None:
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> None:
     """Replace single partitions by ones without rows."""
     fields = T.StructType([field for field in schema if field.name != column])
     for value in values:
-        spark.createDataFrame([], fields).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+        folder = NULL_PARTITION if value is None else value
+        spark.createDataFrame([], fields).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
@@ -89,25 +99,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def upsert(target_path: str, source: DataFrame, keys: list[str], schema_ddl: str) -> DataFrame:
-    """Merge ``source`` into the Parquet table at ``target_path`` by ``keys``.
-
-    Target rows whose key occurs in the source are replaced, others kept.
-    The merged rows are checkpointed before the table is rewritten, so the
-    write never reads the files it replaces.
-    """
-    spark = source.sparkSession
-    if path_exists(spark, target_path):
-        target = spark.read.schema(schema_ddl).parquet(target_path)
-        kept = target.join(source.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.unionByName(source)
-    else:
-        merged = source
-    merged = materialize(merged)
-    merged.write.mode("overwrite").parquet(target_path)
-    return spark.read.schema(schema_ddl).parquet(target_path)
-
-
 def append_missing(target_path: str, source: DataFrame, keys: list[str], partition_cols: list[str],
                    target_scope=None) -> None:
     """Append source rows whose key is not yet in the target (insert-if-absent).

@@ -66,3 +66,18 @@ def find_version(spark: SparkSession, root: str, number: int | None = None, at:
 
 def read_version(spark: SparkSession, root: str, version: Version, table: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/{version.folder}/{table}")
+
+
+def upsert(target_root: str, table: str, source: DataFrame, keys: list[str], schema_ddl: str) -> DataFrame:
+    """Merge ``source`` into the newest version of a table by ``keys``, as a new version.
+
+    Rows whose key occurs in the source are replaced, others kept.  Readers see
+    the table as it was until the merged one is whole.
+    """
+    spark = source.sparkSession
+    merged = source
+    if versions(spark, target_root):
+        before = read_version(spark, target_root, find_version(spark, target_root), table, schema_ddl)
+        merged = before.join(source.select(*keys).distinct(), keys, "left_anti").unionByName(source)
+    version = add_version(spark, target_root, {table: merged})
+    return read_version(spark, target_root, version, table, schema_ddl)

@@ -54,6 +54,41 @@ def test_days_converted_one_by_one_equal_one_pass(spark, scratch):
         assert sorted(map(tuple, M.read_converted_days(spark, path).collect())) == [("a", "20200101"), ("c", "20200131")]
 
 
+def test_a_late_sighting_moves_a_device_to_its_earlier_day(spark, scratch):
+    ddl = "id string, d string"
+    before = spark.createDataFrame([("a", "20200105"), ("b", "20200106"), ("c", "20200106")], ddl)
+    after = before.union(spark.createDataFrame([("a", "20200103"), ("b", "20200102")], ddl))
+    for steps in ([("20200101", "20200110")], [("20200102", "20200102"), ("20200103", "20200103")]):
+        path = fresh(scratch, "late")
+        M.convert_days(before, "2020-01-01", "2020-01-10", path)
+        for lo, hi in steps:
+            M.convert_days(after, dt.datetime.strptime(lo, "%Y%m%d"), dt.datetime.strptime(hi, "%Y%m%d"), path)
+        assert sorted(map(tuple, M.read_converted_days(spark, path).collect())) == [
+            ("a", "20200103"), ("b", "20200102"), ("c", "20200106")]
+
+
+def test_a_corrected_log_file_replaces_its_old_rows_everywhere(spark, scratch):
+    # Made-up log lines: a time is corrected to another day, later the file has no data left.
+    def ingest(*rows):
+        lines = [(name, n, text) for name, texts in rows for n, text in enumerate(["header", *texts], 1)]
+        out = M.ingest_pixel_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"), f"{root}/t", f"{root}/q")
+        return sorted((r.file_name, r.line_no, str(r.day)) for r in out.collect())
+
+    root = fresh(scratch, "corrected")
+    ingest(("f", ["2020-01-01 00:00:00,a,t,g", "bad,b,t,g"]), ("g", ["2020-01-01 00:00:00,c,t,g"]))
+    assert ingest(("f", ["2020-01-02 00:00:00,a,t,g", "2020-01-02 00:00:00,b,t,g"])) == [
+        ("f", 2, "2020-01-02"), ("f", 3, "2020-01-02"), ("g", 2, "2020-01-01")]
+    assert spark.read.parquet(f"{root}/q").count() == 0
+    assert ingest(("f", [])) == [("g", 2, "2020-01-01")]
+
+
+def test_compaction_drops_days_that_left_the_panel(spark, data_dir, scratch):
+    path, panel = fresh(scratch, "compaction"), Sources(spark, data_dir).daily_device()
+    M.compact_daily_device(panel, path)
+    left = M.compact_daily_device(panel.where("month <> 3"), path)
+    assert left.count() > 0 and left.where("month = 3").count() == 0
+
+
 def test_campaigns_run_in_turn_keep_to_their_own_devices(spark, data_dir):
     for tag in (jobs.DEFAULT_TAG, "cmp", jobs.DEFAULT_TAG):
         held = {r.id for r in jobs.incremental_daily_conversions(spark, data_dir, tag=tag).collect()}
