@@ -10,6 +10,7 @@ makes a bucket large, and an answer holds no keys, only packed numbers.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -28,6 +29,19 @@ ASKED = "block long, bucket int, keys binary, counts binary"
 ANSWERED = "block long, bucket int, totals binary"
 
 
+def tidied(result):
+    """``result``, once the memory that computing it left free is back with the machine.
+
+    Python workers outlive their tasks.  Without this, an idle one keeps what
+    its largest block took, beside the tasks that run after it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+    return result
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Non-negative integers in the narrowest type that holds them, behind a byte with its width."""
     kind = np.min_scalar_type(int(numbers.max(initial=0)))

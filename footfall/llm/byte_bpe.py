@@ -20,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.blocks import tidied
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A space before a visible character always begins a new word of the pattern:
@@ -97,7 +99,7 @@ def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", ids: str =
             parts.append(pa.array([{
                 "ids": np.array(ids, "<u4").tobytes(),
                 "digest": hashlib.sha256(decode(ids, bpe)).hexdigest() if decoded_sha256 else None} for ids in some], kind))
-        return pa.concat_arrays(parts)
+        return tidied(pa.concat_arrays(parts))
 
     result = encoded(F.col(text))
     return docs.withColumns({ids: result["ids"]} | ({decoded_sha256: result["digest"]} if decoded_sha256 else {}))

@@ -352,13 +352,14 @@ def without_repeats(docs: DataFrame, text: str = "text", counts: bool = True) ->
     texts = blocks.by_block(dealt, n_blocks)
     buckets = n_blocks * (blocks.BLOCK_BYTES // 25) // BUCKET_KEYS + 1
     plain = blocks.by_block(dealt.select("block", "row", "text"), n_blocks)
-    asked = plain.groupBy("block").applyInArrow(lambda block: _ask(buckets, block), ASKED)
+    asked = plain.groupBy("block").applyInArrow(lambda block: blocks.tidied(_ask(buckets, block)), ASKED)
     firsts = blocks.stored(asked.groupBy("bucket").applyInArrow(_first_places, FIRSTS))
     rows_asked = plain.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(
-        lambda block, found: _ask_rows(buckets, block, found), ASKED)
+        lambda block, found: blocks.tidied(_ask_rows(buckets, block, found)), ASKED)
     row_firsts = blocks.stored(rows_asked.groupBy("bucket").applyInArrow(_first_places, FIRSTS))
     firsts = firsts.withColumn("long", F.lit(False)).unionByName(row_firsts.withColumn("long", F.lit(True)))
-    chains = blocks.stored(plain.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_chain, CHAINS))
+    chains = blocks.stored(plain.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(
+        lambda block, found: blocks.tidied(_chain(block, found)), CHAINS))
     # A passage that many documents repeat is quoted once and then joined to all its chains.
     at = ["of_block", "of_doc", "of_start", "of_stop"]
     places = texts.groupBy("block").cogroup(chains.select(*at).distinct().groupBy("of_block")).applyInArrow(
@@ -368,7 +369,7 @@ def without_repeats(docs: DataFrame, text: str = "text", counts: bool = True) ->
     schema = ", ".join([*[f"kept_{i} {kinds[f'kept_{i}']}" for i in range(len(columns))],
                         "text string, removed_words long, removed_passages long"])
     out = texts.groupBy("block").cogroup(quoted.groupBy("block")).applyInArrow(
-        lambda block, found: _remove(columns, block, found), schema)
+        lambda block, found: blocks.tidied(_remove(columns, block, found)), schema)
     named = out.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(columns)],
                        F.col("text").alias(text), *new)
     return named.select(*[c for c in docs.columns if c.lower() not in new], *new)

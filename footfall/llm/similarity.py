@@ -191,11 +191,11 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     texts = blocks.by_block(dealt.select("block", "row", "text"), n_blocks)
     buckets = n_blocks * (blocks.BLOCK_BYTES // 6 // CLASSES) // BUCKET_KEYS + 1
     asked = texts.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(
-        lambda block, some: _ask(width, buckets, block, some), blocks.ASKED)
+        lambda block, some: blocks.tidied(_ask(width, buckets, block, some)), blocks.ASKED)
     answers = blocks.stored(blocks.totals(asked))
     known = answers.unionByName(chosen, allowMissingColumns=True)
     sets = blocks.stored(texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        lambda block, some: _prefixes(width, percent, block, some),
+        lambda block, some: blocks.tidied(_prefixes(width, percent, block, some)),
         "row long, n long, extra int, shingles binary, meets array<long>"))
 
     meets = sets.select("row", F.explode("meets").alias("shingle"))
@@ -211,7 +211,7 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
         "row", "leader", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"))
     tasks = F.pmod(F.xxhash64("leader", "tile"), F.lit(16 * n_blocks))
     links = blocks.stored(placed.join(sets.drop("meets"), "row").withColumn("task", tasks).groupBy("task").applyInArrow(
-        lambda group: _links(percent, group), "src long, dst long"))
+        lambda group: blocks.tidied(_links(percent, group)), "src long, dst long"))
 
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     joined = connected_components(both.select(F.col("src").alias("id")).distinct(), both)
