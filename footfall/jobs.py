@@ -440,6 +440,19 @@ def visit_lift_report(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG
     return _lift(inputs_of(spark, data_dir), tag, project_id, start, end, panel_year)
 
 
+def place_passers_by(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG, project_id: int = DEFAULT_PROJECT,
+                     start=DEFAULT_START, end=DEFAULT_END, radius_m: float = 1000) -> DataFrame:
+    """Exposed devices that entered each conversion place, and those that only came near."""
+    from footfall.plans.movement import place_passers_by as _passers
+    return _passers(inputs_of(spark, data_dir), tag, project_id, start, end, radius_m)
+
+
+def impossible_travel_audit(spark: SparkSession, data_dir: str, max_kmh: float = 1000, min_km: float = 50) -> DataFrame:
+    """Devices whose sightings jump faster than anyone can travel."""
+    from footfall.plans.movement import impossible_travel_audit as _audit
+    return _audit(open_sources(spark, data_dir).polygon_event(), max_kmh, min_km)
+
+
 # --- writers ---------------------------------------------------------------
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str, *parameters) -> str:
