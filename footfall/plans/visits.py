@@ -14,39 +14,55 @@ from footfall.plans.inputs import ReportInputs
 MICROS = 1_000_000
 
 
-def sessions(sightings: DataFrame, keys: list[str], gap_minutes: int, start: str, end: str, count: str) -> DataFrame:
+def sessions(sightings: DataFrame, keys: list[str], gap_minutes: int, *counts: str) -> DataFrame:
     """Join rows into runs per ``keys`` in which each starts at most ``gap_minutes`` after all before it ended.
 
-    ``start`` and ``end`` are microseconds; a run's ``count`` is the sum of its rows'.
+    A row lasts from ``first`` to ``last``, in microseconds; a run's ``counts`` are the sums of its rows'.
     """
-    order = Window.partitionBy(*keys).orderBy(start, end)
-    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = (reached.isNull() | (F.col(start) - reached > gap_minutes * 60 * MICROS)).cast("int")
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (reached.isNull() | (F.col("first") - reached > gap_minutes * 60 * MICROS)).cast("int")
     numbered = sightings.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return numbered.groupBy(*keys, "_run").agg(
-        F.min(start).alias(start), F.max(end).alias(end), F.sum(count).alias(count)).drop("_run")
+        F.min("first").alias("first"), F.max("last").alias("last"), *[F.sum(c).alias(c) for c in counts]).drop("_run")
+
+
+VISIT_KEYS = ["advertiser_id", "polygon_id"]
+
+
+def day_runs(once: DataFrame, gap_minutes: int) -> DataFrame:
+    """Visits within each UTC day, from sightings that have a device, a polygon and a time and are listed once.
+
+    A hot device, such as the placeholder id, is so spread over many tasks;
+    only its few partial visits of each day then have to meet.
+    """
+    moments = once.groupBy(*VISIT_KEYS, F.unix_micros("created_on").alias("first")) \
+        .agg(F.count(F.lit(1)).alias("sightings")).withColumn("last", F.col("first"))
+    return sessions(moments.withColumn("_day", day_of(F.col("first"))), [*VISIT_KEYS, "_day"], gap_minutes, "sightings").drop("_day")
+
+
+def as_visits(runs: DataFrame) -> DataFrame:
+    """Runs with their times and length of stay."""
+    return runs.select(
+        *VISIT_KEYS, F.timestamp_micros("first").alias("visit_start"), F.timestamp_micros("last").alias("visit_end"),
+        "sightings", F.expr(f"(last - first) div {MICROS}").alias("dwell_seconds"))
+
+
+def placed_sightings(events: DataFrame) -> DataFrame:
+    """Sightings that can belong to a visit, once each: repeated deliveries are equal in these columns."""
+    return events.where("advertiser_id is not null and polygon_id is not null and created_on is not null") \
+        .select(*VISIT_KEYS, "created_on", "event_id").distinct()
 
 
 def visit_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits: longest runs of one device's sightings in one polygon without a gap above ``gap_minutes``.
 
-    Sightings are first joined within slices of a day, so a hot device such as
-    the placeholder id is spread over many tasks; only the few partial visits
-    of each slice are then joined across slices.  Repeated deliveries (by
-    event_id) count once; sightings without device, polygon or time are left
-    out.  The order of the rows and the load day change nothing.
+    Repeated deliveries (by event_id) count once; sightings without device,
+    polygon or time are left out.  The order of the rows and the load day
+    change nothing.
     """
-    placed = events.where("advertiser_id is not null and polygon_id is not null and created_on is not null")
-    keys = ["advertiser_id", "polygon_id"]
-    # Repeated deliveries are equal rows, so they agree in every column grouped by.
-    once = placed.select(*keys, F.unix_micros("created_on").alias("first"), "event_id").distinct()
-    moments = once.groupBy(*keys, "first").agg(F.count(F.lit(1)).alias("sightings")).withColumn("last", F.col("first"))
-    partial = sessions(moments.withColumn("_slice", day_of(F.col("first"))), [*keys, "_slice"], gap_minutes, "first", "last", "sightings")
-    whole = sessions(partial.drop("_slice"), keys, gap_minutes, "first", "last", "sightings")
-    return whole.select(
-        *keys, F.timestamp_micros("first").alias("visit_start"), F.timestamp_micros("last").alias("visit_end"),
-        "sightings", F.expr(f"(last - first) div {MICROS}").alias("dwell_seconds"))
+    return as_visits(sessions(day_runs(placed_sightings(events), gap_minutes), VISIT_KEYS, gap_minutes, "sightings"))
 
 
 def zone_days(inputs: ReportInputs, project_id: int, start, end) -> DataFrame:

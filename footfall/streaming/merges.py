@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from footfall.sources.sinks import path_exists
 
 
-def _previous_newest(spark: SparkSession, root: str, batch_id: int):
+def previous_newest(spark: SparkSession, root: str, batch_id: int):
     path = f"{root}/progress"
     if not path_exists(spark, path):
         return None
@@ -32,14 +32,14 @@ def _previous_newest(spark: SparkSession, root: str, batch_id: int):
     return progress.where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
 
 
-def _record_newest(rows: DataFrame, time_col: str, root: str, batch_id: int) -> None:
+def record_newest(rows: DataFrame, time_col: str, root: str, batch_id: int) -> None:
     newest = rows.agg(F.max(time_col).alias("newest"))
     newest.write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
 
 
 def _within_allowance(rows: DataFrame, time_col: str, root: str, batch_id: int,
                       lateness: dt.timedelta) -> DataFrame:
-    previous = _previous_newest(rows.sparkSession, root, batch_id)
+    previous = previous_newest(rows.sparkSession, root, batch_id)
     if previous is None:
         return rows
     return rows.where(F.col(time_col) >= F.lit(previous - lateness))
@@ -62,7 +62,7 @@ def _insert_absent(rows: DataFrame, path: str, keys: list[str], day_col: str) ->
     rows.repartition(day_col, spread).write.mode("append").partitionBy(day_col).parquet(path)
 
 
-def _run(stream: DataFrame, write_batch, checkpoint: str) -> None:
+def run_batches(stream: DataFrame, write_batch, checkpoint: str) -> None:
     (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
@@ -83,10 +83,10 @@ def run_campaign_hourly_counts(exposures: DataFrame, root: str, checkpoint: str,
          .write.mode("overwrite").parquet(f"{root}/impressions/batch_id={batch_id}"))
         _insert_absent(kept.select("guid", "hour_start", "id", F.to_date("hour_start").alias("day")),
                        f"{root}/devices", ["guid", "hour_start", "id"], "day")
-        _record_newest(rows, "timestamp", root, batch_id)
+        record_newest(rows, "timestamp", root, batch_id)
         rows.unpersist()
 
-    _run(exposures, write_batch, checkpoint)
+    run_batches(exposures, write_batch, checkpoint)
 
 
 def read_campaign_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -117,10 +117,10 @@ def run_polygon_daily_visitors(events: DataFrame, root: str, checkpoint: str,
         rows = rows.persist()
         kept = _within_allowance(rows, "created_on", root, batch_id, lateness)
         _insert_absent(kept.drop("created_on"), f"{root}/events", ["event_id"], "day")
-        _record_newest(rows, "created_on", root, batch_id)
+        record_newest(rows, "created_on", root, batch_id)
         rows.unpersist()
 
-    _run(events, write_batch, checkpoint)
+    run_batches(events, write_batch, checkpoint)
 
 
 def read_polygon_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
