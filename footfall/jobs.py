@@ -418,6 +418,20 @@ def batch_campaign_reports(spark: SparkSession, data_dir: str, panel_year: int =
     return replace_table(result.results, results_table)
 
 
+def batch_campaign_reports_by_os(spark: SparkSession, data_dir: str, panel_year: int = DEFAULT_PANEL_YEAR,
+                                 results_table: str = "footfall_report_results_by_os",
+                                 rejected_table: str = "footfall_rejected_requests_by_os") -> DataFrame:
+    """Exposed, matched and converted devices of every stored report request per OS, written as a table.
+
+    Requests that cannot run go to ``rejected_table`` with their reason.
+    """
+    from footfall.plans.batch import batch_reports_by_os
+    from footfall.sources.sinks import replace_table
+    result = batch_reports_by_os(inputs_of(spark, data_dir), open_sources(spark, data_dir).report_request(), panel_year)
+    replace_table(result.rejected, rejected_table)
+    return replace_table(result.results, results_table)
+
+
 # --- visits ----------------------------------------------------------------
 
 def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -453,6 +467,28 @@ def impossible_travel_audit(spark: SparkSession, data_dir: str, max_kmh: float =
     return _audit(open_sources(spark, data_dir).polygon_event(), max_kmh, min_km)
 
 
+# --- sites and routes ------------------------------------------------------
+
+def ad_site_selection(spark: SparkSession, data_dir: str, project_id: int = DEFAULT_PROJECT, start=DEFAULT_START,
+                      end=DEFAULT_END, k: int = 10) -> DataFrame:
+    """The ad sites that together reach most of a project's visitors."""
+    from footfall.plans.sites import ad_site_selection as _sites
+    return _sites(inputs_of(spark, data_dir), project_id, start, end, k)
+
+
+def chain_footfall_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly visitors of every chain as a share of the active panel."""
+    from footfall.plans.sites import chain_footfall_trends as _trends
+    return _trends(inputs_of(spark, data_dir))
+
+
+def frequent_place_sequences(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                             min_percent: float = 2) -> DataFrame:
+    """The orders in which many devices visit places."""
+    from footfall.plans.sites import frequent_place_sequences as _sequences
+    return _sequences(open_sources(spark, data_dir).polygon_event(), start, end, min_percent)
+
+
 # --- writers ---------------------------------------------------------------
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str, *parameters) -> str:

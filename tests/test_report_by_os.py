@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from footfall.plans import breakdowns as B
+from footfall.plans.batch import batch_reports_by_os
 from footfall.plans.inputs import ReportInputs
 from footfall.sources import schemas as S
 from tests.fixtures import TS, frame
@@ -67,3 +68,23 @@ def test_large_audience_path_gives_the_same_rows(inputs):
     small = rows(B.campaign_report_by_os(inputs, "c1", 1, *WINDOW))
     large = rows(B.campaign_report_by_os(inputs, "c1", 1, *WINDOW, broadcast_rows=0))
     assert small == large
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_batch_by_os_equals_the_lone_reports(spark, inputs, broadcast_rows):
+    ask = lambda n, tag, project, first, last: {
+        "request_id": n, "guid_tag": tag, "project_id": project, "date_from": dt.date.fromisoformat(first), "date_to": dt.date.fromisoformat(last)}
+    windows = [("2020-01-01", "2020-01-31"), ("2020-01-06", "2020-02-01"), ("2020-02-01", "2020-01-01")]
+    asked = [ask(n, tag, 1, *window) for n, (tag, window) in enumerate([(t, w) for t in ("c1", "c2", "") for w in windows])]
+    requests = frame(spark, S.REPORT_REQUEST, [*asked, ask(90, "c1", 9, *windows[0]), ask(91, None, 1, *windows[0])])
+    result = batch_reports_by_os(inputs, requests, broadcast_rows=broadcast_rows)
+    found = {(r.request_id, r.position, r.metric, r.os): r.devices for r in result.results.collect()}
+    want = {}
+    for r in asked:
+        for os, counts in rows(B.campaign_report_by_os(inputs, r["guid_tag"], 1, r["date_from"], r["date_to"])).items():
+            for position, metric, devices in zip((1, 2, 4), ("exposed", "matched", "converted"), counts):
+                # The batch also counts the null id, which c1 has, as one unknown exposed device.
+                null = metric == "exposed" and os == "unknown" and r["guid_tag"] != "c2"
+                want[r["request_id"], position, metric, os] = devices + null
+    assert found == want
+    assert {(r.request_id, r.reason) for r in result.rejected.collect()} == {(90, "unknown_project"), (91, "null_tag")}
