@@ -54,7 +54,7 @@ def chain_footfall_trends(inputs: ReportInputs) -> DataFrame:
         return F.to_date(F.date_trunc("week", day))
 
     # Impossible dates, such as 30 February, become null and drop out.
-    day = F.try_to_date(F.format_string("%04d-%02d-%02d", *[F.col(c).cast("int") for c in ("year", "month", "day")]), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.format_string("%04d-%02d-%02d", *[F.col(c).cast("int") for c in ("year", "month", "day")]), "yyyy-MM-dd")
     panel = materialize(inputs.daily_device.where("advertiser_id is not null")
                         .select(F.col("advertiser_id").alias("id"), week(day).alias("week_start")).where("week_start is not null").distinct())
     sizes = materialize(panel.groupBy("week_start").agg(F.count(F.lit(1)).alias("panel")))

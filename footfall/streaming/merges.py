@@ -45,6 +45,17 @@ def _within_allowance(rows: DataFrame, time_col: str, root: str, batch_id: int,
     return rows.where(F.col(time_col) >= F.lit(previous - lateness))
 
 
+def spread_days(rows: DataFrame, day_col: str, n_days: int, *keys: str) -> DataFrame:
+    """Rows dealt to writers so that a folder per day gets few files.
+
+    A batch of a few days keeps every writer busy; a batch spanning many
+    days writes one file per day instead of one per day and task.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.hash(*keys), F.lit(max(1, partitions // max(1, n_days))))
+    return rows.repartition(day_col, spread)
+
+
 def _insert_absent(rows: DataFrame, path: str, keys: list[str], day_col: str) -> None:
     """Append rows whose key (nulls equal) the table lacks; only touched days are compared."""
     spark = rows.sparkSession
@@ -54,12 +65,7 @@ def _insert_absent(rows: DataFrame, path: str, keys: list[str], day_col: str) ->
         existing = spark.read.schema(rows.schema).parquet(path).where(F.col(day_col).isin(days))
         cond = [rows[k].eqNullSafe(existing[k]) for k in keys]
         rows = rows.join(existing.select(*keys), cond, "left_anti")
-    # A batch of a few days keeps every writer busy; a batch spanning many
-    # days writes one file per day instead of one per day and task.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writers = max(1, partitions // max(1, len(days)))
-    spread = F.pmod(F.hash(*keys), F.lit(writers))
-    rows.repartition(day_col, spread).write.mode("append").partitionBy(day_col).parquet(path)
+    spread_days(rows, day_col, len(days), *keys).write.mode("append").partitionBy(day_col).parquet(path)
 
 
 def run_batches(stream: DataFrame, write_batch, checkpoint: str) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from footfall.plans.visits import MICROS, VISIT_KEYS, as_visits, day_runs, placed_sightings, sessions
 from footfall.sources.sinks import path_exists
-from footfall.streaming.merges import previous_newest, record_newest, run_batches
+from footfall.streaming.merges import previous_newest, record_newest, run_batches, spread_days
 
 SIGHTINGS = "advertiser_id string, polygon_id long, created_on timestamp, event_id long, batch_id long, day date"
 VISITS = "advertiser_id string, polygon_id long, first long, last long, sightings long, batch_id long"
@@ -51,7 +51,8 @@ def _new_sightings(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     days = [r.day for r in rows.select("day").distinct().collect()]
     known = _earlier(spark, f"{root}/sightings", SIGHTINGS, batch_id).where(F.col("day").isin(days))
     path = f"{root}/sightings/batch_id={batch_id}"
-    rows.join(known, ["day", "event_id"], "left_anti").write.mode("overwrite").partitionBy("day").parquet(path)
+    new = rows.join(known, ["day", "event_id"], "left_anti")
+    spread_days(new, "day", len(days), "event_id").write.mode("overwrite").partitionBy("day").parquet(path)
     return _earlier(spark, f"{root}/sightings", SIGHTINGS, batch_id + 1).where(F.col("batch_id") == batch_id)
 
 
