@@ -8,10 +8,12 @@ brings into a table partitioned by day (skipping tuples already there, so a
 replayed batch adds nothing) and the counts are ordinary distributed
 aggregations over that table.
 
-Lateness works like a watermark: the newest event time of the earlier
-micro-batches, minus the allowance, is the cut-off below which new rows are
-ignored.  The newest time of each batch is recorded in a small progress table
-keyed by batch id, so a restart derives the same cut-off.
+Lateness works like a watermark: rows up to the allowance behind the newest
+event time of the earlier micro-batches update their day at once.  Rows
+further behind, or without a time, could belong to any day, so they are only
+logged, one folder per micro-batch, and join the counts when these are read.
+The newest time of each batch is recorded in a small progress table keyed by
+batch id, so a restart derives the same cut-off.
 """
 
 from __future__ import annotations
@@ -37,12 +39,24 @@ def record_newest(rows: DataFrame, time_col: str, root: str, batch_id: int) -> N
     newest.write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
 
 
-def _within_allowance(rows: DataFrame, time_col: str, root: str, batch_id: int,
-                      lateness: dt.timedelta) -> DataFrame:
+def _split_late(rows: DataFrame, time_col: str, root: str, batch_id: int,
+                lateness: dt.timedelta) -> tuple[DataFrame, DataFrame]:
+    """Rows within the allowance, and those further behind or without a time."""
     previous = previous_newest(rows.sparkSession, root, batch_id)
-    if previous is None:
-        return rows
-    return rows.where(F.col(time_col) >= F.lit(previous - lateness))
+    in_time = F.col(time_col).isNotNull()
+    if previous is not None:
+        in_time = in_time & (F.col(time_col) >= F.lit(previous - lateness))
+    return rows.where(in_time), rows.where(~F.coalesce(in_time, F.lit(False)))
+
+
+def _log_late(rows: DataFrame, root: str, batch_id: int) -> None:
+    rows.distinct().write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+
+
+def _with_late(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The rows of a table and of the late log, each once."""
+    stored, late = (spark.read.schema(schema).parquet(f"{root}/{name}") for name in (table, "late"))
+    return stored.unionByName(late.drop("batch_id")).distinct()
 
 
 def spread_days(rows: DataFrame, day_col: str, n_days: int, *keys: str) -> DataFrame:
@@ -84,11 +98,12 @@ def run_campaign_hourly_counts(exposures: DataFrame, root: str, checkpoint: str,
         rows = batch.where(F.col("guid").isNotNull() & F.col("timestamp").isNotNull()).select(
             "guid", "id", "timestamp", F.date_trunc("hour", "timestamp").alias("hour_start"))
         rows = rows.persist()
-        kept = _within_allowance(rows, "timestamp", root, batch_id, lateness)
-        (kept.groupBy("guid", "hour_start").agg(F.count(F.lit(1)).alias("impressions"))
+        (rows.groupBy("guid", "hour_start").agg(F.count(F.lit(1)).alias("impressions"))
          .write.mode("overwrite").parquet(f"{root}/impressions/batch_id={batch_id}"))
-        _insert_absent(kept.select("guid", "hour_start", "id", F.to_date("hour_start").alias("day")),
-                       f"{root}/devices", ["guid", "hour_start", "id"], "day")
+        recent, late = (part.select("guid", "hour_start", "id", F.to_date("hour_start").alias("day"))
+                        for part in _split_late(rows, "timestamp", root, batch_id, lateness))
+        _insert_absent(recent, f"{root}/devices", ["guid", "hour_start", "id"], "day")
+        _log_late(late, root, batch_id)
         record_newest(rows, "timestamp", root, batch_id)
         rows.unpersist()
 
@@ -102,7 +117,7 @@ def read_campaign_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("guid", "hour_start").agg(F.sum("impressions").alias("impressions"))
     )
     devices = (
-        spark.read.schema("guid string, hour_start timestamp, id string, day date").parquet(f"{root}/devices")
+        _with_late(spark, root, "devices", "guid string, hour_start timestamp, id string, day date")
         .groupBy("guid", "hour_start").agg(F.count(F.lit(1)).alias("devices"))
     )
     return impressions.join(devices, ["guid", "hour_start"]).select(
@@ -113,16 +128,17 @@ def run_polygon_daily_visitors(events: DataFrame, root: str, checkpoint: str,
                                lateness: dt.timedelta = dt.timedelta(days=10)) -> None:
     """Distinct sighting events per polygon and UTC day of sighting, from a sighting stream.
 
-    Repeated deliveries carry the same event id and time, so keeping one row
+    Sightings without a time form a day of their own, the null day.  Repeated deliveries carry the same event id and time, so keeping one row
     per event id in the day's partition counts each event once.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("created_on").isNotNull()).select(
+        rows = batch.select(
             "event_id", "polygon_id", "advertiser_id", "created_on", F.to_date("created_on").alias("day"))
         rows = rows.persist()
-        kept = _within_allowance(rows, "created_on", root, batch_id, lateness)
-        _insert_absent(kept.drop("created_on"), f"{root}/events", ["event_id"], "day")
+        recent, late = (part.drop("created_on") for part in _split_late(rows, "created_on", root, batch_id, lateness))
+        _insert_absent(recent, f"{root}/events", ["event_id"], "day")
+        _log_late(late, root, batch_id)
         record_newest(rows, "created_on", root, batch_id)
         rows.unpersist()
 
@@ -130,8 +146,7 @@ def run_polygon_daily_visitors(events: DataFrame, root: str, checkpoint: str,
 
 
 def read_polygon_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
-    events = spark.read.schema(
-        "event_id long, polygon_id long, advertiser_id string, day date").parquet(f"{root}/events")
+    events = _with_late(spark, root, "events", "event_id long, polygon_id long, advertiser_id string, day date")
     return (
         events.groupBy("polygon_id", "day")
         .agg(F.count_distinct("advertiser_id").alias("visitors"), F.count(F.lit(1)).alias("sightings"))

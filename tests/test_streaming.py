@@ -90,16 +90,34 @@ def test_hourly_counts_take_late_rows(spark, scratch):
     assert got == {(hour, 3, 2), (hour + dt.timedelta(days=3), 1, 1)}
 
 
-def test_hourly_counts_ignore_rows_beyond_the_allowance(spark, scratch):
+def test_hourly_counts_include_rows_beyond_the_allowance(spark, scratch):
     feed, sink, ckpt = _dirs(scratch, "hourly_late")
     run = lambda: M.run_campaign_hourly_counts(read_folder_stream(spark, feed, S.EXPOSURE_LOG), sink, ckpt)
-    _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T, "id": "a", "guid": "g"}], feed)
+    week = dt.timedelta(days=8)
+    _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T, "id": "a", "guid": "g"}, {"timestamp": T - week, "id": "b", "guid": "g"}], feed)
     run()
-    _deliver(spark, S.EXPOSURE_LOG, [{"timestamp": T - dt.timedelta(days=8), "id": "b", "guid": "g"},
-                                     {"timestamp": T - dt.timedelta(days=6), "id": "c", "guid": "g"}], feed)
+    late = [{"timestamp": T - week, "id": i, "guid": "g"} for i in ("b", "c", None)]
+    _deliver(spark, S.EXPOSURE_LOG, [*late, {"timestamp": T - dt.timedelta(days=6), "id": "c", "guid": "g"}], feed)
     run()
-    hours = {r.hour_start for r in M.read_campaign_hourly_counts(spark, sink).collect()}
-    assert hours == {T.replace(minute=0), (T - dt.timedelta(days=6)).replace(minute=0)}
+    _deliver(spark, S.EXPOSURE_LOG, late, feed)
+    run()
+    got = {(r.hour_start, r.impressions, r.devices) for r in M.read_campaign_hourly_counts(spark, sink).collect()}
+    hour = T.replace(minute=0)
+    assert got == {(hour, 1, 1), (hour - week, 7, 3), (hour - dt.timedelta(days=6), 1, 1)}
+
+
+def test_polygon_daily_visitors_include_late_and_timeless_sightings(spark, scratch):
+    feed, sink, ckpt = _dirs(scratch, "daily_late")
+    run = lambda: M.run_polygon_daily_visitors(read_folder_stream(spark, feed, S.POLYGON_EVENT), sink, ckpt)
+    old = T - dt.timedelta(days=30)
+    row = lambda n, polygon, i, time: {"event_id": n, "polygon_id": polygon, "advertiser_id": i, "created_on": time, "d": "20200501"}
+    first = [row(1, 1, "a", T), row(2, 1, "a", old), row(3, None, "a", None)]
+    _deliver(spark, S.POLYGON_EVENT, first, feed)
+    run()
+    _deliver(spark, S.POLYGON_EVENT, [*first, row(4, 1, "b", old), row(5, None, None, None)], feed)
+    run()
+    got = {(r.polygon_id, r.day, r.visitors, r.sightings) for r in M.read_polygon_daily_visitors(spark, sink).collect()}
+    assert got == {(1, T.date(), 1, 1), (1, old.date(), 2, 2), (None, None, 1, 2)}
 
 
 def test_polygon_daily_visitors_count_events_once_across_restarts(spark, scratch):
