@@ -7,17 +7,22 @@ with lg_k = 14 is about 0.8 %; small sets are counted exactly by the sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 HLL_LG_K = 14
 
 
+def id_sketch(column: str, lg_k: int = HLL_LG_K) -> Column:
+    """HLL sketch of distinct non-null strings; the mark in front lets it count the empty one too."""
+    return F.hll_sketch_agg(F.concat(F.lit("#"), F.col(column)), lg_k)
+
+
 def approx_distinct_by(df: DataFrame, key: str, value: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per ``key``: HLL estimate of distinct non-null ``value``."""
     return df.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(out))
+        F.hll_sketch_estimate(id_sketch(value, lg_k)).cast("double").alias(out))
 
 
 def approx_exposed_count(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -34,7 +39,7 @@ def approx_daily_reach(exposures: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     daily = (
         exposures.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"))
-        .agg(F.hll_sketch_agg("id", lg_k).alias("sketch"))
+        .agg(id_sketch("id", lg_k).alias("sketch"))
     )
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(

@@ -17,6 +17,7 @@ from footfall.functions.keys import PLACEHOLDER_ID, as_date, campaign_code
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
 from footfall.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, broadcast_when_small, materialize
+from footfall.operators.sketches import id_sketch
 from footfall.plans.inputs import ReportInputs
 
 FREQUENCY_BUCKETS = ("1", "2", "3", "4", "5", "6-10", "11+")
@@ -348,7 +349,7 @@ def approx_audience_overlap(inputs: ReportInputs, tag: str, start, end, lg_k: in
     """
     exposed = _non_null_exposed(inputs, tag)
     # one scalar: the campaign's estimate is the same for every project
-    exposed_est = exposed.agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k))).first()[0] or 0
+    exposed_est = exposed.agg(F.hll_sketch_estimate(id_sketch("id", lg_k))).first()[0] or 0
     project_polys = Z.zone_catalog(inputs.place, inputs.project).select("project_id", "polygon_id").distinct()
     seen = (
         Z.visit_window_events(inputs.polygon_event, as_date(start), as_date(end))
@@ -359,7 +360,7 @@ def approx_audience_overlap(inputs: ReportInputs, tag: str, start, end, lg_k: in
     per_project = (
         flagged.join(project_polys, "polygon_id")
         .groupBy("project_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("visitors_estimate"),
+        .agg(F.hll_sketch_estimate(id_sketch("id", lg_k)).cast("double").alias("visitors_estimate"),
              F.count_distinct(F.when(F.col("exposed"), F.col("id"))).cast("double").alias("overlap_estimate"))
     )
     projects = inputs.project.select(F.col("id").alias("project_id")).distinct()

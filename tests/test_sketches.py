@@ -6,6 +6,7 @@ import os
 import pytest
 
 from footfall import jobs
+from footfall.operators.sketches import approx_exposed_count
 from tests.conftest import data_root, duck
 
 
@@ -83,3 +84,9 @@ def test_audience_overlap(spark, mid_dir):
                     .where("advertiser_id IS NOT NULL").select("advertiser_id").distinct().count())
         assert _close(r.visitors_estimate, visitors)
         assert r.overlap_estimate == exact[r.project_id].converted
+
+
+def test_an_empty_id_is_a_device(spark):
+    log = spark.createDataFrame([("g", ""), ("g", "a"), ("g", None), ("h", "")], "guid string, id string")
+    found = {r.guid: round(r.devices_estimate) for r in approx_exposed_count(log).collect()}
+    assert found == {"g": 2, "h": 1}
