@@ -67,7 +67,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     return similarity.near_copies(documents(spark, data_dir), width=4, percent=85) \
-        .select("doc_id", "n_shingles", "component_id")
+        .select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ asked for before two sets are compared.
 
 Equal sets are one class and are compared once.  Candidates meet in the group
 of the first document that holds the shared shingle, where links are checked
-exactly and only those that join two so far separate documents are returned.
+exactly.  A group returns how many links each member has and only those links
+that join two so far separate documents, so its output grows with its members,
+not with their pairs.  Two documents may meet in several groups; the first of
+these counts their link.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import blocks, keys
@@ -82,10 +85,11 @@ def _prefixes(width: int, percent: int, block: pa.Table, known: pa.Table) -> pa.
     """Sets that may have a partner: shingles in the common order, and the prefix to meet by."""
     answers = known.filter(pc.is_valid(known["bucket"]))
     rows, sets = _chosen_sets(block, known, width)
+    copies = known.filter(pc.is_valid(known["row"])).sort_by("row")["copies"].to_pylist()
     both = np.concatenate([np.zeros(0, np.uint64), *sets])
     distinct, totals = np.unique(both[counted(both)]), blocks.answer(answers)
-    out = {name: [] for name in ("row", "n", "extra", "shingles", "meets")}
-    for row, own in zip(rows.tolist(), sets):
+    out = {name: [] for name in ("row", "n", "copies", "extra", "shingles", "meets")}
+    for row, same, own in zip(rows.tolist(), copies, sets):
         n = len(own)
         if not n:
             continue
@@ -103,6 +107,7 @@ def _prefixes(width: int, percent: int, block: pa.Table, known: pa.Table) -> pa.
         extra = min(LONGEST, int(np.log2(cost / CHEAP)) + 1) if cost > CHEAP else 0
         out["row"].append(row)
         out["n"].append(n)
+        out["copies"].append(same)
         out["extra"].append(min(extra, n - base))
         # A shingle that no other set holds can't be shared; 0 keeps its place in the prefix.
         out["shingles"].append(np.concatenate([
@@ -110,7 +115,7 @@ def _prefixes(width: int, percent: int, block: pa.Table, known: pa.Table) -> pa.
         ]).astype(np.uint64).tobytes())
         out["meets"].append(own[:base][shared].view(np.int64).tolist())
     return pa.table({"row": pa.array(out["row"], pa.int64()), "n": pa.array(out["n"], pa.int64()),
-                     "extra": pa.array(out["extra"], pa.int32()), "shingles": pa.array(out["shingles"], pa.binary()),
+                     "copies": pa.array(out["copies"], pa.int64()), "extra": pa.array(out["extra"], pa.int32()), "shingles": pa.array(out["shingles"], pa.binary()),
                      "meets": pa.array(out["meets"], pa.list_(pa.int64()))})
 
 
@@ -131,13 +136,18 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(percent: int, group: pa.Table) -> pa.Table:
-    """Links that join the members of each group that shares a task."""
+    """Links that join the members of each group that shares a task, and how many documents each member is linked with.
+
+    A count is a row without ``dst``.
+    """
     group = group.sort_by([("leader", "ascending"), ("tile", "ascending"), ("row", "ascending")])
     leaders, tiles = group["leader"].to_numpy(), group["tile"].to_numpy()
     starts = np.flatnonzero(np.concatenate([[True], (leaders[1:] != leaders[:-1]) | (tiles[1:] != tiles[:-1])]))
-    rows, sizes, extras = (group[c].to_numpy() for c in ("row", "n", "extra"))
+    rows, sizes, extras, copies, parts = (group[c].to_numpy() for c in ("row", "n", "extra", "copies", "part"))
+    counts_part = np.array(group["counts_part"].to_pylist(), bool)
+    earlier = [np.array(x, np.int64) for x in group["earlier"].to_pylist()]
     shingles = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
-    found = []
+    found, linked_rows, linked_with = [], [], []
     for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(rows)]):
         if b - a < 2:
             continue
@@ -156,6 +166,13 @@ def _links(percent: int, group: pa.Table) -> pa.Table:
         same = overlaps([shingles[a + i][shingles[a + i] > 0] for i in left.tolist()])
         n = n[left]
         linked = close[np.ix_(left, left)] & (100 * same >= percent * (n[:, None] + n[None] - same))
+        # Count the links of pairs that meet nowhere before.
+        at = a + left
+        new = linked & ((parts[at][:, None] != parts[at][None]) | counts_part[at][:, None])
+        if new.any():
+            new &= overlaps([earlier[i] for i in at.tolist()]) == 0
+        linked_rows.append(rows[at])
+        linked_with.append(new @ copies[at])
         # Walk the links breadth first; the steps taken join all that belong together.
         new = np.ones(len(left), bool)
         for start in range(len(left)):
@@ -167,15 +184,20 @@ def _links(percent: int, group: pa.Table) -> pa.Table:
                 new[steps] = False
                 front.extend(steps.tolist())
                 found.extend((rows[a + left[at]], rows[a + left[s]]) for s in steps.tolist())
-    return pa.table({"src": pa.array([x for x, _ in found], pa.int64()), "dst": pa.array([x for _, x in found], pa.int64())})
+    links = pa.table({"src": pa.array([x for x, _ in found], pa.int64()), "dst": pa.array([x for _, x in found], pa.int64())})
+    counts = pa.table({"src": np.concatenate([np.zeros(0, np.int64), *linked_rows]),
+                       "links": np.concatenate([np.zeros(0, np.int64), *linked_with])})
+    return pa.concat_tables([links, counts.filter(pc.greater(counts["links"], 0))], promote_options="default") \
+        .select(["src", "dst", "links"])
 
 
 def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's group of near copies: row, doc_id, n_shingles, component_id and first_row.
+    """Each document's group of near copies: row, doc_id, n_shingles, n_links, component_id and first_row.
 
     Two documents are linked when their shingle sets share at least
-    ``percent`` percent of their union.  ``component_id`` is the smallest id
+    ``percent`` percent of their union.  ``n_links`` counts the other documents
+    linked with this one, exact copies included.  ``component_id`` is the smallest id
     reachable over links, ``first_row`` the group's first row.  Texts without words, null among them, are alone.
     Repeated rows and ids are documents of their own.  ``row`` is the number
     that ``blocks.numbered`` gives the row.
@@ -184,9 +206,9 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     signed = blocks.stored(dealt.mapInArrow(
         _signatures(width), "row long, block long, doc_id long, n long, first long, second long"))
     classes = signed.where("n > 0").groupBy("first", "second", "n").agg(
-        F.min(F.struct("row", "block")).alias("stands"), F.min("doc_id").alias("smallest"))
+        F.min(F.struct("row", "block")).alias("stands"), F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("copies"))
     classes = blocks.stored(classes.select("*", "stands.*").drop("stands"))
-    chosen = classes.select("block", "row")
+    chosen = classes.select("block", "row", "copies")
 
     texts = blocks.by_block(dealt.select("block", "row", "text"), n_blocks)
     buckets = n_blocks * (blocks.BLOCK_BYTES // 6 // CLASSES) // BUCKET_KEYS + 1
@@ -196,7 +218,7 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     known = answers.unionByName(chosen, allowMissingColumns=True)
     sets = blocks.stored(texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         lambda block, some: blocks.tidied(_prefixes(width, percent, block, some)),
-        "row long, n long, extra int, shingles binary, meets array<long>"))
+        "row long, n long, copies long, extra int, shingles binary, meets array<long>"))
 
     meets = sets.select("row", F.explode("meets").alias("shingle"))
     leaders = meets.groupBy("shingle").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("m")).where("m > 1")
@@ -204,24 +226,32 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     sizes = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / (TILE // 2)).cast("int").alias("parts"))
     large = sizes.where("parts > 2")
     # Members of a large group are cut into parts; every two parts meet in one tile.
-    placed = members.join(broadcast_if_small(large), "leader", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    before = Window.partitionBy("row").orderBy("leader").rowsBetween(Window.unboundedPreceding, -1)
+    placed = members.withColumn("earlier", F.collect_list("leader").over(before))
+    placed = placed.join(broadcast_if_small(large), "leader", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     part = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
     placed = placed.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # Members of one part meet in every tile of the part; the one with the first other part counts their links.
     placed = placed.where("parts = 1 or other <> part").select(
-        "row", "leader", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"))
+        "row", "leader", "earlier", "part", F.expr("parts = 1 or other = if(part = 0, 1, 0)").alias("counts_part"),
+        (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"))
     tasks = F.pmod(F.xxhash64("leader", "tile"), F.lit(16 * n_blocks))
-    links = blocks.stored(placed.join(sets.drop("meets"), "row").withColumn("task", tasks).groupBy("task").applyInArrow(
-        lambda group: blocks.tidied(_links(percent, group)), "src long, dst long"))
+    found = blocks.stored(placed.join(sets.drop("meets"), "row").withColumn("task", tasks).groupBy("task").applyInArrow(
+        lambda group: blocks.tidied(_links(percent, group)), "src long, dst long, links long"))
+    links = found.where("dst is not null").select("src", "dst")
+    counts = found.where("dst is null").groupBy(F.col("src").alias("row")).agg(F.sum("links").alias("links"))
 
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     joined = connected_components(both.select(F.col("src").alias("id")).distinct(), both)
-    named = joined.withColumnRenamed("id", "row").join(classes, "row")
+    named = joined.withColumnRenamed("id", "row").join(classes, "row").join(counts, "row")
     groups = named.groupBy("component").agg(F.min("smallest").alias("component_id"), F.min("row").alias("first_row"))
-    renamed = named.select("first", "second", "n", "component").join(groups, "component").drop("component")
-    per_class = classes.select("first", "second", "n", "smallest", "row").join(
+    renamed = named.select("first", "second", "n", "component", "links").join(groups, "component").drop("component")
+    per_class = classes.select("first", "second", "n", "smallest", "row", "copies").join(
         broadcast_if_small(blocks.stored(renamed)), ["first", "second", "n"], "left")
     per_class = per_class.select("first", "second", "n", F.coalesce("component_id", "smallest").alias("component_id"),
-                                 F.coalesce("first_row", "row").alias("first_row"))
+                                 F.coalesce("first_row", "row").alias("first_row"),
+                                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     out = signed.join(per_class, ["first", "second", "n"], "left")
-    return out.select("row", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_row", "row").alias("first_row"),
+    return out.select("row", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                      F.coalesce("first_row", "row").alias("first_row"),
                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

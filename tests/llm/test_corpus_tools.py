@@ -99,6 +99,32 @@ def test_near_copies_are_grouped(docs):
     assert all(len(ids) == 1 for first, ids in group.items() if first not in (5, None))
 
 
+@pytest.mark.parametrize("tile", [2000, 8])
+def test_near_copy_links_equal_a_comparison_of_all_pairs(spark, scratch, monkeypatch, tile):
+    monkeypatch.setattr(similarity, "TILE", tile)
+    rng = random.Random(tile)
+    texts = [None, "", " ", "One two", "one TWO", "one"]
+    for size in (30, 6, 3):
+        # Variants of one text; some are close to each other, some only to a text between them.
+        base = [f"t{rng.randrange(10**6)}" for _ in range(100)]
+        for _ in range(size):
+            at, changed = rng.randrange(90), rng.choice([0, 1, 2, 6])
+            texts.append(" ".join(base[:at] + ["new"] * changed + base[at + changed:]))
+    texts += texts[6:9]
+    sets = []
+    for text in texts:
+        tokens = (text or "").lower().split()
+        sets.append({tuple(tokens[i:i + 4]) for i in range(max(len(tokens) - 3, min(len(tokens), 1)))})
+    linked = [{j for j, b in enumerate(sets) if j != i and a and 100 * len(a & b) >= 85 * len(a | b)} for i, a in enumerate(sets)]
+    first = list(range(len(texts)))
+    for _ in texts:
+        first = [min([first[i], *(first[j] for j in linked[i])]) for i in range(len(texts))]
+    folder = os.path.join(scratch, f"links-{uuid.uuid4().hex}")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = sorted(tuple(r) for r in queries.near_copy_groups(spark, folder).collect())
+    assert found == [(i, len(sets[i]), first[i], len(linked[i])) for i in range(len(texts))]
+
+
 def test_a_passage_stays_where_it_appears_first(docs):
     left = {r.doc_id: r for r in passages.without_repeats(docs).collect()}
     assert sorted([left[8].removed_words, left[9].removed_words]) == [0, 90]
