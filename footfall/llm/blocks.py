@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.sizing import broadcast_if_small
 from footfall.session import new_work_dir
+from footfall.sources.sinks import hadoop_path
 
 BLOCK_BYTES = 12 << 20
 # Bits of a row's number that count within one file.
@@ -28,6 +30,9 @@ FILE_BITS = 33
 ASKED = "block long, bucket int, keys binary, counts binary"
 ANSWERED = "block long, bucket int, totals binary"
 
+# Folders written so far by the innermost ``settled``.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def tidied(result):
     """``result``, once the memory that computing it left free is back with the machine.
@@ -91,10 +96,28 @@ def by_block(dealt: DataFrame, n: int) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared work folder and read back: compressed, and safe from lost executors."""
     path = new_work_dir(df.sparkSession, "blocks")
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` returns, stored; all that was stored on the way to it is removed again."""
+    made: list[str] = []
+    before = _made.set(made)
+    try:
+        result = stored(make())
+        made.pop()
+        return result
+    finally:
+        _made.reset(before)
+        for folder in made:
+            fs, path = hadoop_path(spark, folder)
+            fs.delete(path, True)
+
+
 def asked_rows(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
     """Sorted distinct keys and their counts, cut at the borders of the buckets."""
     owner = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
