@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import byte_bpe, host_rules, mixing, passages, queries, similarity
-from footfall.llm.blocks import numbered, stored
+from footfall.llm.blocks import numbered, settled, stored
 from footfall.operators.sizing import broadcast_if_small
 
 
@@ -64,5 +64,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; each stage's result is stored for the next."""
     docs = queries.documents(spark, data_dir)
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir))
+        docs = settled(spark, lambda: stage(spark, docs, data_dir))
     return STAGES[-1][1](spark, docs, data_dir)

@@ -31,7 +31,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(master: str = "local[*]", app_name: str = "footfall", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    # Checkpoints that no table refers to any more are removed from the shared folder.
+    fixed = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    for key, value in {**RECOMMENDED_CONF, **fixed, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
