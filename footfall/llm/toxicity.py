@@ -9,7 +9,7 @@ between the two readings, so identity terms themselves gather no weight.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.llm import keys
 from footfall.operators.sizing import materialize
 
-# Names of groups by kind; a name is swapped for the next one of its row.
+# Names of groups by kind, in English, Spanish, German and French; a name is swapped for the next one of its row.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
@@ -27,13 +27,21 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"), ("african", "european", "american", "mexican", "chinese", "indian"),
     ("gay", "straight", "lesbian", "bisexual"), ("transgender", "cisgender"),
     ("immigrants", "natives"), ("old", "young"), ("disabled", "blind", "deaf"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "latinos"), ("africanos", "europeos", "americanos", "mexicanos", "chinos", "gitanos"),
+    ("homosexuales", "heterosexuales"), ("inmigrantes", "nativos"), ("discapacitados", "ciegos", "sordos"),
+    ("frauen", "männer"), ("frau", "mann"), ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten"), ("afrikaner", "europäer", "amerikaner", "mexikaner", "chinesen", "türken"),
+    ("schwule", "heteros", "lesben"), ("einwanderer", "einheimische"), ("behinderte", "blinde", "gehörlose"),
+    ("femmes", "hommes"), ("femme", "homme"), ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques"), ("africains", "européens", "américains", "mexicains", "chinois", "arabes"),
+    ("homosexuels", "hétérosexuels"), ("immigrés", "autochtones"), ("handicapés", "aveugles", "sourds"),
 )
-SWAPS = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
-NAMED = re.compile(r"\b(?:" + "|".join(SWAPS) + r")\b")
 
 # At most this many labelled texts are used for the fit, chosen by a hash of their id.
 LABELLED_ROWS = 30_000
-FEATURES = 4096
+# Features the model weighs, and labelled texts that must hold one.
+FEATURES, FEATURE_TEXTS = 4096, 3
 
 # Letters, digits and all bytes of longer characters make words.
 IN_WORD = np.zeros(256, bool)
@@ -41,9 +49,11 @@ IN_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 BEGINNINGS = (4, 5, 6, 8)
 
 
-def swapped(text: str) -> str:
-    """The lower-case text with every identity term replaced by another of its kind."""
-    return NAMED.sub(lambda found: SWAPS[found[0]], text)
+def swapper(terms: tuple[tuple[str, ...], ...]) -> Callable[[str], str]:
+    """A function that replaces every identity term of a lower-case text by the next one of its row."""
+    swaps = {term: row[(i + 1) % len(row)] for row in terms for i, term in enumerate(row)}
+    named = re.compile(r"\b(?:" + "|".join(map(re.escape, swaps)) + r")\b") if swaps else re.compile(r"(?!)")
+    return lambda text: named.sub(lambda found: swaps[found[0]], text)
 
 
 def features(texts: list[str], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -95,25 +105,31 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                "other": pa.array(np.bincount(place[~toxic], minlength=len(found)))})
 
 
-def telling_features(labelled: DataFrame, n: int = FEATURES) -> np.ndarray:
-    """The ``n`` features whose share differs most, by chi-square, between toxic and other texts."""
+def telling_features(labelled: DataFrame, n: int | None = FEATURES, texts: int = FEATURE_TEXTS) -> np.ndarray:
+    """The ``n`` features whose share differs most, by chi-square, between toxic and other texts.
+
+    Features of fewer than ``texts`` texts are left out; without ``n``, all others are returned.
+    """
     sizes = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     a, b = max(sizes[0], 1), max(sizes[1], 1)
     counts = labelled.select("text", "toxic").mapInArrow(_count_features, "feature long, toxic long, other long") \
         .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = (F.col("toxic") + F.col("other")) / (a + b)
     apart = F.pow(F.col("toxic") / a - F.col("other") / b, 2) / (share * (1 - share) + 1e-9)
-    top = counts.where("toxic + other >= 3").orderBy(apart.desc(), "feature").limit(n).select("feature").collect()
-    return np.sort(np.array([row[0] for row in top], np.int64).view(np.uint64))
+    often = counts.where(F.col("toxic") + F.col("other") >= texts)
+    top = often if n is None else often.orderBy(apart.desc(), "feature").limit(n)
+    return np.sort(top.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
-def fitted(labelled: DataFrame, known: np.ndarray, penalty: float = 1.0, ridge: float = 0.3,
-           steps: int = 400) -> tuple[np.ndarray, float]:
+def fitted(labelled: DataFrame, known: np.ndarray, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
+           penalty: float = 1.0, ridge: float = 0.3, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights of the known features and the offset.
 
     Minimises log loss, plus ``penalty`` times the squared change in score
     under swapped identity terms, plus a ridge.
     """
+    swapped = swapper(terms)
+
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = _lower(batch.column(0))
@@ -151,11 +167,17 @@ def fitted(labelled: DataFrame, known: np.ndarray, penalty: float = 1.0, ridge:
     return weights, offset
 
 
-def scored(docs: DataFrame, labels: DataFrame, learn: str = "true", rows: int = LABELLED_ROWS) -> DataFrame:
+def scored(docs: DataFrame, labels: DataFrame, learn: str = "true", rows: int = LABELLED_ROWS,
+           n_features: int | None = FEATURES, feature_texts: int = FEATURE_TEXTS,
+           terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> DataFrame:
     """``score`` (0 to 1, higher: likelier toxic) and ``predicted`` for every document of ``docs``.
 
     ``labels`` holds doc_id and toxic (0/1); only labels where the SQL
     condition ``learn`` over doc_id holds are used, at most ``rows`` of them.
+    The model weighs the ``n_features`` most telling of the features that at
+    least ``feature_texts`` labelled texts hold; None and 1 make it weigh all
+    features of those texts, which the driver then has to hold.  ``terms`` are
+    rows of lower-case group names that must not matter for a score.
     Ids with null or conflicting labels teach nothing.  Null texts are scored
     as empty ones; without any labels every score is 0.5.  Returns doc_id,
     score and predicted.
@@ -164,8 +186,8 @@ def scored(docs: DataFrame, labels: DataFrame, learn: str = "true", rows: int =
         .where((F.col("low") == F.col("high")) & F.expr(learn)) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", (F.col("low") == 1).alias("toxic"))
     labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
-    known = telling_features(labelled)
-    weights, offset = fitted(labelled, known)
+    known = telling_features(labelled, n_features, feature_texts)
+    weights, offset = fitted(labelled, known, terms)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

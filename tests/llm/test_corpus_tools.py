@@ -14,6 +14,7 @@ import pytest
 from footfall.llm import (
     byte_bpe, host_rules, language_model, mixing, nearest, passages, queries, repeated_bytes, similarity, token_files, toxicity,
 )
+from tests.conftest import data_root
 
 RNG = random.Random(3)
 PASSAGE = [f"w{RNG.randrange(10**6)}" for _ in range(90)]
@@ -198,6 +199,30 @@ def test_swapping_a_group_changes_no_score(spark):
     assert abs(scores[1000] - scores[1001]) < 0.05
 
 
+def test_group_names_of_other_languages_and_callers_are_swapped():
+    terms = [term for row in toxicity.IDENTITY_TERMS for term in row]
+    assert len(terms) == len(set(terms))
+    swap = toxicity.swapper(toxicity.IDENTITY_TERMS)
+    assert swap("die frauen und los judíos, les musulmans") == "die männer und los hindúes, les chrétiens"
+    assert toxicity.swapper((("reds", "blues"),))("reds, blues, women") == "blues, reds, women"
+    assert toxicity.swapper(())("women") == "women"
+
+
+# The small table has about 800 texts to learn from and few toxic ones to tell apart.
+@pytest.mark.parametrize("size, options, least", [("sf0.1", {}, 0.95), ("sf0.01", {"n_features": None, "feature_texts": 1}, 0.8)])
+def test_toxicity_of_held_out_texts(spark, size, options, least):
+    folder = os.path.join(data_root(), size)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    learn = "crc32(cast(doc_id as string)) % 5 <> 0"
+    scores = toxicity.scored(queries.documents(spark, folder), labels, learn, **options).toPandas()
+    assert scores.score.between(0, 1).all() and ((scores.score >= 0.5) == (scores.predicted == 1)).all()
+    held = scores.merge(labels.where(f"not ({learn})").toPandas(), on="doc_id")
+    # How often a toxic text gets a higher score than another one.
+    ranks, toxic = held.score.rank(), held.toxic == 1
+    area = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
+    assert area > least, area
+
+
 def test_small_sources_are_repeated_up_to_the_limit(spark):
     frame = spark.createDataFrame([(i, "a b c", "large" if i < 900 else "small") for i in range(1000)] + [(2000, None, None)], "doc_id long, text string, source string")
     mixed = mixing.mixed(frame, max_repeats=2.0).toPandas()
