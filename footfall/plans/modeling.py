@@ -55,6 +55,9 @@ def _with_label(features: DataFrame, positives: DataFrame) -> DataFrame:
     )
 
 
+NO_SCORES = "id string, score double"
+
+
 def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
     scored = model.transform(df)
     return scored.withColumn("score", vector_to_array("probability")[1])
@@ -93,6 +96,8 @@ def conversion_propensity(inputs: ReportInputs, tag: str, project_id: int, start
     exposed device found in the panel: (id, score, visited).
     """
     labelled = labelled_devices(inputs, project_id, start, end, panel_year)
+    if labelled.isEmpty():
+        return labelled.sparkSession.createDataFrame([], f"{NO_SCORES}, visited boolean")
     model = _pipeline().fit(labelled)
     exposed = A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull())
     scored = _score(model, labelled.join(exposed, "id", "left_semi"))
@@ -105,17 +110,18 @@ def lookalike_audience(inputs: ReportInputs, tag: str, project_id: int, start, e
 
     A model separates converted from non-converted exposed panel devices;
     unexposed panel devices scoring at least the ``quantile`` score of the
-    converted devices form the audience (id, score).
+    converted devices form the audience (id, score).  It is empty when no
+    panel device converted, as there is nobody to resemble.
     """
     features = materialize(device_features(inputs.daily_device, panel_year))
     exposed = materialize(A.exposed_devices(inputs.exposure_log, tag).where(F.col("id").isNotNull()))
     visitors = zone_visitor_ids(inputs, project_id, start, end)
     converted = exposed.join(visitors, "id", "left_semi")
     exposed_panel = materialize(_with_label(features.join(exposed, "id", "left_semi"), converted))
+    converted_panel = exposed_panel.where(F.col("label") > 0)
+    if converted_panel.isEmpty():
+        return features.sparkSession.createDataFrame([], NO_SCORES)
     model = _pipeline().fit(exposed_panel)
-    converted_scores = _score(model, exposed_panel.where(F.col("label") > 0))
-    cut = converted_scores.approxQuantile("score", [quantile], 0.001)
-    if not cut:
-        return features.sparkSession.createDataFrame([], "id string, score double")
+    cut = _score(model, converted_panel).approxQuantile("score", [quantile], 0.001)
     candidates = _score(model, features.join(exposed, "id", "left_anti").withColumn("label", F.lit(0.0)))
     return candidates.where(F.col("score") >= F.lit(cut[0])).select("id", F.col("score").cast("double"))

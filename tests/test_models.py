@@ -4,7 +4,7 @@ import os
 
 from footfall import jobs
 from footfall.plans.inputs import ReportInputs
-from footfall.plans.modeling import conversion_propensity, held_out_auc, labelled_devices
+from footfall.plans.modeling import conversion_propensity, held_out_auc, labelled_devices, lookalike_audience
 from footfall.sources import schemas as S
 from tests.conftest import data_root
 from tests.fixtures import TS, WINDOW, frame
@@ -40,3 +40,14 @@ def test_lookalikes_are_unexposed_panel_devices(spark):
     exposed = {r.id for r in jobs.exposed_devices(spark, mid).collect()}
     panel = {r.advertiser_id for r in jobs.panel_year_devices(spark, mid).collect()}
     assert audience and audience <= panel and not (audience & exposed)
+
+
+def test_no_lookalikes_when_no_panel_device_was_exposed(spark):
+    # Made-up devices: the campaign and the zones only saw one that the panel does not hold.
+    inputs = ReportInputs(
+        frame(spark, S.EXPOSURE_LOG, [{"timestamp": TS, "id": "stranger", "guid": "c1"}]),
+        frame(spark, S.DAILY_DEVICE, [{"advertiser_id": "member", "event_count": 5, "year": 2020, "month": 1, "day": 1}]),
+        frame(spark, S.PLACE, [{"id": 1, "polygon_id": 10, "chain_id": 7, "source": "vendor"}]),
+        frame(spark, S.POLYGON_EVENT, [{"advertiser_id": "stranger", "polygon_id": 10, "d": "20200105", "event_id": 1, "created_on": TS}]),
+        frame(spark, S.HOUSEHOLD_EDGE, []), frame(spark, S.PROJECT, [{"id": 1, "chain_id": 7}]))
+    assert lookalike_audience(inputs, "c1", 1, *WINDOW).collect() == []
