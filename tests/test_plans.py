@@ -10,7 +10,10 @@ import pytest
 from footfall import jobs
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
+from footfall.sources import schemas as S
 from footfall.sources.readers import read_daily_device, read_polygon_event
+from tests.fixtures import frame
+from tests.rows import bag
 
 
 def plan(df) -> str:
@@ -70,6 +73,21 @@ def test_zone_catalog_equals_single_project_zones(spark, data_dir):
         assert single == {(r.place_id, r.polygon_id) for r in catalog.where(f"project_id = {pid}").collect()}
 
 
+def test_projects_share_the_places_that_they_select(spark):
+    # Made-up projects: a hundred take all places, a hundred those of one country, ten list two places each.
+    places = frame(spark, S.PLACE, [
+        {"id": i, "polygon_id": i // 2, "chain_id": i % 3 or None, "country": ("US", "CA", None)[i % 4 % 3], "source": "vendor"}
+        for i in range(40)])
+    projects = frame(spark, S.PROJECT, [{"id": i} for i in range(100)]
+                     + [{"id": i, "country_id": ["US"], "chain_id": i % 4 or None} for i in range(100, 200)]
+                     + [{"id": i, "place_ids": [i % 40, 5], "country_id": ["CA"]} for i in range(200, 210)])
+    shared, selected = Z.shared_zones(places, projects)
+    assert shared.count() <= 2 * 40 + 2 * 10
+    of_project = selected.join(shared, "key").where("size(country_ids) = 0 or array_contains(country_ids, country)")
+    assert bag(of_project.select("project_id", "place_id", "polygon_id").collect()) == \
+        bag(Z.zone_catalog(places, projects).select("project_id", "place_id", "polygon_id").collect())
+
+
 def test_large_audience_is_met_after_a_map_side_distinct(spark, data_dir):
     inputs = jobs.inputs_of(spark, data_dir)
     audience = A.exposed_devices(inputs.exposure_log, "cmp271")
