@@ -133,6 +133,18 @@ def test_large_audience_path_gives_the_same_batch(spark, inputs):
     large = batch_reports(inputs, requests, broadcast_rows=0).results.collect()
     assert sorted(small) == sorted(large)
 
+
+def test_batch_lists_no_places_for_projects_that_list_none(spark, inputs, monkeypatch):
+    # paired with requests, the places of unrestricted projects would grow with requests times places
+    listed, catalog = [], Z.zone_catalog
+    monkeypatch.setattr(Z, "zone_catalog", lambda places, projects: listed.append(projects.count()) or catalog(places, projects))
+    requests = frame(spark, S.REPORT_REQUEST, [
+        {"request_id": pid, "guid_tag": "c1", "project_id": pid, "date_from": WINDOW[0], "date_to": WINDOW[1]} for pid in EXPECTED])
+    converted = {r.request_id: r.devices for r in batch_reports(inputs, requests).results.collect() if r.metric == "converted"}
+    assert converted == {pid: len(c) for pid, (_, _, c, _) in EXPECTED.items()}
+    assert listed == [1]
+
+
 def test_empty_tag_matches_every_non_null_guid(inputs):
     rows = A.campaign_exposures(inputs.exposure_log, "").count()
     assert rows == inputs.exposure_log.where(F.col("guid").isNotNull()).count()
