@@ -1,12 +1,16 @@
 """Hand-worked sets on tiny tables: substring tags, nulls, OS pairs, one-hop households."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import audiences as A
 from footfall.operators import zones as Z
 from footfall.plans import report as R
-from footfall.plans.batch import batch_reports
+from footfall.operators.sizing import materialize
+from footfall.plans import batch
+from footfall.plans.batch import batch_reports, batch_reports_by_os
 from tests.fixtures import (
     EXPECTED, EXPOSED, MATCHED, MATCHED_HOUSEHOLD, WINDOW, edge_case_inputs, frame, ids, shifted_exposures,
 )
@@ -155,3 +159,17 @@ def test_percent_and_underscore_are_literal(spark):
                                         {"id": "z", "guid": "a_b"}])
     assert ids(A.exposed_devices(log, "%")) == {"x"}
     assert ids(A.exposed_devices(log, "_")) == {"z"}
+
+
+@pytest.mark.parametrize("reports", [batch_reports, batch_reports_by_os])
+def test_more_requests_store_no_more_rows_of_devices(spark, inputs, monkeypatch, reports):
+    # a row per request and device would grow with requests times devices
+    def stored_rows(n: int) -> int:
+        stored = []
+        monkeypatch.setattr(batch, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+        reports(inputs, frame(spark, S.REPORT_REQUEST, [
+            {"request_id": i, "guid_tag": "c1", "project_id": 2, "date_from": WINDOW[0] - dt.timedelta(days=i), "date_to": WINDOW[1]}
+            for i in range(20 - n, 20)]))
+        return sum(df.count() for df in stored if "id" in df.columns)
+
+    assert stored_rows(1) == stored_rows(20) > 0
