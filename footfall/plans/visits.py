@@ -37,9 +37,11 @@ def day_runs(once: DataFrame, gap_minutes: int) -> DataFrame:
     A hot device, such as the placeholder id, is so spread over many tasks;
     only its few partial visits of each day then have to meet.
     """
-    moments = once.groupBy(*VISIT_KEYS, F.unix_micros("created_on").alias("first")) \
-        .agg(F.count(F.lit(1)).alias("sightings")).withColumn("last", F.col("first"))
-    return sessions(moments.withColumn("_day", day_of(F.col("first"))), [*VISIT_KEYS, "_day"], gap_minutes, "sightings").drop("_day")
+    timed = once.select(*VISIT_KEYS, F.unix_micros("created_on").alias("first")).withColumn("_day", day_of(F.col("first")))
+    # Dealt out by day at once, so that neither the counts nor the visits are shuffled again.
+    keys = [*VISIT_KEYS, "_day"]
+    moments = timed.repartition(*keys).groupBy(*keys, "first").agg(F.count(F.lit(1)).alias("sightings"))
+    return sessions(moments.withColumn("last", F.col("first")), keys, gap_minutes, "sightings").drop("_day")
 
 
 def as_visits(runs: DataFrame) -> DataFrame:
@@ -49,9 +51,13 @@ def as_visits(runs: DataFrame) -> DataFrame:
         "sightings", F.expr(f"(last - first) div {MICROS}").alias("dwell_seconds"))
 
 
+# Sightings that can belong to a visit.
+PLACED = "advertiser_id is not null and polygon_id is not null and created_on is not null"
+
+
 def placed_sightings(events: DataFrame) -> DataFrame:
     """Sightings that can belong to a visit, once each: repeated deliveries are equal in these columns."""
-    return events.where("advertiser_id is not null and polygon_id is not null and created_on is not null") \
+    return events.where(PLACED) \
         .select(*VISIT_KEYS, "created_on", "event_id").distinct()
 
 

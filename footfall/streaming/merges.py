@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.sinks import path_exists
@@ -65,9 +65,13 @@ def spread_days(rows: DataFrame, day_col: str, n_days: int, *keys: str) -> DataF
     A batch of a few days keeps every writer busy; a batch spanning many
     days writes one file per day instead of one per day and task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.hash(*keys), F.lit(max(1, partitions // max(1, n_days))))
-    return rows.repartition(day_col, spread)
+    return rows.repartition(day_col, day_slice(rows.sparkSession, n_days, *keys))
+
+
+def day_slice(spark: SparkSession, n_days: int, *keys: str) -> Column:
+    """The part of its day that a row with these keys belongs to: fewer parts, the more days there are."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.hash(*keys), F.lit(max(1, partitions // max(1, n_days))))
 
 
 def _insert_absent(rows: DataFrame, path: str, keys: list[str], day_col: str) -> None:

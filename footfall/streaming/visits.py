@@ -8,7 +8,7 @@ overwritten when that batch is repeated after a stop.
 
 Under the caller's root folder:
 
-* ``sightings``: the sightings that a batch was the first to deliver, by day;
+* ``sightings``: ids of the sightings that a batch was the first to deliver, by day;
 * ``visits``: the log of all visits, open ones included;
 * ``finished``: visits handed out once the newest sighting is past their end
   by the lateness allowance, and again whenever a late sighting changes them;
@@ -22,11 +22,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.visits import MICROS, VISIT_KEYS, as_visits, day_runs, placed_sightings, sessions
+from footfall.plans.visits import MICROS, PLACED, VISIT_KEYS, as_visits, day_runs, sessions
 from footfall.sources.sinks import path_exists
-from footfall.streaming.merges import previous_newest, record_newest, run_batches, spread_days
+from footfall.streaming.merges import day_slice, previous_newest, record_newest, run_batches
 
-SIGHTINGS = "advertiser_id string, polygon_id long, created_on timestamp, event_id long, batch_id long, day date"
+DELIVERED = "event_id long, batch_id long, day date"
 VISITS = "advertiser_id string, polygon_id long, first long, last long, sightings long, batch_id long"
 
 
@@ -47,13 +47,16 @@ def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> Data
 def _new_sightings(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """The batch's sightings that no earlier batch delivered; only days that it holds are compared."""
     spark = batch.sparkSession
-    rows = placed_sightings(batch).withColumn("day", F.to_date("created_on"))
+    rows = batch.where(PLACED).select(*VISIT_KEYS, "created_on", "event_id", F.to_date("created_on").alias("day"))
     days = [r.day for r in rows.select("day").distinct().collect()]
-    known = _earlier(spark, f"{root}/sightings", SIGHTINGS, batch_id).where(F.col("day").isin(days))
-    path = f"{root}/sightings/batch_id={batch_id}"
-    new = rows.join(known, ["day", "event_id"], "left_anti")
-    spread_days(new, "day", len(days), "event_id").write.mode("overwrite").partitionBy("day").parquet(path)
-    return _earlier(spark, f"{root}/sightings", SIGHTINGS, batch_id + 1).where(F.col("batch_id") == batch_id)
+    rows = rows.withColumn("known", F.lit(False))
+    if path_exists(spark, f"{root}/sightings"):
+        known = _earlier(spark, f"{root}/sightings", DELIVERED, batch_id).where(F.col("day").isin(days) & F.col("event_id").isNotNull())
+        rows = rows.unionByName(known.select("event_id", "day", F.lit(True).alias("known")), allowMissingColumns=True)
+    # Copies, and ids delivered before, meet in the task that writes their part of the day.
+    rows = rows.withColumn("slice", day_slice(spark, len(days), "event_id")).repartition("day", "slice").distinct()
+    before = F.max("known").over(Window.partitionBy("day", "slice", "event_id"))
+    return rows.withColumn("known", before).where(~F.col("known")).drop("known", "slice")
 
 
 def run_visits(events: DataFrame, root: str, checkpoint: str, gap_minutes: int = 30,
@@ -64,17 +67,21 @@ def run_visits(events: DataFrame, root: str, checkpoint: str, gap_minutes: int =
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        runs = day_runs(_new_sightings(batch, root, batch_id), gap_minutes).persist()
+        new = _new_sightings(batch, root, batch_id).persist()
+        new.select("event_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{root}/sightings/batch_id={batch_id}")
         record_newest(batch, "created_on", root, batch_id)
         batch.unpersist()
+        runs = day_runs(new, gap_minutes).persist()
 
         # Visits within reach of the new sightings, of the same devices and polygons.
         span = runs.agg(F.min("first").alias("first"), F.max("last").alias("last")).first()
-        log = _earlier(spark, f"{root}/visits", VISITS, batch_id)
-        if span.first is not None:
-            log = log.where((F.col("last") >= span.first - gap) & (F.col("first") <= span.last + gap))
-        touched = current(log.join(runs.select(*VISIT_KEYS).distinct(), VISIT_KEYS, "left_semi"))
-        both = runs.withColumn("new", F.col("sightings")).unionByName(touched.drop("batch_id").withColumn("new", F.lit(0).cast("long")))
+        new.unpersist()
+        both = runs.withColumn("new", F.col("sightings"))
+        if span.first is not None and path_exists(spark, f"{root}/visits"):
+            log = _earlier(spark, f"{root}/visits", VISITS, batch_id) \
+                .where((F.col("last") >= span.first - gap) & (F.col("first") <= span.last + gap))
+            touched = current(log.join(runs.select(*VISIT_KEYS).distinct(), VISIT_KEYS, "left_semi"))
+            both = both.unionByName(touched.drop("batch_id").withColumn("new", F.lit(0).cast("long")))
         sessions(both, VISIT_KEYS, gap_minutes, "sightings", "new").where("new > 0").drop("new") \
             .write.mode("overwrite").parquet(f"{root}/visits/batch_id={batch_id}")
         runs.unpersist()

@@ -56,6 +56,14 @@ def test_finished_visits_are_handed_out_and_replaced_by_late_sightings(spark, sc
                                  ("b", 1, at(10 * days + 60), at(10 * days + 60), 1, 0)])
 
 
+def test_of_sightings_only_ids_are_stored(spark, scratch):
+    feed = Feed(spark, scratch)
+    feed.deliver([("a", 1, at(0), 1), ("a", 1, at(10), 2), ("a", 1, at(10), 2)])
+    feed.run()
+    stored = spark.read.parquet(f"{feed.root}/out/sightings")
+    assert set(stored.columns) == {"event_id", "day", "batch_id"} and stored.count() == 2
+
+
 def test_any_order_and_a_stop_within_a_batch_end_with_the_visits_of_the_table(spark, scratch, monkeypatch):
     rng, feed = random.Random(3), Feed(spark, scratch)
     rows = [(rng.choice("ab"), rng.choice([1, 2]), at(rng.randrange(0, 30_000, 7)), n) for n in range(900)]

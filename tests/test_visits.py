@@ -41,6 +41,12 @@ def test_a_long_stay_of_many_days_is_one_visit(spark):
     assert [r.sightings for r in visits.visit_sessions(sightings(spark, rows)).collect()] == [500]
 
 
+def test_visits_of_a_day_are_shuffled_once(spark):
+    runs = visits.day_runs(sightings(spark, [("a", 1, at(0), 1), ("a", 1, at(10), 2)]), 30)
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.sightings for r in runs.collect()] == [2]
+
+
 def inputs(spark, log, events, panel=()):
     return ReportInputs(
         frame(spark, S.EXPOSURE_LOG, [{"id": i, "guid": g, "timestamp": t, "type": k} for i, g, t, k in log]),
