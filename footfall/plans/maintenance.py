@@ -218,7 +218,7 @@ def run_reports_restartable(inputs: ReportInputs, requests: DataFrame, root: str
     folder of their own, which is renamed into ``root/committed`` in one step,
     so a stop leaves either all of a chunk or none of it.  Restarting skips
     requests with a completion record.  ``stop_after`` ends the run after
-    that many chunks, as an interrupted run would.
+    that many chunks and answers only their requests.
     """
     spark = requests.sparkSession
     todo = ordered_requests(requests, chunk_size)
@@ -230,6 +230,10 @@ def run_reports_restartable(inputs: ReportInputs, requests: DataFrame, root: str
     chunks = sorted(row[0] for row in todo.select("chunk").distinct().collect())
     if not chunks:
         return
+    if stop_after is not None:
+        # answers that would not be committed are not worked out
+        chunks = chunks[:stop_after]
+        todo = todo.where(F.col("chunk").isin(chunks))
     result = batch_reports(inputs, todo.drop("chunk"), panel_year)
     metric_rows = result.results.select(
         F.lit("metric").alias("kind"), "request_id", "position", "metric", "devices",
@@ -243,7 +247,7 @@ def run_reports_restartable(inputs: ReportInputs, requests: DataFrame, root: str
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
     rows = metric_rows.unionByName(done_rows).join(todo.select("request_id", "chunk"), "request_id")
     replace_partitions(rows, staging, ["chunk"])
-    for chunk in chunks[:stop_after]:
+    for chunk in chunks:
         rename_path(spark, f"{staging}/chunk={chunk}", f"{root}/committed/chunk-{chunk:08d}-{uuid.uuid4().hex[:8]}")
 
 

@@ -125,6 +125,14 @@ def test_restartable_batch_resumes_without_duplicates(spark, data_dir, scratch):
     assert final == bag(batch_reports(inputs, requests).results.collect())
 
 
+def test_a_run_that_ends_early_answers_only_what_it_commits(spark, data_dir, scratch, monkeypatch):
+    answered = []
+    monkeypatch.setattr(M, "batch_reports", lambda inputs, requests, year: answered.append(requests.count()) or batch_reports(inputs, requests, year))
+    root, inputs, requests = fresh(scratch, "early_end"), jobs.inputs_of(spark, data_dir), Sources(spark, data_dir).report_request()
+    M.run_reports_restartable(inputs, requests, root, chunk_size=3, stop_after=1)
+    assert answered == [3] == [M.committed_records(spark, root).count()]
+
+
 def test_audience_export_prefixes_do_not_collide(spark, data_dir):
     a = bag(jobs.audience_export(spark, data_dir, prefix="t_one", households=False).collect())
     b = jobs.audience_export(spark, data_dir, prefix="t_two", households=True)
